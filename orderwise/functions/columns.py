@@ -46,10 +46,16 @@ def zero_if_null(c: "str | Column", kind=MONEY) -> Column:
     return F.coalesce(col(c), F.lit(0)).cast(kind)
 
 
+def exact_div(numerator: "str | Column", denominator: "str | Column") -> Column:
+    """Decimal quotient carried to 14 places, so a later half-up rounding to 2 or 4
+    places matches exact arithmetic (plain decimal division keeps only 6)."""
+    return col(numerator).cast("decimal(38,18)") / col(denominator).cast("decimal(20,4)")
+
+
 def ratio(numerator: "str | Column", denominator: "str | Column", scale: int, kind=None) -> Column:
     """``round(numerator / denominator, scale)`` half up; 0 when the denominator is 0 or NULL."""
     d = col(denominator)
-    out = F.when(d.isNull() | (d == 0), F.lit(0)).otherwise(F.round(col(numerator) / d, scale))
+    out = F.when(d.isNull() | (d == 0), F.lit(0)).otherwise(F.round(exact_div(numerator, d), scale))
     return out.cast(kind) if kind is not None else out
 
 
