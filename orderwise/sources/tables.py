@@ -77,28 +77,60 @@ SCHEMAS: dict[str, T.StructType] = {
 TABLE_NAMES = tuple(SCHEMAS)
 
 
-def load(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan table ``name`` below ``base`` with its declared schema.
+def load(spark: SparkSession, base: str, name: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
+    """Scan table ``name`` below ``base`` (or at ``path``) with its declared schema.
 
     ``base/name.parquet`` may be one file or a folder of part files; any
     ``DataFrameReader`` format with a schema works through ``fmt``.
     """
     suffix = ".parquet" if fmt == "parquet" else ""
-    return spark.read.format(fmt).schema(SCHEMAS[name]).load(f"{base.rstrip('/')}/{name}{suffix}")
+    return spark.read.format(fmt).schema(SCHEMAS[name]).load(path or f"{base.rstrip('/')}/{name}{suffix}")
+
+
+MANIFEST = "_manifest"
+
+
+def read_manifest(spark: SparkSession, base: str) -> dict[str, str]:
+    """Table locations recorded by a snapshot folder (empty for a plain folder).
+
+    A snapshot holds only the tables a job changed; its manifest points at the
+    unchanged tables in the folder it was derived from. The manifest has one
+    row per table, so collecting it is bounded by the table count.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        rows = spark.read.schema("name string, path string").json(f"{base.rstrip('/')}/{MANIFEST}").collect()
+    except AnalysisException:
+        return {}
+    return {r["name"]: r["path"] for r in rows}
 
 
 class Tables:
     """The table bundle a job reads from.
 
-    Built from a folder (tables are scanned lazily on first use) and/or from
-    ready DataFrames, which take precedence; ``replace`` returns a bundle with
-    some tables swapped, which is how maintenance jobs chain new snapshots.
+    Built from a folder (tables are scanned lazily on first use; a snapshot
+    folder's manifest is followed) and/or from ready DataFrames, which take
+    precedence; ``replace`` returns a bundle with some tables swapped, which is
+    how maintenance jobs chain new snapshots.
     """
 
-    def __init__(self, spark: SparkSession, base: str | None = None, frames: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, base: str | None = None, frames: dict[str, DataFrame] | None = None,
+                 paths: dict[str, str] | None = None):
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._paths: dict[str, str] | None = paths
+
+    def path_of(self, name: str) -> str | None:
+        """Where table ``name`` is stored, or None for an in-memory table."""
+        if name in self._frames and (self._paths is None or name not in self._paths):
+            return None
+        if self.base is None:
+            return None
+        if self._paths is None:
+            self._paths = read_manifest(self.spark, self.base)
+        return self._paths.get(name, f"{self.base.rstrip('/')}/{name}.parquet")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -107,14 +139,15 @@ class Tables:
         if name not in frames:
             if self.base is None:
                 raise KeyError(f"table {name} is not in this bundle")
-            frames[name] = load(self.spark, self.base, name)
+            frames[name] = load(self.spark, self.base, name, path=self.path_of(name))
         return frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        return Tables(self.spark, self.base, {**self._frames, **frames})
+        paths = None if self._paths is None else {k: v for k, v in self._paths.items() if k not in frames}
+        return Tables(self.spark, self.base, {**self._frames, **frames}, paths)
 
 
 def tables(spark: SparkSession, source: "str | Tables") -> Tables:
