@@ -15,7 +15,7 @@ from orderwise import config as C
 from orderwise.functions.columns import clean, code, money, num
 from orderwise.operators.catalogue import current_price
 from orderwise.operators.relational import global_rank
-from orderwise.session import work_dir
+from orderwise.session import checkpoint_root, work_dir
 from orderwise.sources.snapshots import write_snapshot, write_tables
 from orderwise.sources.tables import MONEY, NUM, SCHEMAS, tables
 
@@ -208,6 +208,7 @@ def connected_groups(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     combined aggregations), and is checkpointed so lineage stays one round deep.
     It stops when no label changes.
     """
+    checkpoint_root(edges.sparkSession)
     labels = edges.select("partner_id").distinct().withColumn("group_id", F.col("partner_id"))
     for _ in range(max_rounds):
         key_min = edges.join(labels, "partner_id").groupBy("key").agg(F.min("group_id").alias("_k"))
@@ -234,6 +235,7 @@ def partner_duplicate_groups(spark, source) -> DataFrame:
 
 def resolve_chains(mapping: DataFrame, max_rounds: int = 20) -> DataFrame:
     """``duplicate_id, survivor_id`` with chains followed to their end and self pairs dropped."""
+    checkpoint_root(mapping.sparkSession)
     m = mapping.select("duplicate_id", "survivor_id").filter(F.col("duplicate_id") != F.col("survivor_id")).dropDuplicates(["duplicate_id"])
     for _ in range(max_rounds):
         step = m.alias("a").join(m.alias("b"), F.col("a.survivor_id") == F.col("b.duplicate_id"), "left").select(
