@@ -143,11 +143,12 @@ def import_subscriptions(spark, source, *, out: str | None = None) -> DataFrame:
     imported = imported.withColumn("_one", F.lit(1)).join(F.broadcast(top_doc), "_one").select(
         "signup_id", (F.col("_max") + F.col("_d")).cast("bigint").alias("doc_id")
     )
-    rows = rows.join(imported, "signup_id", "left")
-    result = rows.select("signup_id", "outcome", "partner_id", "partner_created", "doc_id")
-    write_tables({"import_result": result}, path)
+    # Stage the decided rows once: every output below is derived from this copy,
+    # so matching and numbering run a single time.
+    rows.join(imported, "signup_id", "left").write.mode("overwrite").parquet(f"{path}/_staged_signups.parquet")
+    rows = spark.read.parquet(f"{path}/_staged_signups.parquet")
+    write_tables({"import_result": rows.select("signup_id", "outcome", "partner_id", "partner_created", "doc_id")}, path)
     done = spark.read.parquet(f"{path}/import_result.parquet")
-    rows = rows.drop("outcome", "partner_id", "partner_created", "doc_id").join(done, "signup_id")
 
     creators = rows.filter(F.col("partner_created"))
     new_partners = creators.select(

@@ -120,13 +120,12 @@ class Tables:
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = set(self._frames)
         self._paths: dict[str, str] | None = paths
 
     def path_of(self, name: str) -> str | None:
-        """Where table ``name`` is stored, or None for an in-memory table."""
-        if name in self._frames and (self._paths is None or name not in self._paths):
-            return None
-        if self.base is None:
+        """Where table ``name`` is stored, or None for a table given as a DataFrame."""
+        if name in self._given or self.base is None:
             return None
         if self._paths is None:
             self._paths = read_manifest(self.spark, self.base)
@@ -146,8 +145,9 @@ class Tables:
         return getattr(self, name)
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        paths = None if self._paths is None else {k: v for k, v in self._paths.items() if k not in frames}
-        return Tables(self.spark, self.base, {**self._frames, **frames}, paths)
+        given = {k: v for k, v in self._frames.items() if k in self._given}
+        out = Tables(self.spark, self.base, {**given, **frames}, self._paths)
+        return out
 
 
 def tables(spark: SparkSession, source: "str | Tables") -> Tables:

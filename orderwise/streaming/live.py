@@ -7,9 +7,9 @@ the days it touches from a stored, de-duplicated state and replaces those day
 partitions, which makes a replayed batch rewrite the same rows: no double
 counts after a restart or a repeated input file.
 
-The stalled-order job is the one custom stateful operator: per order it keeps
-the first pick-list event and whether the flow closed, with event-time expiry
-40 days after the order's last event (``applyInPandasWithState``).
+The stalled-order job keeps a per-order state (first pick-list event, whether
+the flow closed, last event) as a bucketed table and expires orders 40 days
+after their last event; all of it is built-in DataFrame work, no Python UDF.
 """
 
 from __future__ import annotations
@@ -18,11 +18,9 @@ import datetime as dt
 import os
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderwise import config as C
 from orderwise.functions.columns import code, money
@@ -60,7 +58,7 @@ def _replace_months(spark, df: DataFrame, path: str, staging: str) -> None:
     so the job never overwrites a folder it is reading)."""
     df.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    staged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
 def _read_or_empty(spark, path: str, schema: T.StructType) -> DataFrame:
@@ -150,91 +148,66 @@ def live_throughput(spark, source, *, root: str | None = None, max_files: int |
 # Stalled orders: a pick list was made and the flow never closed.
 
 STALL_STATE = T.StructType([
-    T.StructField("opened", T.TimestampNTZType()), T.StructField("closed", T.BooleanType()), T.StructField("last_at", T.TimestampNTZType()),
+    T.StructField("root_id", T.LongType()), T.StructField("opened", T.TimestampNTZType()),
+    T.StructField("closed", T.BooleanType()), T.StructField("last_at", T.TimestampNTZType()),
+    T.StructField("bucket", T.IntegerType()),
 ])
-STALL_OUT = T.StructType([
-    T.StructField("root_id", T.LongType()), T.StructField("opened", T.TimestampNTZType()), T.StructField("stalled", T.BooleanType()),
-    T.StructField("last_at", T.TimestampNTZType()), T.StructField("expired", T.BooleanType()),
-])
-
-
-def _stall_row(root_id, opened, stalled, last_at, expired) -> pd.DataFrame:
-    stamp = lambda v: pd.Series([v], dtype="datetime64[us]")
-    return pd.DataFrame({
-        "root_id": [root_id], "opened": stamp(opened), "stalled": [stalled], "last_at": stamp(last_at), "expired": [expired],
-    })
-
-
-def _stall_step(horizon_days: int):
-    horizon = pd.Timedelta(days=horizon_days)
-
-    def step(key, batches, state: GroupState):
-        root_id = key[0]
-        if state.hasTimedOut:
-            opened, closed, last_at = state.get
-            state.remove()
-            yield _stall_row(root_id, opened, False, last_at, True)
-            return
-        opened, closed, last_at = state.get if state.exists else (None, False, None)
-        opened = pd.NaT if opened is None else pd.Timestamp(opened)
-        last_at = pd.NaT if last_at is None else pd.Timestamp(last_at)
-        for pdf in batches:
-            e = pdf[pdf["code"] == C.PICK_MADE]["at"]
-            if len(e):
-                first = e.min()
-                opened = first if pd.isna(opened) else min(opened, first)
-            closed = bool(closed or pdf["code"].isin(list(C.FLOW_CLOSING)).any())
-            newest = pdf["at"].max()
-            last_at = newest if pd.isna(last_at) else max(last_at, newest)
-        state.update((None if pd.isna(opened) else opened.to_pydatetime(), closed, last_at.to_pydatetime()))
-        state.setTimeoutTimestamp(int((last_at + horizon).timestamp() * 1000))
-        yield _stall_row(root_id, opened, bool(not pd.isna(opened) and not closed), last_at, False)
-
-    return step
+PROGRESS_SCHEMA = T.StructType([T.StructField("at", T.TimestampNTZType())])
+STATE_BUCKETS = 64
 
 
 def live_stalled_orders(
-    spark, source, *, root: str | None = None, max_files: int | None = None, horizon_days: int = 40, lateness_days: int = 10
+    spark, source, *, root: str | None = None, max_files: int | None = None, horizon_days: int = 40,
+    opening: str = C.PICK_MADE, closing=C.FLOW_CLOSING,
 ) -> DataFrame:
-    """Orders with a pick-list event and no closing event, kept current from the
-    log; an order's state is dropped ``horizon_days`` after its last event.
-    Returns the stalled orders whose first pick-list event lies within the
-    horizon before the latest event time seen."""
+    """Orders with a pick-list event and no closing event, kept current from the log.
+
+    Per order the state holds the first opening event, whether a closing event
+    was seen and the last event time. Each batch folds its events into the
+    state of the orders it touches (a minimum, a flag and a maximum, so repeats
+    and replays change nothing) and drops orders whose last event lies more
+    than ``horizon_days`` before the latest event time seen. The state is a
+    table hashed into buckets; a batch rewrites only the buckets it touches.
+    Returns the stalled orders whose first opening event lies within the
+    horizon before the latest event time seen.
+    """
     path = work_dir(spark, "live_stalled_orders", root)
-    stream = stream_table(spark, source, "order_log", max_files).select(
-        "root_id", code("code").alias("code"), "at"
-    ).withColumn("_event", F.col("at").cast("timestamp")).withWatermark("_event", f"{int(lateness_days)} days")
-    # Repeated events change nothing in the per-order state (a minimum, a flag
-    # and a maximum), so they need no separate de-duplication.
-    updates = stream.groupBy("root_id").applyInPandasWithState(
-        _stall_step(horizon_days), STALL_OUT, STALL_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    stream = stream_table(spark, source, "order_log", max_files).select("root_id", code("code").alias("code"), "at")
+    window = F.expr(f"INTERVAL {int(horizon_days)} DAYS")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("root_id"), F.lit(64)).cast("int"))
-        buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
+        per = batch.groupBy("root_id").agg(
+            F.min(F.when(F.col("code") == opening, F.col("at"))).alias("opened"),
+            F.coalesce(F.max(F.col("code").isin(list(closing))), F.lit(False)).alias("closed"),
+            F.max("at").alias("last_at"),
+        ).withColumn("bucket", F.pmod(F.xxhash64("root_id"), F.lit(STATE_BUCKETS)).cast("int"))
+        run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
+        high = _read_or_empty(s, f"{path}/progress", PROGRESS_SCHEMA).unionByName(batch.select("at")).agg(F.max("at").alias("at"))
+        high.write.mode("overwrite").parquet(f"{run}/progress")
+        # The touched buckets are at most STATE_BUCKETS values.
+        buckets = [r[0] for r in per.select("bucket").distinct().collect()]
         if not buckets:
             return
-        current = _read_or_empty(s, f"{path}/orders", STALL_OUT.add("bucket", T.IntegerType())).filter(F.col("bucket").isin(buckets))
-        latest = rows.groupBy("root_id").agg(F.max_by(F.struct(*rows.columns), "last_at").alias("_r")).select("_r.*")
-        merged = current.join(latest.select("root_id"), "root_id", "left_anti").unionByName(latest).filter(~F.col("expired"))
-        run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").parquet(run)
-        s.read.schema(merged.schema).parquet(run).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket"
-        ).parquet(f"{path}/orders")
-        high = batch.agg(F.max("last_at").alias("at"))
-        high.write.mode("append").parquet(f"{path}/progress")
-
-    _run(updates.writeStream.outputMode("update").foreachBatch(merge), f"{path}/checkpoint")
-    orders = _read_or_empty(spark, f"{path}/orders", STALL_OUT.add("bucket", T.IntegerType()))
-    latest = _read_or_empty(spark, f"{path}/progress", T.StructType([T.StructField("at", T.TimestampNTZType())])).agg(
-        F.max("at").alias("_latest"), F.lit(1).alias("_one")
-    )
-    rows = orders.filter("stalled").withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
-    window = F.expr(f"INTERVAL {int(horizon_days)} DAYS")
-    return rows.filter(F.col("opened") > F.col("_latest") - window).select("root_id", "opened")
+        current = _read_or_empty(s, f"{path}/orders", STALL_STATE).filter(F.col("bucket").isin(buckets))
+        both = current.unionByName(per).groupBy("root_id", "bucket").agg(
+            F.min("opened").alias("opened"), F.max("closed").alias("closed"), F.max("last_at").alias("last_at")
+        )
+        latest = s.read.schema(PROGRESS_SCHEMA).parquet(f"{run}/progress").select(F.col("at").alias("_high"), F.lit(1).alias("_one"))
+        kept = both.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one").filter(
+            F.col("last_at") > F.col("_high") - window
+        ).select(*STALL_STATE.fieldNames())
+        kept.write.mode("overwrite").parquet(f"{run}/orders")
+        s.read.schema(STALL_STATE).parquet(f"{run}/orders").repartition("bucket").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("bucket").parquet(f"{path}/orders")
+        s.read.schema(PROGRESS_SCHEMA).parquet(f"{run}/progress").write.mode("overwrite").parquet(f"{path}/progress")
+
+    _run(stream.writeStream.foreachBatch(merge), f"{path}/checkpoint")
+    orders = _read_or_empty(spark, f"{path}/orders", STALL_STATE)
+    latest = _read_or_empty(spark, f"{path}/progress", PROGRESS_SCHEMA).select(F.col("at").alias("_high"), F.lit(1).alias("_one"))
+    rows = orders.filter(F.col("opened").isNotNull() & ~F.col("closed")).withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
+    return rows.filter(F.col("opened") > F.col("_high") - window).select("root_id", "opened")
 
 
 # Storefront stock sync queue.
@@ -264,7 +237,7 @@ def live_sync_queue(spark, source, *, root: str | None = None, max_files: int |
         merged = current.join(rows.select("product_id"), "product_id", "left_anti").unionByName(rows.select(*QUEUE_SCHEMA.fieldNames()))
         run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
         merged.write.mode("overwrite").parquet(run)
-        s.read.schema(QUEUE_SCHEMA).parquet(run).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        s.read.schema(QUEUE_SCHEMA).parquet(run).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket"
         ).parquet(f"{path}/queue")
 
