@@ -116,3 +116,24 @@ def glob_to_like(text: str) -> str:
     character stands for itself, as a LIKE pattern matching anywhere."""
     escaped = text.replace("\\", "\\\\").replace("_", "\\_")
     return f"%{escaped}%"
+
+
+# Date display styles of the reports, keyed by their conventional style numbers:
+# day/month/year, day month-name year, time, time with milliseconds, ISO date and time.
+DATE_STYLES = {
+    103: "dd/MM/yyyy",
+    106: "dd MMM yyyy",
+    108: "HH:mm:ss",
+    114: "HH:mm:ss:SSS",
+    120: "yyyy-MM-dd HH:mm:ss",
+}
+
+
+def format_date(c: "str | Column", style: int) -> Column:
+    """A date or timestamp as display text in one of ``DATE_STYLES``."""
+    return F.date_format(col(c), DATE_STYLES[style])
+
+
+def month_label(c: "str | Column") -> Column:
+    """``yyyy-MM`` of a date, the month key of the monthly reports."""
+    return F.date_format(col(c), "yyyy-MM")

@@ -75,3 +75,84 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     kept = target.join(changes.select(*keys), list(keys), "left_anti")
     return kept.unionByName(changes.select(*target.columns))
 
+
+
+def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """The first ``k`` rows by ``order`` numbered 1..k; Spark plans the limit as a
+    distributed take-ordered, so only k rows per task reach the final merge."""
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def drill_levels(df: DataFrame, keys: Sequence[str], *measures: Column, name: str = "level") -> DataFrame:
+    """``rollup`` over ``keys`` with ``level`` = how many leading keys a row keeps
+    (len(keys) for detail rows, 0 for the grand total); a NULL key value stays
+    distinct from a rolled-up one through the grouping id."""
+    agg = df.rollup(*keys).agg(F.grouping_id().alias("_gid"), *measures)
+    n = len(keys)
+    level = F.lit(0)
+    for kept in range(n, 0, -1):
+        gid = (1 << (n - kept)) - 1
+        level = F.when(F.col("_gid") == gid, F.lit(kept)).otherwise(level)
+    return agg.withColumn(name, level.cast("int")).drop("_gid")
+
+
+def ancestors(tree: DataFrame, node: str = "node_id", parent: str = "parent_id", depth: int = 3) -> DataFrame:
+    """``node, parent, top``: each node's parent and its highest ancestor within
+    ``depth`` levels, by chained left self-joins (trees are dimensions, so each
+    step joins one pointer per node against the node table)."""
+    links = tree.select(F.col(node).alias("_k"), F.col(parent).alias("_up"))
+    out = tree.select(node, parent).withColumn("_top", F.col(node)).withColumn("_cur", F.col(parent))
+    for _ in range(depth):
+        step = out.join(links, out["_cur"] == links["_k"], "left")
+        moved = F.col("_cur").isNotNull()
+        out = step.select(
+            node, parent, F.when(moved, F.col("_cur")).otherwise(F.col("_top")).alias("_top"), F.when(moved, F.col("_up")).alias("_cur")
+        )
+    return out.select(node, parent, F.col("_top").alias("top"))
+
+
+def join_on_any(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_key: str, how: str = "inner") -> DataFrame:
+    """Join rows of ``left`` to ``right`` when any of ``left_keys`` equals
+    ``right_key`` (an OR join) without a nested-loop plan: the candidate keys are
+    exploded into an equi-join and each left row meets a right row once."""
+    ident = F.monotonically_increasing_id()
+    keyed = left.withColumn("_row", ident).withColumn("_key", F.explode(F.array_distinct(F.array(*[F.col(k) for k in left_keys]))))
+    joined = keyed.join(right, keyed["_key"] == right[right_key], how)
+    return joined.dropDuplicates(["_row", right_key]).drop("_row", "_key")
+
+
+def label(c: "str | Column", mapping: dict, default=None) -> Column:
+    """Code-to-label lookup as a literal map expression (evaluated in generated code)."""
+    pairs = []
+    for k, v in mapping.items():
+        pairs += [F.lit(k), F.lit(v)]
+    value = F.element_at(F.create_map(*pairs), F.col(c) if isinstance(c, str) else c)
+    return value if default is None else F.coalesce(value, F.lit(default))
+
+
+def optional_filter(df: DataFrame, **conditions) -> DataFrame:
+    """Equality filters where an unset value (None or 0) means no filter; a list means membership."""
+    for column, value in conditions.items():
+        if value is None or (not isinstance(value, bool) and value == 0):
+            continue
+        if isinstance(value, (list, tuple, set)):
+            df = df.filter(F.col(column).isin(list(value)))
+        else:
+            df = df.filter(F.col(column) == value)
+    return df
+
+
+def sequence_gaps(df: DataFrame, keys: Sequence[str], day: str, name: str = "days_since") -> DataFrame:
+    """Days since the previous row of the same key (0 for the first), over a window
+    partitioned by the key."""
+    prev = F.lag(day).over(Window.partitionBy(*keys).orderBy(day))
+    return df.withColumn(name, F.coalesce(F.datediff(F.col(day), prev), F.lit(0)).cast("int"))
+
+
+def with_total(df: DataFrame, *measures: Column) -> DataFrame:
+    """Attach one-row aggregates of ``df`` to every row (a scalar subquery): the
+    aggregate row is broadcast through an equi-join on a constant key, so no
+    nested-loop join is planned."""
+    one = df.agg(*measures).withColumn("_one", F.lit(1))
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one").drop("_one")

@@ -22,6 +22,7 @@ from orderwise.functions.columns import (
 )
 from orderwise.functions.filters import sales_orders
 from orderwise.operators.catalogue import AVAILABLE_STOCK_SQL, availability, display_name
+from orderwise.operators.relational import drill_levels, top_k
 from orderwise.sources.tables import MONEY, NUM, tables
 
 Y0, Y1 = C.YEAR_START, C.YEAR_END
@@ -98,9 +99,7 @@ def best_sellers(
         bought = t.doc_lines.join(receipts.select("doc_id"), "doc_id", "left_semi").select("product_id").distinct()
         lines = lines.join(bought, "product_id", "left_semi")
     per = lines.groupBy("product_id").agg(num(F.sum("qty")).alias("qty"))
-    top = per.orderBy(F.desc("qty"), F.asc("product_id")).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("qty"), F.asc("product_id"))).cast("int")
-    return top.select(rank.alias("rank"), "product_id", "qty")
+    return top_k(per, k, [F.desc("qty"), F.asc("product_id")]).select("rank", "product_id", "qty")
 
 
 def sales_over_time(
@@ -227,15 +226,14 @@ def campaign_attribution(spark, source, *, start=Y0, end=Y1) -> DataFrame:
     and a grand total (``rollup``); ``level`` counts the kept columns."""
     o = sales_orders(tables(spark, source).doc_headers, C.SALES_OPS, start, end, None)
     o = o.select(code("origin").alias("origin"), code("medium").alias("medium"), code("campaign").alias("campaign"), "total", "freight")
-    agg = o.rollup("origin", "medium", "campaign").agg(
-        F.grouping_id().alias("_gid"),
+    agg = drill_levels(
+        o, ["origin", "medium", "campaign"],
         F.count(F.lit(1)).alias("n_orders"),
         money(F.sum(F.col("total") - F.col("freight"))).alias("goods"),
         money(F.sum("freight")).alias("freight"),
     )
-    level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0)
     return agg.select(
-        level.cast("int").alias("level"), "origin", "medium", "campaign", "n_orders", "goods", "freight",
+        "level", "origin", "medium", "campaign", "n_orders", "goods", "freight",
         ratio(F.col("goods") + F.col("freight"), "n_orders", 2, MONEY).alias("avg_ticket"),
     )
 

@@ -21,7 +21,7 @@ from orderwise.functions.filters import docs_of, paid, sales_orders
 from orderwise.operators.catalogue import (
     AVAILABLE_STOCK_SQL, availability, current_cost, display_name, item_available, kit_capacity_rows,
 )
-from orderwise.operators.relational import global_rank
+from orderwise.operators.relational import drill_levels, global_rank, sequence_gaps
 from orderwise.sources.tables import MONEY, NUM, tables
 
 
@@ -206,13 +206,9 @@ def purchase_cadence(spark, source, *, as_of: dt.date = C.YEAR_END, days: int =
     h = t.doc_headers.filter(F.col("op").isin(list(C.RECEIPT_OPS)) & in_period("doc_date", as_of - dt.timedelta(days=days - 1), as_of))
     rows = t.doc_lines.select("doc_id", "product_id", "qty").join(h.select("doc_id", "doc_date"), "doc_id")
     per = rows.groupBy("product_id", "doc_date").agg(num(F.sum("qty")).alias("qty"))
-    w = Window.partitionBy("product_id").orderBy("doc_date")
-    prev = F.lag("doc_date").over(w)
     last = F.max("doc_date").over(Window.partitionBy("product_id"))
-    return per.select(
-        "product_id", "doc_date", "qty",
-        F.coalesce(F.datediff("doc_date", prev), F.lit(0)).cast("int").alias("days_since"),
-        (F.col("doc_date") == last).alias("is_last"),
+    return sequence_gaps(per, ["product_id"], "doc_date").select(
+        "product_id", "doc_date", "qty", "days_since", (F.col("doc_date") == last).alias("is_last")
     )
 
 
@@ -262,14 +258,13 @@ def internal_consumption(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -
     left = F.col("qty") - F.col("delivered_qty")
     counted = F.when(F.col("op") == C.REQUISITION_OP, F.when(left > 0, left).otherwise(F.lit(0))).otherwise(F.col("qty"))
     rows = rows.withColumn("_q", counted)
-    agg = rows.rollup("op", "seller_id").agg(
-        F.grouping_id().alias("_gid"),
+    agg = drill_levels(
+        rows, ["op", "seller_id"],
         F.count(F.when(F.col("_q") > 0, F.lit(1))).alias("n_lines"),
         num(F.sum("_q")).alias("qty"),
         round_money(F.sum(F.col("_q") * F.col("unit_price"))).alias("value"),
     )
-    level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0).cast("int")
-    return agg.select(level.alias("level"), "op", "seller_id", "n_lines", "qty", "value")
+    return agg.select("level", "op", "seller_id", "n_lines", "qty", "value")
 
 
 _COST = """
