@@ -180,3 +180,40 @@ SELECT product_id, trim(name) AS name, trim(brand) AS brand,
 FROM products
 WHERE trim(name) ILIKE '%yarn%blue%' OR trim(complement) ILIKE '%yarn%blue%' OR trim(brand) ILIKE '%yarn%blue%'
 """
+
+
+def catalogue_changes(spark, source) -> DataFrame:
+    """Catalogue price changes per kind (COST, PRICE) and day: distinct products
+    changed, rows changed, and how many of those products had their last change
+    of that kind on that day. The change log is the price history (one row per
+    change, exact repeats counted once)."""
+    t = tables(spark, source)
+    changes = t.price_history.select("product_id", code("kind").alias("kind"), "valid_from").filter(
+        F.col("kind").isin("COST", "PRICE")
+    ).distinct().withColumn("day", F.to_date("valid_from"))
+    last = changes.groupBy("product_id", "kind").agg(F.max("valid_from").alias("_last"))
+    flagged = changes.join(last, ["product_id", "kind"]).withColumn("_is_last", F.col("valid_from") == F.col("_last"))
+    return flagged.groupBy("kind", "day").agg(
+        F.countDistinct("product_id").alias("n_products"),
+        F.count(F.lit(1)).alias("n_changes"),
+        F.countDistinct(F.when(F.col("_is_last"), F.col("product_id"))).alias("n_last"),
+    )
+
+
+def last_catalogue_changes(spark, source) -> DataFrame:
+    """The last change of each product per kind, with the product's display name."""
+    t = tables(spark, source)
+    changes = t.price_history.select("product_id", code("kind").alias("kind"), "valid_from").filter(F.col("kind").isin("COST", "PRICE"))
+    last = changes.groupBy("product_id", "kind").agg(F.max("valid_from").alias("last_change"))
+    names = t.products.select("product_id", display_name().alias("name"))
+    return last.join(names, "product_id", "left")
+
+
+CATALOGUE_CHANGES_SQL = """
+WITH c AS (
+  SELECT DISTINCT product_id, upper(trim(kind)) AS kind, valid_from FROM price_history WHERE upper(trim(kind)) IN ('COST', 'PRICE')
+), l AS (SELECT product_id, kind, max(valid_from) AS last FROM c GROUP BY ALL)
+SELECT c.kind, CAST(c.valid_from AS DATE) AS day, count(DISTINCT c.product_id)::BIGINT AS n_products, count(*)::BIGINT AS n_changes,
+       count(DISTINCT c.product_id) FILTER (WHERE c.valid_from = l.last)::BIGINT AS n_last
+FROM c JOIN l USING (product_id, kind) GROUP BY 1, 2
+"""

@@ -156,3 +156,31 @@ def with_total(df: DataFrame, *measures: Column) -> DataFrame:
     nested-loop join is planned."""
     one = df.agg(*measures).withColumn("_one", F.lit(1))
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one").drop("_one")
+
+
+def append(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """Insert-select: ``rows`` stacked under ``target`` by column name."""
+    return target.unionByName(rows.select(*target.columns))
+
+
+def update_from(target: DataFrame, changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Joined update: ``columns`` of matching ``target`` rows take the values of
+    ``changes`` (one row per key); other rows are unchanged."""
+    renamed = changes.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_hit", F.lit(True))
+    out = target.join(renamed, list(keys), "left")
+    for c in columns:
+        out = out.withColumn(c, F.when(F.col("_hit") == True, F.col(f"_new_{c}")).otherwise(F.col(c)))
+    return out.select(*target.columns)
+
+
+def delete_where(target: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Delete the ``target`` rows whose key appears in ``doomed``."""
+    return target.join(doomed.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Keys present in either image of a change set (inserted, updated or deleted
+    rows), as a full outer join of the two images."""
+    b = before.select(F.col(key).alias("_b"))
+    a = after.select(F.col(key).alias("_a"))
+    return b.join(a, b["_b"] == a["_a"], "full").select(F.coalesce("_a", "_b").alias(key)).distinct()

@@ -150,6 +150,20 @@ class Tables:
         return out
 
 
+def combine_sources(spark: SparkSession, *sources: "str | Tables") -> Tables:
+    """One bundle over several data sets with the same tables (for example a
+    second company database): each table is the union of its copies."""
+    bundles = [tables(spark, s) for s in sources]
+    frames = {}
+    for name in SCHEMAS:
+        parts = [b[name] for b in bundles]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        frames[name] = out
+    return Tables(spark, frames=frames)
+
+
 def tables(spark: SparkSession, source: "str | Tables") -> Tables:
     """A bundle from a folder path, or the bundle itself."""
     if isinstance(source, Tables):

@@ -71,3 +71,21 @@ def test_upsert_and_union_distinct(spark):
     b = spark.createDataFrame([(2, "z"), (3, "w")], "k int, v string")
     assert sorted(tuple(r) for r in R.upsert(a, b, ["k"]).collect()) == [(1, "x"), (2, "z"), (3, "w")]
     assert R.union_distinct(a, a, b).count() == 4
+
+
+def test_write_helpers_and_change_sets(spark):
+    t = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "k int, v string, n int")
+    ch = spark.createDataFrame([(2, "z")], "k int, v string")
+    assert sorted(tuple(r) for r in R.update_from(t, ch, ["k"], ["v"]).collect()) == [(1, "a", 1), (2, "z", 2)]
+    assert [r.k for r in R.delete_where(t, ch, ["k"]).collect()] == [1]
+    assert R.append(t, t.select("n", "v", "k")).count() == 4
+    before = spark.createDataFrame([(1,), (2,)], "product_id int")
+    after = spark.createDataFrame([(2,), (3,)], "product_id int")
+    assert sorted(r.product_id for r in R.changed_keys(before, after, "product_id").collect()) == [1, 2, 3]
+
+
+def test_combine_sources_stacks_each_table(spark, sf001):
+    from orderwise.sources.tables import Tables, combine_sources
+
+    both = combine_sources(spark, sf001, sf001)
+    assert both.sellers.count() == 2 * Tables(spark, sf001).sellers.count()
