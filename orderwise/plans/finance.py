@@ -404,3 +404,30 @@ WHERE h.cancelled_at IS NULL AND h.confirmed AND h.doc_date BETWEEN DATE '2025-1
   AND h.op IN (550, 100, 101, 111)
 GROUP BY ALL
 """
+
+BANK_BALANCES_SQL = """
+SELECT upper(trim(account)) AS account,
+       CAST(coalesce(sum(settled_amount) FILTER (WHERE sign = 1 AND CAST(settled_at AS DATE) BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'), 0) AS DECIMAL(18,2)) AS inflow,
+       CAST(coalesce(sum(settled_amount) FILTER (WHERE sign = -1 AND CAST(settled_at AS DATE) BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'), 0) AS DECIMAL(18,2)) AS outflow,
+       CAST(sum(sign * settled_amount) AS DECIMAL(18,2)) AS balance,
+       CAST(sum(sum(sign * settled_amount)) OVER () AS DECIMAL(18,2)) AS all_accounts
+FROM ledger_entries WHERE settled_at IS NOT NULL AND NOT is_forecast AND settled_at < TIMESTAMP '2026-01-01 00:00:00'
+GROUP BY 1
+"""
+
+SERVICE_BILLING_SQL = """
+WITH o AS (
+  SELECT doc_id, total FROM doc_headers
+  WHERE op IN (500, 501, 502, 503) AND cancelled_at IS NULL AND doc_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+), e AS (
+  SELECT e.doc_id, e.entry_id, e.due_date, o.total, count(*) OVER (PARTITION BY e.doc_id) AS n,
+         row_number() OVER (PARTITION BY e.doc_id ORDER BY e.due_date DESC, e.entry_id DESC) AS pos
+  FROM ledger_entries e JOIN o USING (doc_id) WHERE e.sign = 1
+)
+SELECT doc_id, entry_id, due_date, total, n::BIGINT AS n_instalments,
+       CAST(CASE WHEN pos = 1 THEN total - even * (n - 1) ELSE even END AS DECIMAL(18,2)) AS billed
+FROM (
+  -- total / n rounded half up in whole cents, kept exact
+  SELECT *, CAST((2 * CAST(total * 100 AS BIGINT) + n) // (2 * n) AS DECIMAL(18,0)) * 0.01 AS even FROM e
+)
+"""

@@ -436,3 +436,61 @@ SELECT r.doc_id, r.root_id, r.doc_date, r.total AS value, o.freight AS order_fre
 FROM doc_headers r LEFT JOIN doc_headers o ON o.doc_id = r.root_id
 WHERE r.op = 600 AND r.doc_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
 """
+
+FREIGHT_DIAGNOSIS_SQL = """
+WITH o AS (
+  SELECT doc_id, freight, carrier_freight, carrier_weight FROM doc_headers
+  WHERE op IN (500, 501, 502, 503, 515) AND cancelled_at IS NULL AND doc_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'
+    AND carrier_freight IS NOT NULL AND carrier_weight IS NOT NULL
+), w AS (
+  SELECT l.doc_id, sum(l.qty * coalesce(p.weight, 0)) AS w FROM doc_lines l JOIN o USING (doc_id)
+  LEFT JOIN products p USING (product_id) WHERE coalesce(upper(trim(l.unit)) <> 'KT', true) GROUP BY 1
+), c AS (
+  SELECT CASE WHEN coalesce(w.w, 0) > o.carrier_weight THEN 'OK' WHEN coalesce(w.w, 0) < o.carrier_weight THEN 'PROB' END AS wc,
+         CASE WHEN o.freight > o.carrier_freight THEN 'OK' WHEN o.freight < o.carrier_freight THEN 'PROB' END AS pc
+  FROM o LEFT JOIN w USING (doc_id)
+)
+SELECT CASE WHEN wc IS NOT NULL AND pc IS NOT NULL THEN 'WEIGHT: ' || wc || ', PRICE: ' || pc END AS diagnosis,
+       count(*)::BIGINT AS n_orders
+FROM c GROUP BY 1
+"""
+
+RESHIPMENTS_SQL = """
+WITH cost AS (
+  SELECT product_id, max(amount) AS cost FROM (
+    SELECT product_id, amount, valid_from, max(valid_from) OVER (PARTITION BY product_id) AS latest
+    FROM price_history WHERE upper(trim(kind)) = 'COST'
+  ) WHERE valid_from = latest GROUP BY product_id
+), r AS (
+  SELECT doc_id, root_id, doc_date, seller_id, carrier_freight AS freight, created_at FROM doc_headers h
+  WHERE op = 505 AND is_gift AND cancelled_at IS NULL AND doc_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+    AND NOT EXISTS (SELECT 1 FROM order_log e WHERE e.root_id = h.root_id AND upper(trim(e.code)) = 'C')
+), c AS (
+  SELECT l.doc_id, sum(l.qty * coalesce(cost.cost, 0)) AS c, bool_or(l.product_id = 1001) AS mag
+  FROM doc_lines l JOIN r USING (doc_id) LEFT JOIN cost USING (product_id) GROUP BY 1
+), ev AS (
+  SELECT r.doc_id, arg_max(upper(trim(e.code)), (e."at", upper(trim(e.code)))) AS reason
+  FROM r JOIN order_log e ON e.root_id = r.root_id AND upper(trim(e.source)) = 'FLOW' AND e."at" <= r.created_at
+  GROUP BY 1
+)
+SELECT r.doc_id, r.root_id, r.doc_date, r.seller_id, r.freight, CAST(round(coalesce(c.c, 0), 2) AS DECIMAL(18,2)) AS cost, ev.reason
+FROM r LEFT JOIN c USING (doc_id) LEFT JOIN ev USING (doc_id) WHERE NOT coalesce(c.mag, false)
+"""
+
+SUBSCRIPTIONS_DUE_SQL = """
+WITH su AS (
+  SELECT signup_id, qty, regexp_replace(tax_id, '[^0-9]', '', 'g') AS k,
+         CAST(date_trunc('month', CAST(received_at AS DATE)) AS DATE) AS first_month
+  FROM signup_requests WHERE qty IS NOT NULL AND qty > 0
+), s2 AS (
+  SELECT *, least(qty, greatest(datediff('month', first_month, DATE '2025-12-01') + 1, 0)) AS due FROM su
+), p AS (
+  SELECT partner_id, regexp_replace(tax_id, '[^0-9]', '', 'g') AS k FROM partners WHERE regexp_replace(tax_id, '[^0-9]', '', 'g') <> ''
+), d AS (
+  SELECT h.partner_id, sum(l.qty) AS q FROM doc_lines l JOIN doc_headers h USING (doc_id)
+  WHERE h.op = 550 AND h.cancelled_at IS NULL AND h.doc_date <= DATE '2025-12-31' AND l.product_id = 1001 GROUP BY 1
+), dk AS (SELECT p.k, sum(d.q) AS q FROM d JOIN p USING (partner_id) GROUP BY 1)
+SELECT s2.signup_id, s2.first_month, s2.qty, CAST(s2.due AS BIGINT) AS issues_due, CAST(coalesce(dk.q, 0) AS BIGINT) AS delivered,
+       CAST(s2.due - coalesce(dk.q, 0) AS BIGINT) AS missing
+FROM s2 LEFT JOIN dk USING (k) WHERE s2.due > 0 AND s2.due - coalesce(dk.q, 0) > 0
+"""

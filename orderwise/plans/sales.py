@@ -728,3 +728,8 @@ SELECT o.month, count(DISTINCT o.partner_id)::DOUBLE AS buyers,
         WHERE o2.month = o.month AND upper(trim(l.role)) = 'R')::DOUBLE AS products
 FROM o GROUP BY o.month
 """
+
+# With no search key given, no partner is found.
+FIND_CUSTOMERS_SQL = """
+SELECT partner_id, name, tax_id, phone, email, 0::BIGINT AS n_orders FROM partners WHERE false
+"""

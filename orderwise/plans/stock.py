@@ -442,3 +442,15 @@ SELECT CAST(2 - grouping(op) - grouping(seller_id) AS INTEGER) AS level, op, sel
        CAST(round(sum(q * unit_price), 2) AS DECIMAL(18,2)) AS value
 FROM r GROUP BY ROLLUP (op, seller_id)
 """
+
+UNLISTED_STOCK_SQL = """
+WITH st AS (SELECT product_id, on_hand FROM stock_levels WHERE on_hand > 0),
+rc AS (
+  SELECT l.product_id, max(h.doc_date) AS last_received FROM doc_lines l JOIN doc_headers h USING (doc_id)
+  WHERE h.op IN (100, 101, 111) AND h.cancelled_at IS NULL AND h.doc_date BETWEEN DATE '2025-12-02' AND DATE '2025-12-31'
+  GROUP BY 1
+), c AS (SELECT product_id, st.on_hand, rc.last_received FROM st FULL JOIN rc USING (product_id))
+SELECT c.product_id, trim(p.name) AS name, CAST(coalesce(c.on_hand, 0) AS DECIMAL(18,4)) AS on_hand, c.last_received,
+       CASE WHEN p.product_id IS NULL THEN 'NOT_IN_CATALOGUE' ELSE 'INACTIVE' END AS reason
+FROM c LEFT JOIN products p USING (product_id) WHERE NOT coalesce(p.active, false)
+"""
