@@ -82,7 +82,7 @@ def on_days(ts: "str | Column", start: dt.date, end: dt.date) -> Column:
     ts = col(ts)
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+    return (ts >= ts_lit(lo)) & (ts < ts_lit(hi))
 
 
 def whole_hours(start: "str | Column", end: "str | Column") -> Column:
@@ -90,10 +90,17 @@ def whole_hours(start: "str | Column", end: "str | Column") -> Column:
     return F.timestamp_diff("HOUR", col(start), col(end)).cast("bigint")
 
 
+def epoch_micros(c: "str | Column") -> Column:
+    """Microseconds from 1970-01-01 to a zone-less timestamp, independent of the
+    session time zone (so orderings and versions never shift with daylight saving)."""
+    return F.timestamp_diff("MICROSECOND", ts_lit(dt.datetime(1970, 1, 1)), col(c))
+
+
 def ts_lit(value: "dt.datetime | dt.date") -> Column:
+    """A zone-less timestamp literal, built from text so no time zone is applied."""
     if not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def isin_codes(c: "str | Column", values: Iterable) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderwise import config as C
 from orderwise.functions.columns import (
-    clean, code, exact_div, in_period, money, not_kit_line, num, on_days, ratio, round_money, zero_if_null,
+    clean, code, exact_div, ts_lit, in_period, money, not_kit_line, num, on_days, ratio, round_money, zero_if_null,
 )
 from orderwise.functions.filters import docs_of, sales_orders
 from orderwise.operators.catalogue import current_cost
@@ -244,7 +244,7 @@ def bank_balances(spark, source, *, start=M0, end=M1) -> DataFrame:
     to then, with the period's inflow and outflow, beside the total of all accounts."""
     t = tables(spark, source)
     e = t.ledger_entries.filter(F.col("settled_at").isNotNull() & (F.col("is_forecast") == False)).filter(
-        F.col("settled_at") < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+        F.col("settled_at") < ts_lit(end + dt.timedelta(days=1))
     )
     inside = on_days("settled_at", start, end)
     signed = F.col("sign") * F.col("settled_amount")

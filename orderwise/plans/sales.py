@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderwise import config as C
 from orderwise.functions.columns import (
-    clean, code, in_period, isin_codes, money, not_kit_line, num, on_days, ratio, round_money, share,
+    clean, code, epoch_micros, ts_lit, in_period, isin_codes, money, not_kit_line, num, on_days, ratio, round_money, share,
     zero_if_null, glob_to_like,
 )
 from orderwise.functions.filters import sales_orders
@@ -391,7 +391,7 @@ def order_status(spark, source) -> DataFrame:
         F.max(F.when(F.col("op") == C.PICK_LIST_OP, True)).alias("_pick"),
         F.max(F.when(F.col("op") == C.INVOICE_OP, F.struct("doc_id", "label"))).alias("_last_inv"),
     )
-    micros = F.unix_micros(F.col("at").cast("timestamp"))
+    micros = epoch_micros("at")
     events = t.order_log.groupBy(F.col("root_id").alias("doc_id")).agg(
         F.min(F.struct((-micros).alias("k"), code("code").alias("c"))).alias("_ev")
     )
@@ -440,13 +440,13 @@ def media_exposure(
     lo, hi = as_of - dt.timedelta(days=longest), as_of + dt.timedelta(days=longest)
     s = t.media_slots.filter(
         (code("status") != "CANCELLED") & F.col("product_id").isNotNull()
-        & (F.col("at") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("at") < F.lit(hi).cast("timestamp_ntz"))
+        & (F.col("at") >= ts_lit(lo)) & (F.col("at") < ts_lit(hi))
     ).select("slot_id", "product_id", "at")
     via_kit = s.join(t.kit_components.select(F.col("kit_id").alias("product_id"), "component_id"), "product_id").select(
         "slot_id", F.col("component_id").alias("product_id"), "at"
     )
     exposed = s.unionByName(via_kit).distinct()
-    a = F.lit(as_of).cast("timestamp_ntz")
+    a = ts_lit(as_of)
     aggs = []
     for h in horizons:
         d = F.expr(f"INTERVAL {int(h)} DAYS")

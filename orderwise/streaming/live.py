@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderwise import config as C
-from orderwise.functions.columns import code, money
+from orderwise.functions.columns import code, epoch_micros, money
 from orderwise.plans.datasets import merge_daily_sales, read_daily_sales
 from orderwise.plans.repairs import sync_rows
 from orderwise.session import work_dir
@@ -81,7 +81,7 @@ def live_daily_revenue(spark, source, *, root: str | None = None, max_files: int
     """
     path = work_dir(spark, "live_daily_revenue", root)
     stream = stream_table(spark, source, "doc_headers", max_files).filter(F.col("op").isin(list(C.SALES_OPS)))
-    version = F.unix_micros(F.greatest(F.col("created_at"), F.coalesce(F.col("cancelled_at"), F.col("created_at"))).cast("timestamp"))
+    version = epoch_micros(F.greatest(F.col("created_at"), F.coalesce(F.col("cancelled_at"), F.col("created_at"))))
     stream = stream.withColumn("version", version)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
