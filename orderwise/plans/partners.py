@@ -391,3 +391,35 @@ SELECT signup_id, substr(upper(trim(name)), 1, 39) AS name, regexp_replace(tax_i
        CASE WHEN length(d) >= 10 THEN substr(d, 3) ELSE d END AS phone
 FROM (SELECT *, regexp_replace(phone, '[()\\-+ ]', '', 'g') AS d FROM signup_requests)
 """
+
+PARTNER_DUPLICATE_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT partner_id, 'T:' || regexp_replace(tax_id, '[^0-9]', '', 'g') AS k FROM partners
+  WHERE tax_id IS NOT NULL AND regexp_replace(tax_id, '[^0-9]', '', 'g') <> ''
+  UNION
+  SELECT partner_id, 'E:' || lower(trim(email)) FROM partners WHERE email IS NOT NULL AND lower(trim(email)) <> ''
+), pairs AS (
+  SELECT DISTINCT a.partner_id AS x, b.partner_id AS y FROM e a JOIN e b USING (k)
+), walk(x, y) AS (
+  SELECT x, y FROM pairs
+  UNION
+  SELECT w.x, p.y FROM walk w JOIN pairs p ON p.x = w.y
+), g AS (SELECT x AS partner_id, min(y) AS group_id FROM walk GROUP BY x),
+s AS (SELECT group_id, count(*) AS n FROM g GROUP BY group_id)
+SELECT g.partner_id, g.group_id, s.n::BIGINT AS group_size, g.group_id AS survivor
+FROM g JOIN s USING (group_id) WHERE s.n >= 2
+"""
+
+MERGE_PARTNERS_SQL = f"""
+WITH grp AS ({PARTNER_DUPLICATE_GROUPS_SQL}),
+m AS (SELECT partner_id AS dup, survivor FROM grp WHERE partner_id <> survivor),
+d AS (SELECT coalesce(m.survivor, h.partner_id) AS p FROM doc_headers h LEFT JOIN m ON m.dup = h.partner_id WHERE h.partner_id IS NOT NULL),
+en AS (SELECT coalesce(m.survivor, l.partner_id) AS p FROM ledger_entries l LEFT JOIN m ON m.dup = l.partner_id WHERE l.partner_id IS NOT NULL),
+k AS (SELECT partner_id AS p FROM partners WHERE partner_id NOT IN (SELECT dup FROM m)),
+ids AS (SELECT p FROM d UNION SELECT p FROM en UNION SELECT p FROM k)
+SELECT ids.p AS partner_id,
+       (SELECT count(*) FROM d WHERE d.p = ids.p)::BIGINT AS n_docs,
+       (SELECT count(*) FROM en WHERE en.p = ids.p)::BIGINT AS n_entries,
+       ids.p IN (SELECT p FROM k) AS kept
+FROM ids
+"""
