@@ -184,3 +184,18 @@ def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     b = before.select(F.col(key).alias("_b"))
     a = after.select(F.col(key).alias("_a"))
     return b.join(a, b["_b"] == a["_a"], "full").select(F.coalesce("_a", "_b").alias(key)).distinct()
+
+
+def version_join(fact: DataFrame, dim: DataFrame, code: str, version: str, how: str = "left") -> DataFrame:
+    """Join a versioned dimension on its code and the version stamp the fact row
+    carries (an equi-join on both columns, not a range join)."""
+    return fact.join(dim, [code, version], how)
+
+
+def star_join(fact: DataFrame, *dims: tuple[DataFrame, str], how: str = "inner") -> DataFrame:
+    """Join a fact to several dimensions, each on its key column. No broadcast is
+    forced: adaptive execution broadcasts a dimension once its size is known."""
+    out = fact
+    for dim, key in dims:
+        out = out.join(dim, key, how)
+    return out

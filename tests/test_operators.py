@@ -89,3 +89,12 @@ def test_combine_sources_stacks_each_table(spark, sf001):
 
     both = combine_sources(spark, sf001, sf001)
     assert both.sellers.count() == 2 * Tables(spark, sf001).sellers.count()
+
+
+def test_version_and_star_joins(spark):
+    fact = spark.createDataFrame([(1, 500, 2), (2, 500, 1), (3, 501, 9)], "doc int, op int, op_version int")
+    ops = spark.createDataFrame([(500, 1, "web v1"), (500, 2, "web v2"), (501, 1, "phone")], "op int, op_version int, name string")
+    got = sorted((r.doc, r.name) for r in R.version_join(fact, ops, "op", "op_version").collect())
+    assert got == [(1, "web v2"), (2, "web v1"), (3, None)]
+    names = spark.createDataFrame([(1, "a"), (2, "b")], "doc int, who string")
+    assert R.star_join(fact, (names, "doc")).count() == 2

@@ -178,3 +178,37 @@ def test_repair_invoices_is_idempotent(spark, scratch):
     )
     again = repairs.repair_invoices(spark, scratch + "/a", out=scratch + "/b")
     assert again.count() == 0
+
+
+def test_approximate_monthly_counts_stay_within_five_percent(spark, sf01):
+    from tests.oracle import sql_rows
+
+    got = {r.month: (r.buyers, r.products) for r in sales.approx_monthly_buyers(spark, sf01).collect()}
+    _, _, exact = sql_rows(sf01, sales.EXACT_MONTHLY_BUYERS_SQL)
+    assert set(got) == {m for m, _, _ in exact}
+    for month, buyers, products in exact:
+        assert abs(got[month][0] - buyers) <= 0.05 * buyers
+        assert abs(got[month][1] - products) <= 0.05 * products
+
+
+def test_carrier_events_ignore_case_and_later_pickups(spark):
+    log = [
+        dict(root_id=1, code=" w", at=ts("2025-12-30 00:00:00"), source="CARRIER", received_at=ts("2025-12-30 00:00:00")),
+        dict(root_id=2, code="W", at=ts("2025-12-29 00:00:00"), source="CARRIER", received_at=ts("2025-12-29 00:00:00")),
+        dict(root_id=2, code="k", at=ts("2025-12-30 00:00:00"), source="CARRIER", received_at=ts("2025-12-30 00:00:00")),
+    ]
+    t = bundle(spark, order_log=log, doc_headers=[header(1, 502, "2025-12-28", seller_id=3)])
+    rows = [(r.root_id, r.seller_id, r.hours_waiting) for r in fulfilment.awaiting_pickup(spark, t).collect()]
+    assert rows == [(1, 3, 47)]
+
+
+def test_media_exposure_counts_a_slot_once_per_product(spark):
+    slots = [
+        dict(slot_id=1, product_id=50, medium="TV", phone_number="1", at=ts("2025-12-28 10:00:00"), status=" done", calls=1, orders=0),
+        dict(slot_id=2, product_id=7, medium="TV", phone_number="1", at=ts("2026-01-05 10:00:00"), status="planned", calls=0, orders=0),
+        dict(slot_id=3, product_id=7, medium="TV", phone_number="1", at=ts("2026-01-05 10:00:00"), status="cancelled ", calls=0, orders=0),
+    ]
+    kits = [dict(kit_id=50, component_id=7, qty=D("1")), dict(kit_id=50, component_id=9, qty=D("2"))]
+    t = bundle(spark, media_slots=slots, kit_components=kits)
+    rows = {r.product_id: (r.past_7, r.past_30, r.ahead_7, r.ahead_15) for r in sales.media_exposure(spark, t).collect()}
+    assert rows == {50: (1, 1, 0, 0), 7: (1, 1, 1, 1), 9: (1, 1, 0, 0)}
