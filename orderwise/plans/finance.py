@@ -96,8 +96,10 @@ def income_statement(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> Da
     lines = t.doc_lines.filter(code("role").isin(C.SOLD_ROLE, C.COMPONENT_ROLE) & not_kit_line()).join(
         o.select("doc_id"), "doc_id", "left_semi"
     )
-    cogs = lines.join(current_cost(t), "product_id", "left").agg(
-        F.sum(F.col("qty") * F.col("cost")).alias("_c"), F.count(F.lit(1)).alias("_n")
+    # Quantities are summed per product before the cost join (cost x summed quantity is exact).
+    per_product = lines.groupBy("product_id").agg(F.sum("qty").alias("_q"), F.count(F.lit(1)).alias("_n"))
+    cogs = per_product.join(current_cost(t), "product_id", "left").agg(
+        F.sum(F.col("_q") * F.col("cost")).alias("_c"), F.sum("_n").alias("_n")
     ).filter(F.col("_n") > 0).select(
         F.lit("COGS").alias("section"), F.lit("ALL").alias("label"), (-round_money(F.coalesce("_c", F.lit(0)))).cast(MONEY).alias("amount")
     )

@@ -119,9 +119,9 @@ def blocked_demand(spark, source) -> DataFrame:
 def warehouse_throughput(spark, source, *, start=M0, end=M1, window_days: int = 7, low_gap: int = 15) -> DataFrame:
     """Printed against invoiced orders per day, the gap band, and each day's printed
     count against the mean of up to ``window_days`` previous days that printed."""
-    ev = events(tables(spark, source)).filter(F.col("code").isin(C.PRINTED, C.INVOICED)).select(
-        "root_id", "code", F.to_date("at").alias("day")
-    )
+    # Distinct counts already ignore repeated rows, so the log is only filtered, not de-duplicated.
+    log = tables(spark, source).order_log.select("root_id", code("code").alias("code"), "at")
+    ev = log.filter(F.col("code").isin(C.PRINTED, C.INVOICED)).select("root_id", "code", F.to_date("at").alias("day"))
     daily = ev.groupBy("day").agg(
         F.countDistinct(F.when(F.col("code") == C.PRINTED, F.col("root_id"))).alias("printed"),
         F.countDistinct(F.when(F.col("code") == C.INVOICED, F.col("root_id"))).alias("invoiced"),

@@ -168,17 +168,18 @@ def brand_margin(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFr
     sales = sales_orders(h, C.SALES_OPS, None, None, None).select("doc_id", F.lit("S").alias("_side"))
     receipts = h.filter(F.col("op").isin(list(C.RECEIPT_OPS))).select("doc_id", F.lit("B").alias("_side"))
     lines = t.doc_lines.select("doc_id", "product_id", code("role").alias("role"), "unit", "qty", "total", "discount")
-    rows = lines.join(sales.unionByName(receipts), "doc_id").join(current_cost(t), "product_id", "left")
+    rows = lines.join(sales.unionByName(receipts), "doc_id")
     is_sale = F.col("_side") == "S"
+    # Lines are reduced to one row per product before the cost join, so a product
+    # on a large share of lines meets its cost once (cost x summed quantity is exact).
     per_product = rows.groupBy("product_id").agg(
         F.sum(F.when(is_sale & (F.col("role") == C.SOLD_ROLE), F.col("total") - F.col("discount"))).alias("sold"),
         F.sum(F.when(F.col("_side") == "B", F.col("total"))).alias("bought"),
-        F.sum(
-            F.when(is_sale & F.col("role").isin(C.SOLD_ROLE, C.COMPONENT_ROLE) & not_kit_line(), F.col("qty") * F.col("cost"))
-        ).alias("cogs"),
+        F.sum(F.when(is_sale & F.col("role").isin(C.SOLD_ROLE, C.COMPONENT_ROLE) & not_kit_line(), F.col("qty"))).alias("_cogs_qty"),
         F.max(F.when(is_sale & (F.col("role") == C.SOLD_ROLE), True)).alias("_has_sold"),
         F.max(F.when(F.col("_side") == "B", True)).alias("_has_bought"),
     )
+    per_product = per_product.join(current_cost(t), "product_id", "left").withColumn("cogs", F.col("_cogs_qty") * F.col("cost"))
     brands = t.products.select("product_id", clean("brand").alias("brand"))
     per = per_product.join(brands, "product_id", "left").groupBy("brand").agg(
         money(F.coalesce(F.sum("sold"), F.lit(0))).alias("sold"),
