@@ -41,7 +41,7 @@ def clean_order_log(spark, source, *, out: str | None = None, late_after_hours:
     late = F.col("received_at") > F.col("at") + F.expr(f"INTERVAL {int(late_after_hours)} HOURS")
     cleaned = one.withColumn("late", late)
     path = work_dir(spark, "clean_order_log", out)
-    cleaned.write.mode("overwrite").parquet(path)
+    cleaned.write.parquet(path)
     return spark.read.parquet(path)
 
 

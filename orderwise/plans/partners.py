@@ -145,7 +145,7 @@ def import_subscriptions(spark, source, *, out: str | None = None) -> DataFrame:
     )
     # Stage the decided rows once: every output below is derived from this copy,
     # so matching and numbering run a single time.
-    rows.join(imported, "signup_id", "left").write.mode("overwrite").parquet(f"{path}/_staged_signups.parquet")
+    rows.join(imported, "signup_id", "left").write.parquet(f"{path}/_staged_signups.parquet")
     rows = spark.read.parquet(f"{path}/_staged_signups.parquet")
     write_tables({"import_result": rows.select("signup_id", "outcome", "partner_id", "partner_created", "doc_id")}, path)
     done = spark.read.parquet(f"{path}/import_result.parquet")

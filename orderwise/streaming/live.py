@@ -56,7 +56,7 @@ def _run(query_builder, checkpoint: str) -> None:
 def _replace_months(spark, df: DataFrame, path: str, staging: str) -> None:
     """Replace the month partitions present in ``df`` at ``path`` (staged first,
     so the job never overwrites a folder it is reading)."""
-    df.write.mode("overwrite").parquet(staging)
+    df.write.parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
     staged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
@@ -184,7 +184,7 @@ def live_stalled_orders(
         ).withColumn("bucket", F.pmod(F.xxhash64("root_id"), F.lit(STATE_BUCKETS)).cast("int"))
         run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
         high = _read_or_empty(s, f"{path}/progress", PROGRESS_SCHEMA).unionByName(batch.select("at")).agg(F.max("at").alias("at"))
-        high.write.mode("overwrite").parquet(f"{run}/progress")
+        high.write.parquet(f"{run}/progress")
         # The touched buckets are at most STATE_BUCKETS values.
         buckets = [r[0] for r in per.select("bucket").distinct().collect()]
         if not buckets:
@@ -197,15 +197,15 @@ def live_stalled_orders(
         kept = both.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one").filter(
             F.col("last_at") > F.col("_high") - window
         ).select(*STALL_STATE.fieldNames())
-        kept.write.mode("overwrite").parquet(f"{run}/orders")
+        kept.write.parquet(f"{run}/orders")
         s.read.schema(STALL_STATE).parquet(f"{run}/orders").repartition("bucket").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("bucket").parquet(f"{path}/orders")
-        s.read.schema(PROGRESS_SCHEMA).parquet(f"{run}/progress").write.mode("overwrite").parquet(f"{path}/progress")
+        s.read.schema(PROGRESS_SCHEMA).parquet(f"{run}/progress").write.mode("append").parquet(f"{path}/progress")
 
     _run(stream.writeStream.foreachBatch(merge), f"{path}/checkpoint")
     orders = _read_or_empty(spark, f"{path}/orders", STALL_STATE)
-    latest = _read_or_empty(spark, f"{path}/progress", PROGRESS_SCHEMA).select(F.col("at").alias("_high"), F.lit(1).alias("_one"))
+    latest = _read_or_empty(spark, f"{path}/progress", PROGRESS_SCHEMA).agg(F.max("at").alias("_high"), F.lit(1).alias("_one"))
     rows = orders.filter(F.col("opened").isNotNull() & ~F.col("closed")).withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
     return rows.filter(F.col("opened") > F.col("_high") - window).select("root_id", "opened")
 
@@ -236,7 +236,7 @@ def live_sync_queue(spark, source, *, root: str | None = None, max_files: int |
         current = _read_or_empty(s, f"{path}/queue", QUEUE_SCHEMA).filter(F.col("bucket").isin(buckets))
         merged = current.join(rows.select("product_id"), "product_id", "left_anti").unionByName(rows.select(*QUEUE_SCHEMA.fieldNames()))
         run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").parquet(run)
+        merged.write.parquet(run)
         s.read.schema(QUEUE_SCHEMA).parquet(run).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket"
         ).parquet(f"{path}/queue")
