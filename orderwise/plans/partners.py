@@ -423,3 +423,37 @@ SELECT ids.p AS partner_id,
        ids.p IN (SELECT p FROM k) AS kept
 FROM ids
 """
+
+IMPORT_SUBSCRIPTIONS_SQL = """
+WITH s AS (
+  SELECT signup_id, substr(upper(trim(name)), 1, 39) AS name, regexp_replace(tax_id, '[./\\- ]', '', 'g') AS tax_id, qty
+  FROM signup_requests WHERE coalesce(pending, true)
+), pt AS (
+  SELECT regexp_replace(tax_id, '[./\\- ]', '', 'g') AS tax_id, min(partner_id) AS p FROM partners
+  WHERE tax_id IS NOT NULL AND regexp_replace(tax_id, '[./\\- ]', '', 'g') <> '' GROUP BY 1
+), pn AS (
+  SELECT substr(upper(trim(name)), 1, 39) AS name, min(partner_id) AS p FROM partners GROUP BY 1
+), m AS (
+  SELECT s.*, CASE WHEN s.tax_id IS NOT NULL AND s.tax_id <> '' THEN pt.p END AS tp, pn.p AS np
+  FROM s LEFT JOIN pt ON pt.tax_id = s.tax_id LEFT JOIN pn ON pn.name = s.name
+), n AS (
+  SELECT signup_id, tax_id,
+         count(*) FILTER (WHERE tax_id IS NOT NULL AND tax_id <> '') OVER (PARTITION BY tax_id) AS tn,
+         min(signup_id) OVER (PARTITION BY tax_id) AS tf, min(signup_id) OVER (PARTITION BY name) AS nf
+  FROM m WHERE tp IS NULL AND np IS NULL
+), g AS (
+  SELECT signup_id, CASE WHEN tax_id IS NOT NULL AND tax_id <> '' AND tn > 1 THEN tf ELSE nf END AS grp FROM n
+), gn AS (
+  SELECT grp, (SELECT coalesce(max(partner_id), 0) FROM partners) + row_number() OVER (ORDER BY grp) AS new_id
+  FROM (SELECT DISTINCT grp FROM g)
+), r AS (
+  SELECT m.signup_id, m.qty, coalesce(m.tp, m.np, gn.new_id) AS partner_id, coalesce(m.signup_id = g.grp, false) AS partner_created
+  FROM m LEFT JOIN g USING (signup_id) LEFT JOIN gn USING (grp)
+), d AS (
+  SELECT signup_id, (SELECT coalesce(max(doc_id), 0) FROM doc_headers) + row_number() OVER (ORDER BY signup_id) AS doc_id
+  FROM r WHERE qty IS NOT NULL
+)
+SELECT r.signup_id, CASE WHEN r.qty IS NULL THEN 'REJECTED' ELSE 'IMPORTED' END AS outcome,
+       CAST(r.partner_id AS BIGINT) AS partner_id, r.partner_created, CAST(d.doc_id AS BIGINT) AS doc_id
+FROM r LEFT JOIN d USING (signup_id)
+"""
