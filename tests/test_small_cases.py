@@ -212,3 +212,56 @@ def test_media_exposure_counts_a_slot_once_per_product(spark):
     t = bundle(spark, media_slots=slots, kit_components=kits)
     rows = {r.product_id: (r.past_7, r.past_30, r.ahead_7, r.ahead_15) for r in sales.media_exposure(spark, t).collect()}
     assert rows == {50: (1, 1, 0, 0), 7: (1, 1, 1, 1), 9: (1, 1, 0, 0)}
+
+
+def test_cancellation_summary_of_nothing_is_zeros(spark):
+    row = sales.cancellation_summary(spark, bundle(spark)).collect()[0]
+    assert tuple(row) == (0, Decimal("0.00"), 0, 0, 0, 0)
+
+
+def test_find_customers_uses_only_the_first_key(spark):
+    # Invented partners and phone numbers.
+    t = bundle(
+        spark,
+        partners=[
+            dict(partner_id=1, kind="CUSTOMER", name=" Maria Silva ", tax_id="111.222.333-44", phone="(11) 91234-5678", registered=day("2024-01-01")),
+            dict(partner_id=2, kind="CUSTOMER", name="JOAO SOUZA", tax_id="55566677788", phone="11 3333-4444", registered=day("2024-01-01")),
+        ],
+        doc_headers=[header(10, 500, "2025-01-05", partner_id=2), header(11, 505, "2025-01-06", partner_id=2)],
+    )
+    by_name = {r.partner_id: r.n_orders for r in sales.find_customers(spark, t, name="silva", tax_id="55566677788").collect()}
+    assert by_name == {1: 0}
+    assert [r.partner_id for r in sales.find_customers(spark, t, tax_id="555.666.777-88").collect()] == [2]
+    assert [r.partner_id for r in sales.find_customers(spark, t, phone="33334444").collect()] == [2]
+    assert [(r.partner_id, r.n_orders) for r in sales.find_customers(spark, t, doc_id=11).collect()] == [(2, 1)]
+    assert [r.partner_id for r in sales.find_customers(spark, t, name="m%sil").collect()] == [1]
+    assert sales.find_customers(spark, t).count() == 0
+
+
+def test_replenishment_modes_and_open_purchases(spark):
+    base = dict(unit="UN", group_id=1, active=True, weight=D("1"), has_variants=False)
+    t = bundle(
+        spark,
+        products=[dict(product_id=1, name="a", min_stock=D("5"), **base), dict(product_id=2, name="b", **base)],
+        stock_levels=[dict(product_id=1, on_hand=D("4"), reserved=D("0")), dict(product_id=2, on_hand=D("1"), reserved=D("2"))],
+        doc_headers=[header(7, 52, "2025-11-01", is_open=True, expected_date=day("2025-12-20")),
+                     header(8, 53, "2025-11-02", is_open=True, expected_date=day("2025-12-10"))],
+        doc_lines=[line(7, 1, 1, qty="10", delivered_qty=D("4")), line(8, 1, 1, qty="3", delivered_qty=D("5"))],
+    )
+    rows = {r.product_id: (r.available, r.open_qty, r.next_date, r.projected) for r in stock.replenishment(spark, t).collect()}
+    assert rows == {
+        1: (Decimal("4"), Decimal("6"), day("2025-12-10"), Decimal("10")),
+        2: (Decimal("-1"), Decimal("0"), None, Decimal("-1")),
+    }
+    assert [r.product_id for r in stock.replenishment(spark, t, mode="negative").collect()] == [2]
+
+
+def test_invoice_tax_sums_non_kit_lines(spark):
+    t = bundle(
+        spark,
+        doc_headers=[header(1, 550, "2025-12-03", einvoice_state=" a", tax_base=D("100"), tax=D("18")),
+                     header(2, 550, "2025-12-03", einvoice_state="A", tax_base=D("10"), tax=D("1.8"))],
+        doc_lines=[line(1, 1, 5, tax_base=D("90"), tax=D("16.2")), line(1, 2, 6, unit="kt ", tax_base=D("10"), tax=D("1.8"))],
+    )
+    rows = {r.doc_id: (r.line_base, r.line_tax, r.diff_tax) for r in finance.invoice_tax(spark, t).collect()}
+    assert rows == {1: (Decimal("90.00"), Decimal("16.20"), Decimal("1.80")), 2: (Decimal("0.00"), Decimal("0.00"), Decimal("1.80"))}
