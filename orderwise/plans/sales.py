@@ -476,6 +476,13 @@ def approx_monthly_buyers(spark, source, *, rsd: float = 0.01) -> DataFrame:
 
 # Reference SQL (DuckDB) for the default parameters of each report above.
 
+def _cents_div(num: str, den: str) -> str:
+    """DuckDB text for round(num / den, 2) half up in exact integer cents (DuckDB
+    divides decimals in floating point, which misrounds exact halves)."""
+    c = f"CAST(({num}) * 100 AS HUGEINT)"
+    return f"CAST(sign({c}) * ((2 * abs({c}) + ({den})) // (2 * ({den}))) AS DECIMAL(38,0)) * 0.01"
+
+
 _SALES = (
     "op IN (500, 501, 502, 503) AND cancelled_at IS NULL AND doc_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' "
     "AND (upper(trim(pay_state)) IN ('E', 'P') OR pay_state IS NULL)"
@@ -486,7 +493,7 @@ SELECT count(*)::BIGINT AS n_orders,
        CAST(coalesce(sum(total), 0) - coalesce(sum(freight), 0) AS DECIMAL(18,2)) AS goods,
        CAST(coalesce(sum(freight), 0) AS DECIMAL(18,2)) AS freight,
        CAST(coalesce(sum(total), 0) AS DECIMAL(18,2)) AS revenue,
-       CAST(CASE WHEN count(*) = 0 THEN 0 ELSE round(sum(total) / count(*), 2) END AS DECIMAL(18,2)) AS avg_ticket
+       CAST(CASE WHEN count(*) = 0 THEN 0 ELSE {_cents_div("sum(total)", "count(*)")} END AS DECIMAL(18,2)) AS avg_ticket
 FROM doc_headers WHERE {_SALES}
 """
 
@@ -554,14 +561,14 @@ FROM doc_headers h LEFT JOIN partners p ON p.partner_id = h.partner_id
 WHERE {_SALES} GROUP BY 1
 """
 
-COMPARE_PERIODS_SQL = """
+COMPARE_PERIODS_SQL = f"""
 WITH periods(period, "start", "end") AS (
   VALUES ('p1', DATE '2024-11-01', DATE '2024-11-30'), ('p2', DATE '2025-11-01', DATE '2025-11-30')
 )
 SELECT p.period, p."start", p."end", count(h.doc_id)::BIGINT AS n_orders,
        CAST(coalesce(sum(h.total), 0) AS DECIMAL(18,2)) AS revenue,
        CAST(coalesce(sum(h.freight), 0) AS DECIMAL(18,2)) AS freight,
-       CAST(CASE WHEN count(h.doc_id) = 0 THEN 0 ELSE round(sum(h.total) / count(h.doc_id), 2) END AS DECIMAL(18,2)) AS avg_ticket
+       CAST(CASE WHEN count(h.doc_id) = 0 THEN 0 ELSE {_cents_div("sum(h.total)", "count(h.doc_id)")} END AS DECIMAL(18,2)) AS avg_ticket
 FROM periods p LEFT JOIN doc_headers h
   ON h.doc_date BETWEEN p."start" AND p."end" AND h.op IN (500, 501, 502, 503) AND h.cancelled_at IS NULL
 GROUP BY ALL
@@ -576,7 +583,7 @@ WHERE h.op = 502 AND h.cancelled_at IS NULL AND h.doc_date BETWEEN DATE '2025-01
 GROUP BY ALL
 """
 
-CAMPAIGN_ATTRIBUTION_SQL = """
+CAMPAIGN_ATTRIBUTION_SQL = f"""
 WITH o AS (
   SELECT upper(trim(origin)) AS origin, upper(trim(medium)) AS medium, upper(trim(campaign)) AS campaign, total, freight
   FROM doc_headers
@@ -585,7 +592,7 @@ WITH o AS (
 SELECT CAST(3 - (grouping(origin) + grouping(medium) + grouping(campaign)) AS INTEGER) AS level,
        origin, medium, campaign, count(*)::BIGINT AS n_orders,
        CAST(sum(total - freight) AS DECIMAL(18,2)) AS goods, CAST(sum(freight) AS DECIMAL(18,2)) AS freight,
-       CAST(round(sum(total) / count(*), 2) AS DECIMAL(18,2)) AS avg_ticket
+       CAST({_cents_div("sum(total)", "count(*)")} AS DECIMAL(18,2)) AS avg_ticket
 FROM o GROUP BY ROLLUP (origin, medium, campaign)
 """
 

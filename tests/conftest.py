@@ -41,6 +41,14 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows folder")
+    return path
+
+
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
