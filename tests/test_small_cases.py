@@ -265,3 +265,12 @@ def test_invoice_tax_sums_non_kit_lines(spark):
     )
     rows = {r.doc_id: (r.line_base, r.line_tax, r.diff_tax) for r in finance.invoice_tax(spark, t).collect()}
     assert rows == {1: (Decimal("90.00"), Decimal("16.20"), Decimal("1.80")), 2: (Decimal("0.00"), Decimal("0.00"), Decimal("1.80"))}
+
+
+def test_too_many_active_siblings_gives_one_row_for_the_parent(spark):
+    base = dict(unit="UN", group_id=1, weight=D("1"), has_variants=False)
+    kids = [dict(product_id=100 + i, name=f"k{i}", parent_id=1, active=i < 51, **base) for i in range(55)]
+    t = bundle(spark, products=[dict(product_id=1, name="parent", active=True, unit="UN", group_id=1, weight=D("1"), has_variants=True)] + kids)
+    rows = [(r.product_id, r.rule) for r in repairs.validate_variants(spark, t).filter("rule = 'TOO_MANY_SIBLINGS'").collect()]
+    assert rows == [(1, "TOO_MANY_SIBLINGS")]
+    assert repairs.validate_variants(spark, t, max_siblings=60).filter("rule = 'TOO_MANY_SIBLINGS'").count() == 0
