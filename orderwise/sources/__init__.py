@@ -1,5 +1,5 @@
 """Table schemas, readers and snapshot writers."""
 
-from orderwise.sources.tables import SCHEMAS, TABLE_NAMES, Tables, load, tables
+from orderwise.sources.tables import SCHEMAS, TABLE_NAMES, Tables, combine_sources, load, tables
 
-__all__ = ["SCHEMAS", "TABLE_NAMES", "Tables", "load", "tables"]
+__all__ = ["SCHEMAS", "TABLE_NAMES", "Tables", "combine_sources", "load", "tables"]
