@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from orderwise import config as C
 from orderwise.functions.columns import (
-    clean, code, exact_div, ts_lit, in_period, money, not_kit_line, num, on_days, ratio, round_money, zero_if_null,
+    clean, code, exact_div, ts_lit, in_period, money, not_kit_line, on_days, ratio, round_money, zero_if_null,
 )
 from orderwise.functions.filters import docs_of, sales_orders
 from orderwise.operators.catalogue import current_cost
-from orderwise.sources.tables import MONEY, NUM, tables
+from orderwise.sources.tables import MONEY, tables
 
 M0, M1 = C.MONTH_START, C.MONTH_END
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from orderwise import config as C
 from orderwise.functions.columns import (
-    clean, code, in_period, money, not_kit_line, num, on_days, share, ts_lit, whole_hours, zero_if_null,
+    clean, code, in_period, money, not_kit_line, num, share, ts_lit, whole_hours, zero_if_null,
 )
 from orderwise.functions.filters import docs_of, paid, sales_orders
-from orderwise.operators.catalogue import current_cost, item_available
+from orderwise.operators.catalogue import current_cost
 from orderwise.operators.relational import global_rank
 from orderwise.session import work_dir
 from orderwise.sources.tables import MONEY, NUM, tables

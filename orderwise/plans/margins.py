@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderwise import config as C
 from orderwise.functions.columns import (
-    clean, code, exact_div, in_period, money, not_kit_line, num, on_days, ratio, round_money, share, zero_if_null,
+    clean, code, exact_div, in_period, money, not_kit_line, num, on_days, ratio, round_money, share,
 )
 from orderwise.functions.filters import paid, sales_orders
 from orderwise.operators.catalogue import AVAILABLE_STOCK_SQL, availability, current_cost, current_price

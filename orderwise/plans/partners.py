@@ -8,16 +8,16 @@ min-label propagation over the partner-key graph, checkpointed every round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwise import config as C
-from orderwise.functions.columns import clean, code, money, num
+from orderwise.functions.columns import code, money
 from orderwise.operators.catalogue import current_price
 from orderwise.operators.relational import global_rank
 from orderwise.session import checkpoint_root, work_dir
 from orderwise.sources.snapshots import write_snapshot, write_tables
-from orderwise.sources.tables import MONEY, NUM, SCHEMAS, tables
+from orderwise.sources.tables import MONEY, SCHEMAS, tables
 
 # Cut lengths of sign-up text fields (the target columns hold one character less
 # than the declared width).

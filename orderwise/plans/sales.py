@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from orderwise import config as C
 from orderwise.functions.columns import (
-    clean, code, epoch_micros, ts_lit, in_period, isin_codes, money, not_kit_line, num, on_days, ratio, round_money, share,
+    clean, code, epoch_micros, ts_lit, in_period, money, not_kit_line, num, on_days, ratio, share,
     zero_if_null, glob_to_like,
 )
 from orderwise.functions.filters import sales_orders
 from orderwise.operators.catalogue import AVAILABLE_STOCK_SQL, availability, display_name
 from orderwise.operators.relational import drill_levels, top_k
-from orderwise.sources.tables import MONEY, NUM, tables
+from orderwise.sources.tables import MONEY, tables
 
 Y0, Y1 = C.YEAR_START, C.YEAR_END
 

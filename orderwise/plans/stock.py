@@ -19,7 +19,7 @@ from orderwise.functions.columns import (
 )
 from orderwise.functions.filters import docs_of, paid, sales_orders
 from orderwise.operators.catalogue import (
-    AVAILABLE_STOCK_SQL, availability, current_cost, display_name, item_available, kit_capacity_rows,
+    AVAILABLE_STOCK_SQL, availability, current_cost, item_available, kit_capacity_rows,
 )
 from orderwise.operators.relational import drill_levels, global_rank, sequence_gaps
 from orderwise.sources.tables import MONEY, NUM, tables

@@ -14,7 +14,6 @@ after their last event; all of it is built-in DataFrame work, no Python UDF.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 
