@@ -40,26 +40,31 @@ def lacking_rows(df: DataFrame, other: DataFrame, on) -> DataFrame:
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", total: str | None = None) -> DataFrame:
     """Number rows 1..N by ``order`` without moving all rows into one task.
 
-    The rows are range-partitioned on the sort key, numbered inside each
-    partition, and shifted by the row count of the partitions before them.
-    The offsets table has one row per partition, so its broadcast is bounded by
-    the partition count, not by the data. ``order`` must be a total order.
-    With ``total``, the row count N is added under that name.
+    The rows are range-partitioned on the sort key and sorted inside each
+    partition; ``monotonically_increasing_id`` then gives each row its
+    partition number (high bits) and its position in the partition (low bits),
+    with no second shuffle. Each row is shifted by the row count of the
+    partitions before it; the offsets table has one row per partition, so its
+    broadcast is bounded by the partition count, not by the data. ``order``
+    must be a total order, which also makes the numbering repeatable when a
+    lost task is recomputed. With ``total``, the row count N is added.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = local.groupBy("_part").agg(F.max("_local").alias("_n"))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+        "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    )
+    counts = ranged.groupBy("_part").agg(F.max("_local").alias("_n"))
     # One row per partition: ordered windows over it are negligible.
     offsets = counts.select(
         "_part",
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"),
         F.sum("_n").over(Window.partitionBy()).alias("_all"),
     )
-    out = local.join(F.broadcast(offsets), "_part")
+    out = ranged.join(F.broadcast(offsets), "_part")
     out = out.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int"))
     if total:
         out = out.withColumn(total, F.col("_all").cast("bigint"))
-    return out.drop("_part", "_local", "_off", "_all")
+    return out.drop("_mid", "_part", "_local", "_off", "_all")
 
 
 def union_distinct(*frames: DataFrame) -> DataFrame:

@@ -161,3 +161,14 @@ def test_every_report_runs_on_odd_rows(spark):
                     if name == "clean_order_log":
                         continue
                     fn(spark, odd).count()
+
+
+def test_live_stalled_orders_survives_a_restart(spark, sf001, scratch):
+    src = f"{scratch}/src"
+    _split(sf001, src, "order_log", 4, repeat=False)
+    os.remove(os.path.join(src, "order_log.parquet", "part-003.parquet"))
+    root = f"{scratch}/live"
+    live.live_stalled_orders(spark, src, root=root, max_files=1)
+    _split(sf001, src, "order_log", 4, repeat=True)
+    out = live.live_stalled_orders(spark, src, root=root, max_files=1)
+    assert_matches(out, sf001, live.LIVE_STALLED_ORDERS_SQL)
