@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     # A selective filtered side (for example one month of headers) prunes the
     # scan of the other side of a shuffled join (all lines) with a runtime bloom filter.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # The filter itself is capped at a few megabytes whatever its input, so it may
+    # be built from a filtered side much larger than the 10 MB default allows.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
