@@ -474,6 +474,35 @@ def approx_monthly_buyers(spark, source, *, rsd: float = 0.01) -> DataFrame:
     return buyers.join(prods, "month", "left").select("month", "buyers", F.coalesce("products", F.lit(0.0)).alias("products"))
 
 
+# Order-log codes shown on the order timeline, with their column names.
+TIMELINE_EVENTS = (
+    ("P", "placed_at"), ("E", "picked_at"), ("I", "printed_at"), ("V", "invoiced_at"),
+    ("T", "posted_at"), ("D", "returned_at"), ("C", "cancel_logged_at"),
+)
+
+
+def order_timeline(spark, source) -> DataFrame:
+    """Timeline of every sales order: the first time each flow event was logged,
+    the shipping label of its latest invoice, and whole hours from placement to
+    posting. The log is reduced per order with conditional minimums (one pass,
+    map-side combined) before it meets the headers."""
+    t = tables(spark, source)
+    log = t.order_log.select("root_id", code("code").alias("code"), "at")
+    firsts = log.groupBy(F.col("root_id").alias("doc_id")).agg(
+        *[F.min(F.when(F.col("code") == c, F.col("at"))).alias(name) for c, name in TIMELINE_EVENTS]
+    )
+    invoices = t.doc_headers.filter(F.col("op") == C.INVOICE_OP).groupBy(F.col("root_id").alias("doc_id")).agg(
+        F.max(F.struct("doc_id", "label")).alias("_inv")
+    )
+    orders = t.doc_headers.filter(F.col("op").isin(list(C.ORDER_OPS))).select("doc_id", "op", "doc_date")
+    rows = orders.join(firsts, "doc_id", "left").join(invoices, "doc_id", "left")
+    hours = F.when(F.col("posted_at") >= F.col("placed_at"), F.timestamp_diff("HOUR", F.col("placed_at"), F.col("posted_at")))
+    return rows.select(
+        "doc_id", "op", "doc_date", *[name for _, name in TIMELINE_EVENTS],
+        F.col("_inv.label").alias("label"), hours.cast("bigint").alias("hours_to_post"),
+    )
+
+
 # Reference SQL (DuckDB) for the default parameters of each report above.
 
 def _cents_div(num: str, den: str) -> str:
@@ -740,3 +769,22 @@ FROM o GROUP BY o.month
 FIND_CUSTOMERS_SQL = """
 SELECT partner_id, name, tax_id, phone, email, 0::BIGINT AS n_orders FROM partners WHERE false
 """
+
+ORDER_TIMELINE_SQL = """
+WITH e AS (SELECT root_id AS doc_id, upper(trim(code)) AS c, "at" FROM order_log),
+f AS (
+  SELECT doc_id,
+         min("at") FILTER (WHERE c = 'P') AS placed_at, min("at") FILTER (WHERE c = 'E') AS picked_at,
+         min("at") FILTER (WHERE c = 'I') AS printed_at, min("at") FILTER (WHERE c = 'V') AS invoiced_at,
+         min("at") FILTER (WHERE c = 'T') AS posted_at, min("at") FILTER (WHERE c = 'D') AS returned_at,
+         min("at") FILTER (WHERE c = 'C') AS cancel_logged_at
+  FROM e GROUP BY doc_id
+), inv AS (
+  SELECT root_id AS doc_id, arg_max(label, doc_id) AS label FROM doc_headers WHERE op = 550 GROUP BY root_id
+)
+SELECT o.doc_id, o.op, o.doc_date, f.placed_at, f.picked_at, f.printed_at, f.invoiced_at, f.posted_at, f.returned_at,
+       f.cancel_logged_at, inv.label,
+       CASE WHEN f.posted_at >= f.placed_at THEN CAST(floor(epoch(f.posted_at - f.placed_at) / 3600) AS BIGINT) END AS hours_to_post
+FROM doc_headers o LEFT JOIN f USING (doc_id) LEFT JOIN inv USING (doc_id)
+WHERE o.op IN (500, 501, 502, 503, 515)
+"""
