@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from orderwise.operators import catalogue
 from orderwise.plans import finance, fulfilment, margins, partners, repairs, sales, stock
+from orderwise.sources.tables import Tables
 from tests.helpers import D, bundle, day, header, line, ts
 
 
@@ -274,3 +275,32 @@ def test_too_many_active_siblings_gives_one_row_for_the_parent(spark):
     rows = [(r.product_id, r.rule) for r in repairs.validate_variants(spark, t).filter("rule = 'TOO_MANY_SIBLINGS'").collect()]
     assert rows == [(1, "TOO_MANY_SIBLINGS")]
     assert repairs.validate_variants(spark, t, max_siblings=60).filter("rule = 'TOO_MANY_SIBLINGS'").count() == 0
+
+
+def test_import_groups_new_partners_and_rejects_missing_quantity(spark, scratch):
+    # Invented sign-ups and partners.
+    def signup(i, name, tax, qty=1):
+        return dict(signup_id=i, name=name, tax_id=tax, street="rua a", number="1", district="d", city="c", state="sp",
+                    phone="(11) 91234-5678", email="x@y.z", qty=qty, unit_price=D("10"), total=D("10"), pending=None,
+                    received_at=ts("2025-03-01 10:00:00"))
+    t = bundle(
+        spark,
+        partners=[dict(partner_id=40, kind="CUSTOMER", name="OLD CLIENT", tax_id="999", registered=day("2020-01-01"))],
+        products=[dict(product_id=1001, name="magazine", unit="UN", group_id=1, active=True, weight=D("0.2"), has_variants=False)],
+        price_history=[dict(product_id=1001, kind="PRICE", valid_from=ts("2024-01-01 00:00:00"), amount=D("12.5"))],
+        doc_headers=[header(70, 500, "2025-01-01")],
+        signup_requests=[
+            signup(5, "ana", "123.456"), signup(3, " Ana ", "123456"), signup(8, "bia", "123-456", qty=None),
+            signup(9, "old client", "777"), signup(11, "caio", ""), signup(12, "CAIO", None),
+        ],
+    )
+    rows = {r.signup_id: (r.outcome, r.partner_id, r.partner_created, r.doc_id)
+            for r in partners.import_subscriptions(spark, t, out=f"{scratch}/s").collect()}
+    assert rows[3] == ("IMPORTED", 41, True, 71) and rows[5][:3] == ("IMPORTED", 41, False)
+    assert rows[8] == ("REJECTED", 41, False, None)
+    assert rows[9][:3] == ("IMPORTED", 40, False)
+    assert rows[11][:3] == ("IMPORTED", 42, True) and rows[12][:3] == ("IMPORTED", 42, False)
+    docs = {r[3] for r in rows.values() if r[0] == "IMPORTED"}
+    assert docs == {71, 72, 73, 74, 75}
+    lines = Tables(spark, f"{scratch}/s").doc_lines.filter("doc_id > 70").collect()
+    assert {(l.product_id, l.unit_price) for l in lines} == {(1001, Decimal("12.5000"))}
