@@ -332,20 +332,21 @@ def open_orders_with_product(spark, source, *, product_id=C.MAGAZINE_PRODUCT, se
 def buyer_audience(
     spark, source, *, product_id=C.MAGAZINE_PRODUCT, start=Y0, end=Y1, opt_in_only: bool = False
 ) -> DataFrame:
-    """Distinct buyers of a product with contacts and address (the generic consumer left out)."""
+    """Distinct buyers of a product with contacts and address (the generic consumer
+    left out); a buyer missing from the partner table keeps its id with empty contacts."""
     t = tables(spark, source)
     o = sales_orders(t.doc_headers, C.SALES_OPS, start, end, None)
     o = o.filter(F.col("partner_id").isNotNull() & (F.col("partner_id") != C.GENERIC_PARTNER))
     lines = t.doc_lines.filter((F.col("product_id") == product_id) & code("role").isin(C.SOLD_ROLE, C.COMPONENT_ROLE))
     buying = o.select("doc_id", "partner_id").join(lines.select("doc_id"), "doc_id", "left_semi")
     per = buying.groupBy("partner_id").agg(F.count(F.lit(1)).alias("n_orders"))
-    p = t.partners
-    if opt_in_only:
-        p = p.filter(F.col("opt_in") == True)
-    p = p.select(
-        "partner_id", clean("name").alias("name"), F.lower(clean("email")).alias("email"), "phone", "city", "state"
+    p = t.partners.select(
+        "partner_id", clean("name").alias("name"), F.lower(clean("email")).alias("email"), "phone", "city", "state", "opt_in"
     )
-    return per.join(p, "partner_id").select("partner_id", "name", "email", "phone", "city", "state", "n_orders")
+    rows = per.join(p, "partner_id", "left")
+    if opt_in_only:
+        rows = rows.filter(F.col("opt_in") == True)
+    return rows.select("partner_id", "name", "email", "phone", "city", "state", "n_orders")
 
 
 def _digits(c) -> "F.Column":
@@ -693,8 +694,8 @@ WITH o AS (
     AND h.doc_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' AND h.partner_id <> 1
     AND EXISTS (SELECT 1 FROM doc_lines l WHERE l.doc_id = h.doc_id AND l.product_id = 1001 AND upper(trim(l.role)) IN ('R', 'D'))
 )
-SELECT p.partner_id, trim(p.name) AS name, lower(trim(p.email)) AS email, p.phone, p.city, p.state, count(*)::BIGINT AS n_orders
-FROM o JOIN partners p ON p.partner_id = o.partner_id
+SELECT o.partner_id, trim(p.name) AS name, lower(trim(p.email)) AS email, p.phone, p.city, p.state, count(*)::BIGINT AS n_orders
+FROM o LEFT JOIN partners p ON p.partner_id = o.partner_id
 GROUP BY ALL
 """
 
