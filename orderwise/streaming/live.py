@@ -125,14 +125,16 @@ def live_throughput(spark, source, *, root: str | None = None, max_files: int |
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        keys = batch.dropDuplicates(["root_id", "code", "day"]).withColumn("month", F.trunc("day", "month"))
+        run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
+        # Staged once, so the micro-batch is not recomputed for each step below.
+        batch.dropDuplicates(["root_id", "code", "day"]).withColumn("month", F.trunc("day", "month")).write.parquet(f"{run}/keys")
+        keys = s.read.schema(SEEN_SCHEMA).parquet(f"{run}/keys")
         # Touched months are bounded by the calendar, so the list is small.
         months = [r[0] for r in keys.select("month").distinct().collect()]
         if not months:
             return
         seen = _read_or_empty(s, f"{path}/seen", SEEN_SCHEMA).filter(F.col("month").isin(months))
         merged = seen.unionByName(keys).dropDuplicates(["root_id", "code", "day"])
-        run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
         _replace_months(s, merged.select(*SEEN_SCHEMA.fieldNames()), f"{path}/seen", f"{run}/seen")
         fresh = s.read.schema(SEEN_SCHEMA).parquet(f"{path}/seen").filter(F.col("month").isin(months))
         counts = fresh.groupBy("day", "month").agg(
@@ -182,6 +184,9 @@ def live_stalled_orders(
             F.max("at").alias("last_at"),
         ).withColumn("bucket", F.pmod(F.xxhash64("root_id"), F.lit(STATE_BUCKETS)).cast("int"))
         run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
+        # Staged once, so the micro-batch is not recomputed for each step below.
+        per.write.parquet(f"{run}/per")
+        per = s.read.schema(per.schema).parquet(f"{run}/per")
         high = _read_or_empty(s, f"{path}/progress", PROGRESS_SCHEMA).unionByName(batch.select("at")).agg(F.max("at").alias("at"))
         high.write.parquet(f"{run}/progress")
         # The touched buckets are at most STATE_BUCKETS values.
@@ -229,14 +234,17 @@ def live_sync_queue(spark, source, *, root: str | None = None, max_files: int |
         s = batch.sparkSession
         products = t.doc_lines.join(batch.select("doc_id"), "doc_id", "left_semi").select("product_id").distinct()
         rows = sync_rows(t, products).withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(64)).cast("int"))
+        run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
+        # Staged once, so availability is not recomputed for each step below.
+        rows.select(*QUEUE_SCHEMA.fieldNames()).write.parquet(f"{run}/rows")
+        rows = s.read.schema(QUEUE_SCHEMA).parquet(f"{run}/rows")
         buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
         if not buckets:
             return
         current = _read_or_empty(s, f"{path}/queue", QUEUE_SCHEMA).filter(F.col("bucket").isin(buckets))
         merged = current.join(rows.select("product_id"), "product_id", "left_anti").unionByName(rows.select(*QUEUE_SCHEMA.fieldNames()))
-        run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
-        merged.write.parquet(run)
-        s.read.schema(QUEUE_SCHEMA).parquet(run).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        merged.write.parquet(f"{run}/queue")
+        s.read.schema(QUEUE_SCHEMA).parquet(f"{run}/queue").repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket"
         ).parquet(f"{path}/queue")
 
