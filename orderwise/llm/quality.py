@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwise.llm.tables import BLANKS, let, shifted, stored, words
+from orderwise.llm.tables import BLANKS, let, shifted, words
+from orderwise.session import stored
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8  # words of a repeated window
