@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI-safe decimal maths, UTC session clock,
 # adaptive execution so join strategy, skew splitting and partition counts are
@@ -45,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         # A single-machine session may keep its work on local disk; a cluster must name a shared folder.
         root = tempfile.mkdtemp(prefix="orderwise-")
         spark.sparkContext.setCheckpointDir(root)
@@ -63,3 +64,14 @@ def work_dir(spark: SparkSession, job: str, path: str | None = None) -> str:
     if path:
         return path.rstrip("/")
     return f"{checkpoint_root(spark)}/orderwise/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Later steps then start from files that every executor reaches, so a lost
+    executor costs a reread and an expensive step is not computed twice.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
