@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwise.llm.tables import BLANKS, let, shifted, words
+from orderwise.llm.tables import BLANKS, let, run_hashes, shifted, words
 from orderwise.session import stored
 
 SYMBOLS = "#*$%&|<>"
@@ -47,22 +47,6 @@ def rules() -> list[Rule]:
     ]
 
 
-def _windows(hashes: Column, size: int) -> Column:
-    """A hash of every run of ``size`` (a power of two) items, by joining runs of half the length."""
-
-    def doubled(half: int):
-        return lambda h: F.zip_with(h, shifted(h, half), lambda a, b: F.xxhash64(a, b))
-
-    def joined(items: Column) -> Column:
-        half, runs = 1, items
-        while half < size:
-            runs = let(runs, doubled(half))
-            half *= 2
-        return F.slice(runs, 1, F.greatest(F.size(items) - (size - 1), F.lit(0)))  # the last runs are cut short
-
-    return let(hashes, joined)
-
-
 def _covered(windows: Column, size: int) -> Column:
     """Number of positions inside windows that occur twice or more."""
 
@@ -90,7 +74,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     count = lambda chars: F.regexp_count(whole, F.lit(f"[{chars}]"))
     lines = F.filter(F.split(whole, "\n"), lambda x: F.length(F.trim(x, F.lit(BLANKS))) > 0)
-    of_words = lambda h: F.struct(F.size(h).alias("n"), let(_windows(h, WINDOW), lambda w: _covered(w, WINDOW)).alias("repeated"))
+    of_words = lambda h: F.struct(F.size(h).alias("n"), let(run_hashes(h, WINDOW), lambda w: _covered(w, WINDOW)).alias("repeated"))
     stats = let(F.transform(words(F.col(text)), lambda w: F.xxhash64(w)), of_words)
     return (
         docs.withColumn("_stats", stats)

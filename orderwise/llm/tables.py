@@ -29,3 +29,26 @@ def words(text: Column) -> Column:
 def shifted(items: Column, by: int) -> Column:
     """The array without its first ``by`` items."""
     return F.slice(items, by + 1, F.greatest(F.size(items) - by, F.lit(0)))
+
+
+def run_hashes(items: Column, size: int) -> Column:
+    """A hash of every run of ``size`` consecutive hashes; none if there are fewer items.
+
+    Longer runs are joined from shorter ones, so an item costs a few hashes and not ``size``.
+    """
+    join = lambda a, b: F.xxhash64(a, b)
+
+    def joined(own: Column) -> Column:
+        runs, length = own, 1
+        while length < size:
+            if 2 * length <= size:
+                runs, length = let(runs, _beside(length, join)), 2 * length
+            else:  # the rest of the run overlaps its beginning
+                runs, length = let(runs, _beside(size - length, join)), size
+        return F.slice(runs, 1, F.greatest(F.size(own) - (size - 1), F.lit(0)))  # the last runs are cut short
+
+    return let(items, joined)
+
+
+def _beside(by: int, join: Callable[[Column, Column], Column]) -> Callable[[Column], Column]:
+    return lambda runs: F.zip_with(runs, shifted(runs, by), join)
