@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderwise.session import stored
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Rows at the greatest ``order`` per key, ties kept (``rank() == 1``).
@@ -40,17 +42,16 @@ def lacking_rows(df: DataFrame, other: DataFrame, on) -> DataFrame:
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", total: str | None = None) -> DataFrame:
     """Number rows 1..N by ``order`` without moving all rows into one task.
 
-    The rows are range-partitioned on the sort key and sorted inside each
-    partition; ``monotonically_increasing_id`` then gives each row its
-    partition number (high bits) and its position in the partition (low bits),
-    with no second shuffle. Each row is shifted by the row count of the
-    partitions before it; the offsets table has one row per partition, so its
-    broadcast is bounded by the partition count, not by the data. ``order``
-    must be a total order, which also makes the numbering repeatable when a
-    lost task is recomputed. With ``total``, the row count N is added.
+    The rows are range-partitioned on the sort key, sorted inside each partition and
+    stored with their place: ``monotonically_increasing_id`` holds the partition number
+    (high bits) and the position in it (low bits). Counting and numbering both read that
+    one copy, so they agree however many partitions there are. Each row is shifted by the
+    row count of the partitions before it; that table has one row per partition, so its
+    broadcast is bounded by the partition count, not by the data. ``order`` must be a
+    total order. With ``total``, the row count N is added.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
-    ranged = ranged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+    ranged = stored(ranged, "rank").withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1
     )
     counts = ranged.groupBy("_part").agg(F.max("_local").alias("_n"))
@@ -120,11 +121,19 @@ def ancestors(tree: DataFrame, node: str = "node_id", parent: str = "parent_id",
 def join_on_any(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_key: str, how: str = "inner") -> DataFrame:
     """Join rows of ``left`` to ``right`` when any of ``left_keys`` equals
     ``right_key`` (an OR join) without a nested-loop plan: the candidate keys are
-    exploded into an equi-join and each left row meets a right row once."""
-    ident = F.monotonically_increasing_id()
-    keyed = left.withColumn("_row", ident).withColumn("_key", F.explode(F.array_distinct(F.array(*[F.col(k) for k in left_keys]))))
-    joined = keyed.join(right, keyed["_key"] == right[right_key], how)
-    return joined.dropDuplicates(["_row", right_key]).drop("_row", "_key")
+    exploded into an equi-join. Every matching pair of rows appears once; with
+    ``how="left"`` a row without any match appears once with NULLs."""
+    keys = F.array_distinct(F.array(*[F.col(k) for k in left_keys]))
+    if how == "inner":
+        keyed = left.withColumn("_key", F.explode(keys))
+        return keyed.join(right, keyed["_key"] == right[right_key]).drop("_key")
+    if how != "left":
+        raise ValueError(f"join type {how} is not supported")
+    keyed = left.withColumn("_row", F.monotonically_increasing_id()).withColumn("_key", F.explode(keys))
+    joined = keyed.join(right.withColumn("_hit", F.lit(1)), keyed["_key"] == right[right_key], "left")
+    row = Window.partitionBy("_row")
+    placed = joined.withColumn("_hits", F.count("_hit").over(row)).withColumn("_n", F.row_number().over(row.orderBy("_key")))
+    return placed.where("_hit = 1 or (_hits = 0 and _n = 1)").drop("_row", "_key", "_hit", "_hits", "_n")
 
 
 def label(c: "str | Column", mapping: dict, default=None) -> Column:
