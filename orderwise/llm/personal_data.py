@@ -89,9 +89,9 @@ def _near(text: str, found: list, reach: int) -> Iterator[tuple[str, int, int, i
         while right < len(free) and free[right][0] < end:
             right += 1
         for a, b in free[max(0, left - reach) : left] + free[right : right + reach]:
-            if term := _term(text[a:b]):
-                a += text[a:b].lower().find(term) if text[a:b].isascii() else 0
-                yield term, entity, a, a + len(term) if text[a:b].isascii() else b
+            word = text[a:b]
+            if term := _term(word):
+                yield term, entity, b - len(word.lstrip(EDGE)), a + len(word.rstrip(EDGE))
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
@@ -124,7 +124,7 @@ def _document_counts(texts: DataFrame) -> DataFrame:
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                seen.update({_term(w) for w in set(text.split())} if text else ())
+                seen.update({_term(w) for w in set(WORD.findall(text))} if text else ())
                 if len(seen) > 500_000:
                     yield out()
                     seen.clear()
