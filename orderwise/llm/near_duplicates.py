@@ -3,7 +3,7 @@
 One hash per shingle feeds all bins of a signature (one-permutation hashing);
 empty bins copy a bin found by a fixed probe sequence (optimal densification).
 Bands of the signature are bucket keys. Inside a bucket every member is paired
-with one centre only, so pairs grow with the members and not with their square,
+with a few centres only, so pairs grow with the members and not with their square,
 and each pair is confirmed on the full shingle sets before it links anything.
 """
 
@@ -21,6 +21,9 @@ from orderwise.llm.hashing import SPREAD, WordHashes, ascii_words, mixed, shingl
 from orderwise.operators.graph import connected_groups
 from orderwise.session import stored
 
+SENT_PAIRS = 1_000_000  # eight megabytes of ids
+CENTRES = 8  # of a bucket that spans several groups, in every round after the first
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -101,6 +104,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, like: Likeness, id_column: str
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("_text"))
+    if pairs.count() <= SENT_PAIRS:  # then the ids can be sent to all tasks, and only texts in pairs are shuffled
+        texts = texts.join(F.broadcast(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()), "_id", "left_semi")
     both = pairs.join(texts.withColumnsRenamed({"_id": "b", "_text": "other"}), "b").join(texts.withColumnsRenamed({"_id": "a", "_text": "one"}), "a")
     return both.select("a", "b", "one", "other").mapInArrow(run, pairs.select("a", "b").schema)
 
@@ -112,7 +117,7 @@ def groups(docs: DataFrame, like: Likeness = Likeness(), id_column: str = "doc_i
     is the one kept. A null or blank text has no shingles and links with nothing.
 
     Equal shingle sets are reduced to one representative first. Then every round pairs
-    the members of a bucket that spans several groups with one centre, confirms the
+    the members of a bucket that spans several groups with a few centres, confirms the
     pairs and joins the groups; the search ends with the first round that links nothing.
     """
     signed = stored(signatures(docs, like, id_column, text), "signatures")
@@ -131,11 +136,10 @@ def groups(docs: DataFrame, like: Likeness = Likeness(), id_column: str = "doc_i
         named = stored(connected_groups(links).withColumnsRenamed({"node": "id", "group": "component"}), "components")
         placed = members.select("id", "bucket").join(named, "id", "left").withColumn("component", F.coalesce("component", "id"))
         turn += 1
-        order = F.xxhash64("id", F.lit(turn))  # another centre in every round
-        centres = placed.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("id", "component"), order).alias("centre")
-        )
-        apart = placed.join(centres.where("low < high"), "bucket").where("component <> centre.component")
+        drawn = [F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn), F.lit(k))) for k in range(CENTRES)]
+        centres = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array(*drawn).alias("centres"))
+        centres = centres.where("low < high").select("bucket", F.explode(F.array_distinct("centres")).alias("centre"))
+        apart = placed.join(centres, "bucket").where("component <> centre.component")
         new = apart.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
         pairs = stored(new.join(tried, ["a", "b"], "left_anti"), "pairs")
         found = stored(confirmed(pairs, docs, like, id_column, text), "links")
