@@ -145,8 +145,7 @@ def read_spec(tokenizer_file: str) -> str:
 
 def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, per_task) -> DataFrame:
     """``df`` plus column ``name``: ``per_task()`` makes the function from a list of values to a list of results."""
-    if name in df.columns:
-        raise ValueError(f"the table already has a column {name}")
+    df = df.drop(name)
     schema = T.StructType([*df.schema.fields, T.StructField(name, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,8 +162,8 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", tokens: str =
 
     A null or empty text has no tokens. Strings of special tokens inside a text
     become their ids; none are added around it. Rows stay where they are: there
-    is no shuffle, and a task remembers a bounded number of words. The name
-    ``tokens`` must be free; every other column passes through.
+    is no shuffle, and a task remembers a bounded number of words. A
+    column ``tokens`` is replaced if there is one; every other column passes through.
     """
     spec = df.sparkSession.sparkContext.broadcast(read_spec(tokenizer_file))  # one vocabulary file, a few megabytes
 

@@ -98,12 +98,14 @@ def shared_words(one: bytes, other: bytes) -> int:
 def _compare(suffixes: DataFrame, least: int) -> DataFrame:
     """Matches of suffixes that follow each other, and the first and last suffix of every partition.
 
+    A suffix is also compared with the earliest one that begins with the same run.
+
     The rows of an edge have a ``part``; matches have none.
     """
     names = ["id", "at", "run", "ahead", "back"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, last, found = TaskContext.get().partitionId(), None, []
+        part, last, lead, found = TaskContext.get().partitionId(), None, None, []
 
         def out(rows: list) -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist(rows, schema=schema)
@@ -116,12 +118,16 @@ def _compare(suffixes: DataFrame, least: int) -> DataFrame:
             for row in zip(*(batch.column(n).to_pylist() for n in names)):
                 if last is None:
                     found.append(dict(zip(names, row)) | {"part": part})
-                elif last[2] == row[2]:
-                    ahead, back = shared_words(last[3], row[3]), shared_words(last[4], row[4])
+                elif last[2] != row[2]:
+                    lead = None
+                for other in {id(x): x for x in (last, lead) if x and x[2] == row[2]}.values():
+                    ahead, back = shared_words(other[3], row[3]), shared_words(other[4], row[4])
                     if back + RUN + ahead >= least:
-                        first = last[:2] <= row[:2]
-                        for one, later in ((last, not first), (row, first)):
+                        first = other[:2] <= row[:2]
+                        for one, later in ((other, not first), (row, first)):
                             found.append({"id": one[0], "start": one[1] - back, "stop": one[1] + RUN + ahead, "later": later})
+                if lead is None or row[:2] < lead[:2]:
+                    lead = row
                 last = row
             if found:
                 yield out(found)
@@ -133,14 +139,8 @@ def _compare(suffixes: DataFrame, least: int) -> DataFrame:
     return suffixes.select(names).mapInArrow(run, f"id {kind}, at int, run long, ahead binary, back binary, start int, stop int, later boolean, part int")
 
 
-def repeated(docs: DataFrame, least_words: int = 50, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id, start_word, end_word, later`` of passages of ``least_words`` words or more that occur again.
-
-    Words are those between ASCII white space, A-Z in lower case; the end is exclusive,
-    overlapping matches are merged. ``later`` marks passages that stand in an earlier
-    document or earlier in the same one, so that cutting those leaves one copy. A null
-    or short text has no passage; rows without an id are left out.
-    """
+def _matches(docs: DataFrame, least_words: int, id_column: str, text: str) -> DataFrame:
+    """``id, start, stop, later`` of every match; ``later`` if the other passage stands earlier."""
     if least_words < RUN + SPAN - 1:
         raise ValueError(f"a passage needs {RUN + SPAN - 1} words or more")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id is not null")
@@ -154,26 +154,37 @@ def repeated(docs: DataFrame, least_words: int = 50, id_column: str = "doc_id",
     # Neighbours on both sides of a partition's edge: two rows per partition.
     edges = compared.where("part is not null").repartition(1).sortWithinPartitions("part", *order)
     matches = compared.where("part is null").unionByName(_compare(edges, least_words).where("part is null"))
-    return _merged(matches.groupBy("id", "later").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))).withColumnRenamed("id", id_column)
+    return matches.select("id", "start", "stop", "later")
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """One row per stretch of overlapping or touching spans."""
+def _merged(matches: DataFrame) -> DataFrame:
+    """``id, start, stop, later`` per stretch of overlapping or touching matches; ``later`` if any of them is."""
+    join = lambda a, b: F.struct(a["start"].alias("start"), F.greatest(a["stop"], b["stop"]).alias("stop"), (a["later"] | b["later"]).alias("later"))
     grow = lambda done, s: F.when(
-        (F.size(done) > 0) & (s["start"] <= F.element_at(done, -1)["stop"]),
-        F.concat(
-            F.slice(done, 1, F.size(done) - 1),
-            F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["stop"], s["stop"]).alias("stop"))),
-        ),
+        (F.size(done) > 0) & (s["start"] <= F.try_element_at(done, F.lit(-1))["stop"]),
+        F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(join(F.try_element_at(done, F.lit(-1)), s))),
     ).otherwise(F.concat(done, F.array(s)))
-    joined = F.aggregate(F.array_sort("spans"), F.array().cast("array<struct<start:int,stop:int>>"), grow)
-    return spans.select("id", "later", F.explode(joined).alias("s")).select("id", F.col("s.start").alias("start_word"), F.col("s.stop").alias("end_word"), "later")
+    spans = F.array_sort(F.collect_set(F.struct("start", "stop", "later")))
+    joined = F.aggregate("spans", F.array().cast("array<struct<start:int,stop:int,later:boolean>>"), grow)
+    return matches.groupBy("id").agg(spans.alias("spans")).select("id", F.inline(joined))
+
+
+def repeated(docs: DataFrame, least_words: int = 50, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id, start_word, end_word, later`` of passages of ``least_words`` words or more that occur again.
+
+    Words are those between ASCII white space, A-Z in lower case; the end is exclusive,
+    overlapping matches are merged. ``later`` marks passages of which a part stands in an
+    earlier document or earlier in the same one. A null or short text has no passage;
+    rows without an id are left out.
+    """
+    found = _merged(_matches(docs, least_words, id_column, text))
+    return found.withColumnsRenamed({"id": id_column, "start": "start_word", "stop": "end_word"})
 
 
 def drop_repeated(docs: DataFrame, least_words: int = 50, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with all later occurrences of repeated passages cut out of the texts."""
-    spans = repeated(docs, least_words, id_column, text).where("later").groupBy(F.col(id_column).alias("_id"))
-    joined = docs.join(spans.agg(F.collect_list(F.struct("start_word", "end_word")).alias("_cut")), F.col(id_column) == F.col("_id"), "left").drop("_id")
+    spans = _merged(_matches(docs, least_words, id_column, text).where("later")).groupBy(F.col("id").alias("_id"))
+    joined = docs.join(spans.agg(F.collect_list(F.struct("start", "stop")).alias("_cut")), F.col(id_column) == F.col("_id"), "left").drop("_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,9 +192,9 @@ def drop_repeated(docs: DataFrame, least_words: int = 50, id_column: str = "doc_
             for value, cuts in zip(batch.column(text).to_pylist(), batch.column("_cut").to_pylist()):
                 if cuts:
                     words, parts, done = [m.span() for m in WORD.finditer(value)], [], 0
-                    for cut in sorted(cuts, key=lambda c: c["start_word"]):
-                        parts.append(value[done : words[cut["start_word"]][0]])
-                        done = words[cut["end_word"] - 1][1]
+                    for cut in sorted(cuts, key=lambda c: c["start"]):
+                        parts.append(value[done : words[cut["start"]][0]])
+                        done = words[cut["stop"] - 1][1]
                     value = "".join(parts) + value[done:]
                 texts.append(value)
             rows = batch.drop_columns(["_cut"])
