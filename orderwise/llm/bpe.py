@@ -33,7 +33,7 @@ class WordCodec:
     byte-level split; its normalizer and splitting rules are applied as declared.
     """
 
-    def __init__(self, spec: str, remembered: int = 600_000):
+    def __init__(self, spec: str, remembered: int = 400_000):
         rules = Tokenizer.from_str(spec)
         self.normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self.split = rules.pre_tokenizer.pre_tokenize_str
@@ -48,7 +48,7 @@ class WordCodec:
         self.cut = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
-        self.known_words: dict[str, list[int]] = {}
+        self.known_words: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[str]:
         """The tokens of one split word."""
@@ -86,11 +86,12 @@ class WordCodec:
                     heapq.heappush(waiting, (r, left, parts[left], parts[right]))
         return [p for p in parts if p]
 
-    def word_ids(self, word: str) -> list[int]:
-        """Ids of one split word, remembered for the next time."""
+    def encode_word(self, word: str) -> bytes:
+        """Ids of one split word, as little-endian 32-bit integers; remembered for the next time."""
         got = self.known_words.get(word)
         if got is None:
-            got = [self.ids[t] for t in self.merge(word)]
+            tokens = self.merge(word)
+            got = struct.pack(f"<{len(tokens)}I", *[self.ids[t] for t in tokens])
             if len(self.known_words) >= self.remembered:
                 self.known_words.clear()
             if len(word) <= 64:
@@ -98,16 +99,14 @@ class WordCodec:
         return got
 
     def encode_chunk(self, chunk: str) -> bytes:
-        """Ids of a stretch of text, as little-endian 32-bit integers; remembered for the next time."""
-        ids: list[int] = []
+        """Ids of a stretch of text; remembered like those of words."""
+        parts: list[bytes] = []
         for piece in self.cut.split(chunk) if self.cut else [chunk]:
             if piece in self.special:
-                ids.append(self.special[piece])
+                parts.append(struct.pack("<I", self.special[piece]))
             elif piece:
-                for word, _ in self.split(self.normalize(piece)):
-                    if word:
-                        ids += self.word_ids(word)
-        got = struct.pack(f"<{len(ids)}I", *ids)
+                parts += [self.encode_word(word) for word, _ in self.split(self.normalize(piece)) if word]
+        got = b"".join(parts)
         if len(self.known) >= self.remembered:
             self.known.clear()
         if len(chunk) <= 64:

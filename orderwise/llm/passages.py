@@ -64,7 +64,10 @@ def _places(texts: DataFrame) -> DataFrame:
 
 
 def _suffixes(held: DataFrame, reach: int) -> DataFrame:
-    """Every place with up to ``reach`` hashed words after its run and before it, nearest first."""
+    """Every place with up to ``reach`` hashed words after its run and before it, nearest first.
+
+    Two bytes a word keep the sort small; a match reaches a word too far once in 65,536 times.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -72,7 +75,7 @@ def _suffixes(held: DataFrame, reach: int) -> DataFrame:
             rows, out = [], {name: [] for name in ("at", "run", "ahead", "back")}
             for k, (text, places) in enumerate(zip(batch.column("text").to_pylist(), batch.column("places").to_pylist())):
                 words = known.of(ascii_words(text))
-                runs, short = _runs(words), (words >> np.uint64(32)).astype(">u4")
+                runs, short = _runs(words), (words >> np.uint64(48)).astype(">u2")
                 for at in places:
                     rows.append(k)
                     out["at"].append(at)
@@ -87,11 +90,11 @@ def _suffixes(held: DataFrame, reach: int) -> DataFrame:
 
 
 def shared_words(one: bytes, other: bytes) -> int:
-    """Number of leading four-byte words that agree."""
+    """Number of leading two-byte words that agree."""
     if one == other:
-        return len(one) // 4
-    n = min(len(one), len(other)) // 4
-    differ = np.flatnonzero(np.frombuffer(one, "u4", n) != np.frombuffer(other, "u4", n))
+        return len(one) // 2
+    n = min(len(one), len(other)) // 2
+    differ = np.flatnonzero(np.frombuffer(one, "u2", n) != np.frombuffer(other, "u2", n))
     return int(differ[0]) if len(differ) else n
 
 
