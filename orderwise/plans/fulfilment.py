@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderwise import config as C
 from orderwise.functions.columns import (
-    clean, code, in_period, money, not_kit_line, num, share, ts_lit, whole_hours, zero_if_null,
+    clean, code, in_period, money, not_kit_line, num, on_days, share, ts_lit, whole_hours, zero_if_null,
 )
 from orderwise.functions.filters import docs_of, paid, sales_orders
 from orderwise.operators.catalogue import current_cost
@@ -186,22 +186,20 @@ def freight_reconciliation(spark, source, *, start=M0, end=M1) -> DataFrame:
 
 
 def freight_diagnosis(spark, source, *, start=M0, end=M1) -> DataFrame:
-    """Classify each shipped order's freight by two checks, weight (line weight
-    against carrier weight) and price (freight charged against freight paid),
-    each OK or PROB; an exact tie on either check leaves the class NULL.
-    One row per class with its order count."""
+    """Posted orders counted by three freight checks: whether the weight of the lines is
+    above the parcel's cubed weight and above the carrier's weight, and whether the freight
+    charged is above the freight paid. All three are NULL where any pair ties or lacks a value."""
     t = tables(spark, source)
-    o = sales_orders(t.doc_headers, C.ORDER_OPS, start, end, None).filter(
-        F.col("carrier_freight").isNotNull() & F.col("carrier_weight").isNotNull()
-    ).select("doc_id", "freight", "carrier_freight", "carrier_weight")
-    rows = o.join(_order_weights(t, o), "doc_id", "left").withColumn("_w", F.coalesce("_w", F.lit(0)))
-
-    def check(a, b):
-        return F.when(F.col(a) > F.col(b), "OK").when(F.col(a) < F.col(b), "PROB")
-
-    weight, price = check("_w", "carrier_weight"), check("freight", "carrier_freight")
-    klass = F.when(weight.isNotNull() & price.isNotNull(), F.concat(F.lit("WEIGHT: "), weight, F.lit(", PRICE: "), price))
-    return rows.groupBy(klass.alias("diagnosis")).agg(F.count(F.lit(1)).alias("n_orders"))
+    posted = t.order_log.filter((code("code") == C.POSTED) & on_days("at", start, end)).select(F.col("root_id").alias("doc_id"))
+    o = sales_orders(t.doc_headers, C.ORDER_OPS, None, None, None).filter(F.col("carrier_freight").isNotNull())
+    o = o.join(posted, "doc_id", "left_semi").select("doc_id", "freight", "carrier_freight", "carrier_weight")
+    rows = o.join(_order_weights(t, o), "doc_id", "left").join(t.order_extras.select("doc_id", "cubed_weight"), "doc_id", "left")
+    pairs = {"volume_ok": ("_w", "cubed_weight"), "weight_ok": ("_w", "carrier_weight"), "price_ok": ("freight", "carrier_freight")}
+    decided = F.lit(True)
+    for a, b in pairs.values():
+        decided = decided & F.coalesce(F.col(a) != F.col(b), F.lit(False))
+    checks = [F.when(decided, F.col(a) > F.col(b)).alias(name) for name, (a, b) in pairs.items()]
+    return rows.select(*checks).groupBy(*pairs).agg(F.count(F.lit(1)).alias("n_orders"))
 
 
 def freight_cost(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
@@ -246,16 +244,18 @@ def reshipments(spark, source, *, start=C.YEAR_START, end=C.YEAR_END, kind: str
                    & in_period("doc_date", start, end)).select("doc_id", "root_id", "doc_date", "seller_id", "carrier_freight", "created_at")
     cancelled = t.order_log.filter(code("code") == C.CANCELLED).select("root_id").distinct()
     res = res.join(cancelled, "root_id", "left_anti")
-    lines = t.doc_lines.select("doc_id", "product_id", "qty").join(res.select("doc_id"), "doc_id", "left_semi")
+    # A kit's components carry its cost; its own line would count it twice.
+    sent = t.doc_lines.select("doc_id", "product_id", "qty", not_kit_line().alias("_own")).join(res.select("doc_id"), "doc_id", "left_semi")
+    lines = sent.withColumn("qty", F.when(F.col("_own"), F.col("qty")).otherwise(F.lit(0)))
     costed = lines.join(current_cost(t), "product_id", "left").groupBy("doc_id").agg(
         F.sum(F.col("qty") * F.coalesce(F.col("cost"), F.lit(0))).alias("_c"),
         F.max(F.when(F.col("product_id") == C.MAGAZINE_PRODUCT, True)).alias("_mag"),
     )
     ev = t.order_log.filter(code("source") == "FLOW").select("root_id", code("code").alias("code"), "at").join(
-        res.select("root_id", "created_at"), "root_id"
+        res.select("doc_id", "root_id", "created_at"), "root_id"
     ).filter(F.col("at") <= F.col("created_at"))
-    reason = ev.groupBy("root_id").agg(F.max(F.struct("at", "code")).alias("_last"))
-    rows = res.join(costed, "doc_id", "left").join(reason, "root_id", "left")
+    reason = ev.groupBy("doc_id").agg(F.max(F.struct("at", "code")).alias("_last"))
+    rows = res.join(costed, "doc_id", "left").join(reason, "doc_id", "left")
     is_sub = F.coalesce(F.col("_mag"), F.lit(False))
     rows = rows.filter(is_sub if kind == "subscriptions" else ~is_sub)
     return rows.select(
@@ -281,14 +281,15 @@ def subscriptions_due(spark, source, *, as_of: dt.date = C.YEAR_END) -> DataFram
 
     Each sign-up with a quantity subscribes to that many monthly issues of the
     magazine, the first in the month the sign-up arrived. Issues delivered are
-    the magazine units on invoices to partners sharing the sign-up's tax id.
+    the magazine units on invoices to partners sharing the sign-up's tax id;
+    they go to its sign-ups in the order of arrival, each issue to one of them.
     One row per sign-up with issues due: issues_due (months come so far, up to
     the quantity), delivered, and missing = issues_due - delivered.
     """
     t = tables(spark, source)
     su = t.signup_requests.filter(F.col("qty").isNotNull() & (F.col("qty") > 0)).select(
         "signup_id", "qty", F.regexp_replace("tax_id", r"[^0-9]", "").alias("tax_key"),
-        F.trunc(F.to_date("received_at"), "month").alias("first_month"),
+        F.trunc(F.to_date("received_at"), "month").alias("first_month"), "received_at",
     )
     months_come = F.months_between(F.trunc(F.lit(as_of), "month"), F.col("first_month")).cast("int") + 1
     su = su.withColumn("issues_due", F.least(F.col("qty"), F.greatest(months_come, F.lit(0))).cast("bigint")).filter(F.col("issues_due") > 0)
@@ -298,7 +299,10 @@ def subscriptions_due(spark, source, *, as_of: dt.date = C.YEAR_END) -> DataFram
     per_partner = mag.groupBy("partner_id").agg(F.sum("qty").alias("_d"))
     per_key = per_partner.join(partners, "partner_id").groupBy("tax_key").agg(F.sum("_d").alias("_d"))
     rows = su.join(per_key, "tax_key", "left")
-    delivered = F.coalesce(F.col("_d"), F.lit(0)).cast("bigint")
+    earlier = Window.partitionBy("tax_key").orderBy("received_at", "signup_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_before", F.coalesce(F.sum("issues_due").over(earlier), F.lit(0)))
+    left = F.coalesce(F.col("_d"), F.lit(0)).cast("bigint") - F.col("_before")
+    delivered = F.least(F.greatest(left, F.lit(0)), F.col("issues_due"))
     rows = rows.select("signup_id", "first_month", "qty", "issues_due", delivered.alias("delivered"))
     return rows.withColumn("missing", F.col("issues_due") - F.col("delivered")).filter(F.col("missing") > 0)
 
@@ -439,20 +443,21 @@ WHERE r.op = 600 AND r.doc_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
 
 FREIGHT_DIAGNOSIS_SQL = """
 WITH o AS (
-  SELECT doc_id, freight, carrier_freight, carrier_weight FROM doc_headers
-  WHERE op IN (500, 501, 502, 503, 515) AND cancelled_at IS NULL AND doc_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'
-    AND carrier_freight IS NOT NULL AND carrier_weight IS NOT NULL
+  SELECT doc_id, freight, carrier_freight, carrier_weight FROM doc_headers h
+  WHERE op IN (500, 501, 502, 503, 515) AND cancelled_at IS NULL AND carrier_freight IS NOT NULL AND EXISTS (
+    SELECT 1 FROM order_log e WHERE e.root_id = h.doc_id AND upper(trim(e.code)) = 'T'
+      AND CAST(e."at" AS DATE) BETWEEN DATE '2025-12-01' AND DATE '2025-12-31')
 ), w AS (
   SELECT l.doc_id, sum(l.qty * coalesce(p.weight, 0)) AS w FROM doc_lines l JOIN o USING (doc_id)
   LEFT JOIN products p USING (product_id) WHERE coalesce(upper(trim(l.unit)) <> 'KT', true) GROUP BY 1
 ), c AS (
-  SELECT CASE WHEN coalesce(w.w, 0) > o.carrier_weight THEN 'OK' WHEN coalesce(w.w, 0) < o.carrier_weight THEN 'PROB' END AS wc,
-         CASE WHEN o.freight > o.carrier_freight THEN 'OK' WHEN o.freight < o.carrier_freight THEN 'PROB' END AS pc
-  FROM o LEFT JOIN w USING (doc_id)
+  SELECT w.w > x.cubed_weight AS v, w.w > o.carrier_weight AS g, o.freight > o.carrier_freight AS p,
+         coalesce(w.w <> x.cubed_weight AND w.w <> o.carrier_weight AND o.freight <> o.carrier_freight, false) AS decided
+  FROM o LEFT JOIN w USING (doc_id) LEFT JOIN order_extras x USING (doc_id)
 )
-SELECT CASE WHEN wc IS NOT NULL AND pc IS NOT NULL THEN 'WEIGHT: ' || wc || ', PRICE: ' || pc END AS diagnosis,
+SELECT CASE WHEN decided THEN v END AS volume_ok, CASE WHEN decided THEN g END AS weight_ok, CASE WHEN decided THEN p END AS price_ok,
        count(*)::BIGINT AS n_orders
-FROM c GROUP BY 1
+FROM c GROUP BY 1, 2, 3
 """
 
 RESHIPMENTS_SQL = """
@@ -466,7 +471,7 @@ WITH cost AS (
   WHERE op = 505 AND is_gift AND cancelled_at IS NULL AND doc_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
     AND NOT EXISTS (SELECT 1 FROM order_log e WHERE e.root_id = h.root_id AND upper(trim(e.code)) = 'C')
 ), c AS (
-  SELECT l.doc_id, sum(l.qty * coalesce(cost.cost, 0)) AS c, bool_or(l.product_id = 1001) AS mag
+  SELECT l.doc_id, sum(l.qty * coalesce(cost.cost, 0)) FILTER (WHERE coalesce(upper(trim(l.unit)) <> 'KT', true)) AS c, bool_or(l.product_id = 1001) AS mag
   FROM doc_lines l JOIN r USING (doc_id) LEFT JOIN cost USING (product_id) GROUP BY 1
 ), ev AS (
   SELECT r.doc_id, arg_max(upper(trim(e.code)), (e."at", upper(trim(e.code)))) AS reason
@@ -480,7 +485,7 @@ FROM r LEFT JOIN c USING (doc_id) LEFT JOIN ev USING (doc_id) WHERE NOT coalesce
 SUBSCRIPTIONS_DUE_SQL = """
 WITH su AS (
   SELECT signup_id, qty, regexp_replace(tax_id, '[^0-9]', '', 'g') AS k,
-         CAST(date_trunc('month', CAST(received_at AS DATE)) AS DATE) AS first_month
+         CAST(date_trunc('month', CAST(received_at AS DATE)) AS DATE) AS first_month, received_at
   FROM signup_requests WHERE qty IS NOT NULL AND qty > 0
 ), s2 AS (
   SELECT *, least(qty, greatest(datediff('month', first_month, DATE '2025-12-01') + 1, 0)) AS due FROM su
@@ -489,8 +494,12 @@ WITH su AS (
 ), d AS (
   SELECT h.partner_id, sum(l.qty) AS q FROM doc_lines l JOIN doc_headers h USING (doc_id)
   WHERE h.op = 550 AND h.cancelled_at IS NULL AND h.doc_date <= DATE '2025-12-31' AND l.product_id = 1001 GROUP BY 1
-), dk AS (SELECT p.k, sum(d.q) AS q FROM d JOIN p USING (partner_id) GROUP BY 1)
-SELECT s2.signup_id, s2.first_month, s2.qty, CAST(s2.due AS BIGINT) AS issues_due, CAST(coalesce(dk.q, 0) AS BIGINT) AS delivered,
-       CAST(s2.due - coalesce(dk.q, 0) AS BIGINT) AS missing
-FROM s2 LEFT JOIN dk USING (k) WHERE s2.due > 0 AND s2.due - coalesce(dk.q, 0) > 0
+), dk AS (SELECT p.k, CAST(trunc(sum(d.q)) AS BIGINT) AS q FROM d JOIN p USING (partner_id) GROUP BY 1), s3 AS (
+  SELECT s2.*, coalesce(dk.q, 0) AS q,
+         coalesce(sum(due) OVER (PARTITION BY k ORDER BY received_at, signup_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+  FROM s2 LEFT JOIN dk USING (k) WHERE due > 0
+), s4 AS (SELECT *, least(greatest(q - earlier, 0), due) AS delivered FROM s3)
+SELECT signup_id, first_month, qty, CAST(due AS BIGINT) AS issues_due, CAST(delivered AS BIGINT) AS delivered,
+       CAST(due - delivered AS BIGINT) AS missing
+FROM s4 WHERE due > delivered
 """

@@ -17,7 +17,7 @@ from orderwise.functions.columns import (
     clean, code, exact_div, in_period, money, not_kit_line, num, on_days, ratio, round_money, share,
 )
 from orderwise.functions.filters import paid, sales_orders
-from orderwise.operators.catalogue import AVAILABLE_STOCK_SQL, availability, current_cost, current_price
+from orderwise.operators.catalogue import AVAILABLE_STOCK_SQL, availability, current_cost, current_price, display_name
 from orderwise.sources.tables import MONEY, NUM, tables
 
 M0, M1 = C.MONTH_START, C.MONTH_END
@@ -86,6 +86,33 @@ def royalties(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame
     )
 
 
+def royalties_order_basis(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
+    """Author royalties per author and product on paid sales orders, before invoicing;
+    rounded once on the sums. Gifts and the author's own purchases count."""
+    t = tables(spark, source)
+    orders = sales_orders(t.doc_headers, C.ORDER_OPS, start, end, None).filter(paid()).select("doc_id")
+    authored = _author_products(t).filter(F.col("kind").isin("P", "V") & F.col("rate").isNotNull())
+    per = t.doc_lines.select("doc_id", "product_id", "qty", "total").join(orders, "doc_id", "left_semi").groupBy("product_id").agg(
+        F.sum("qty").alias("qty"), F.sum("total").alias("gross")
+    )
+    rows = per.join(authored, "product_id")
+    royalty = F.when(F.col("kind") == "P", F.col("gross") * F.col("rate") / 100).otherwise(F.col("qty") * F.col("rate"))
+    return rows.select("author_id", "product_id", num("qty").alias("qty"), money("gross").alias("gross"), F.round(royalty, 2).cast(MONEY).alias("royalty"))
+
+
+def order_margin_lines(spark, source, *, doc_id: int | None = None, start=M0, end=M1) -> DataFrame:
+    """The lines behind each sales order's margin: price, quantity, value and current cost."""
+    t = tables(spark, source)
+    orders = sales_orders(t.doc_headers, C.SALES_OPS, start, end, None).select("doc_id")
+    if doc_id is not None:
+        orders = orders.filter(F.col("doc_id") == doc_id)
+    lines = t.doc_lines.filter(not_kit_line()).select("doc_id", "seq", "product_id", "unit_price", "qty", "total").join(orders, "doc_id", "left_semi")
+    names = t.products.select("product_id", display_name().alias("name"))
+    rows = lines.join(names, "product_id", "left").join(current_cost(t), "product_id", "left")
+    cost = F.round(F.col("qty") * F.coalesce(F.col("cost"), F.lit(0)), 2).cast(MONEY)
+    return rows.select("doc_id", "seq", "product_id", "name", "unit_price", "qty", "total", F.col("cost").cast(NUM).alias("current_cost"), cost.alias("cost"))
+
+
 def royalty_rate_card(spark, source) -> DataFrame:
     """Unit royalty of each author product at its current price."""
     t = tables(spark, source)
@@ -329,3 +356,31 @@ SELECT brand, sold, bought, cogs, CAST(sold - cogs AS DECIMAL(18,2)) AS margin,
        CASE WHEN sum(sold) OVER () = 0 THEN 0.0 ELSE sold::DOUBLE / (sum(sold) OVER ())::DOUBLE END AS share
 FROM g WHERE present > 0
 """
+
+ROYALTIES_ORDER_BASIS_SQL = """
+WITH s AS (
+  SELECT l.product_id, sum(l.qty) AS q, sum(l.total) AS g FROM doc_lines l JOIN doc_headers h USING (doc_id)
+  WHERE h.op IN (500, 501, 502, 503, 515) AND h.cancelled_at IS NULL AND upper(trim(h.pay_state)) = 'E'
+    AND h.doc_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+  GROUP BY 1
+)
+SELECT p.author_id, product_id, CAST(q AS DECIMAL(18,4)) AS qty, CAST(g AS DECIMAL(18,2)) AS gross,
+       CAST(round(CASE upper(trim(p.royalty_kind)) WHEN 'P' THEN CAST(g AS DECIMAL(24,2)) * p.royalty_rate * 0.01
+            ELSE CAST(q AS DECIMAL(18,4)) * p.royalty_rate END, 2) AS DECIMAL(18,2)) AS royalty
+FROM s JOIN products p USING (product_id)
+WHERE p.author_id IS NOT NULL AND p.royalty_rate IS NOT NULL AND upper(trim(p.royalty_kind)) IN ('P', 'V')
+"""
+
+ORDER_MARGIN_LINES_SQL = """
+WITH cost AS (
+  SELECT product_id, max(amount) AS cost FROM (
+    SELECT product_id, amount, valid_from, max(valid_from) OVER (PARTITION BY product_id) AS latest
+    FROM price_history WHERE upper(trim(kind)) = 'COST'
+  ) WHERE valid_from = latest GROUP BY product_id
+)
+SELECT l.doc_id, l.seq, l.product_id, trim(p.name) || coalesce(' ' || nullif(trim(p.complement), ''), '') AS name,
+       l.unit_price, l.qty, l.total, c.cost AS current_cost, CAST(round(l.qty * coalesce(c.cost, 0), 2) AS DECIMAL(18,2)) AS cost
+FROM doc_lines l JOIN doc_headers h USING (doc_id) LEFT JOIN products p USING (product_id) LEFT JOIN cost c USING (product_id)
+WHERE h.op IN (500, 501, 502, 503) AND h.cancelled_at IS NULL AND h.doc_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'
+  AND coalesce(upper(trim(l.unit)) <> 'KT', true)
+"""

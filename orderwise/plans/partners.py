@@ -2,8 +2,8 @@
 
 Everything is set-based: sign-ups are matched to partners by joins on
 normalized keys, new ids are numbered with a range-partitioned global rank
-above the current maximum, and duplicate groups are found by iterative
-min-label propagation over the partner-key graph, checkpointed every round.
+above the current maximum, and duplicate groups are the connected sets of
+partners that share a key.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from orderwise import config as C
 from orderwise.functions.columns import code, money
 from orderwise.operators.catalogue import current_price
+from orderwise.operators.graph import connected_groups
 from orderwise.operators.relational import global_rank
-from orderwise.session import checkpoint_root, work_dir
+from orderwise.session import stored, work_dir
 from orderwise.sources.snapshots import write_snapshot, write_tables
 from orderwise.sources.tables import MONEY, SCHEMAS, tables
 
@@ -72,8 +73,9 @@ def _match(signups: DataFrame, partners: DataFrame) -> DataFrame:
     by_tax = partners.select(tax_key("tax_id").alias("tax_id"), "partner_id").filter(
         F.col("tax_id").isNotNull() & (F.col("tax_id") != "")
     ).groupBy("tax_id").agg(F.min("partner_id").alias("_tax_partner"))
-    by_name = partners.select(name_key("name").alias("name"), "partner_id").groupBy("name").agg(F.min("partner_id").alias("_name_partner"))
-    s = signups.select("signup_id", "name", "tax_id")
+    # A name cut at a blank is stored without it, so keys are trimmed on both sides.
+    by_name = partners.select(F.trim(name_key("name")).alias("name"), "partner_id").groupBy("name").agg(F.min("partner_id").alias("_name_partner"))
+    s = signups.select("signup_id", F.trim("name").alias("name"), "tax_id")
     has_tax = F.col("tax_id").isNotNull() & (F.col("tax_id") != "")
     m = s.join(by_tax, "tax_id", "left").join(by_name, "name", "left")
     m = m.withColumn("_tax_partner", F.when(has_tax, F.col("_tax_partner")))
@@ -123,6 +125,10 @@ def import_subscriptions(spark, source, *, out: str | None = None) -> DataFrame:
     matched = _match(norm, t.partners)
     one = F.lit(1).alias("_one")
 
+    # A name may lead to a sign-up that itself belongs to a group found by tax id.
+    first = matched.where("match_kind = 'NEW'").select(F.col("signup_id").alias("group_id"), F.col("group_id").alias("_first"))
+    matched = matched.join(first, "group_id", "left").withColumn("group_id", F.coalesce("_first", "group_id")).drop("_first")
+
     # New partners: one per NEW group, numbered above the current maximum id.
     groups = matched.filter(F.col("match_kind") == "NEW").select("group_id").distinct()
     groups = global_rank(groups, [F.asc("group_id")], "_n")
@@ -201,54 +207,45 @@ def duplicate_links(partners: DataFrame) -> DataFrame:
     return tax.unionByName(mail).distinct()
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """``partner_id, group_id`` with group_id the smallest partner id connected to it
-    through shared keys, by min-label propagation on the bipartite partner-key graph.
-
-    Each round takes the minimum label per key, then per partner (two map-side
-    combined aggregations), and is checkpointed so lineage stays one round deep.
-    It stops when no label changes.
-    """
-    checkpoint_root(edges.sparkSession)
-    labels = edges.select("partner_id").distinct().withColumn("group_id", F.col("partner_id"))
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "partner_id").groupBy("key").agg(F.min("group_id").alias("_k"))
-        best = edges.join(key_min, "key").groupBy("partner_id").agg(F.min("_k").alias("_new"))
-        nxt = labels.join(best, "partner_id", "left").select(
-            "partner_id", F.least(F.col("group_id"), F.coalesce(F.col("_new"), F.col("group_id"))).alias("group_id"),
-            (F.coalesce(F.col("_new"), F.col("group_id")) < F.col("group_id")).alias("_changed"),
-        ).checkpoint()
-        changed = nxt.filter(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+def duplicate_groups(links: DataFrame) -> DataFrame:
+    """``partner_id, group_id`` for partners that share a key with another one, directly
+    or through others; ``group_id`` is the smallest partner id of the group. Each key ties
+    its partners to the smallest of them, so a key shared by many makes as many edges."""
+    first = links.groupBy("key").agg(F.min("partner_id").alias("first"))
+    edges = links.join(first, "key").where("partner_id <> first")
+    return connected_groups(edges, "partner_id", "first").withColumnsRenamed({"node": "partner_id", "group": "group_id"})
 
 
 def partner_duplicate_groups(spark, source) -> DataFrame:
     """Partners that are the same person through shared tax ids or e-mails, grouped
     transitively; the smallest id of each group survives."""
     t = tables(spark, source)
-    groups = connected_groups(duplicate_links(t.partners))
+    groups = duplicate_groups(duplicate_links(t.partners))
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") >= 2)
     return groups.join(sizes, "group_id").select("partner_id", "group_id", "group_size", F.col("group_id").alias("survivor"))
 
 
-def resolve_chains(mapping: DataFrame, max_rounds: int = 20) -> DataFrame:
-    """``duplicate_id, survivor_id`` with chains followed to their end and self pairs dropped."""
-    checkpoint_root(mapping.sparkSession)
-    m = mapping.select("duplicate_id", "survivor_id").filter(F.col("duplicate_id") != F.col("survivor_id")).dropDuplicates(["duplicate_id"])
-    for _ in range(max_rounds):
-        step = m.alias("a").join(m.alias("b"), F.col("a.survivor_id") == F.col("b.duplicate_id"), "left").select(
-            F.col("a.duplicate_id").alias("duplicate_id"),
-            F.coalesce(F.col("b.survivor_id"), F.col("a.survivor_id")).alias("survivor_id"),
-            F.col("b.survivor_id").isNotNull().alias("_moved"),
-        ).filter(F.col("duplicate_id") != F.col("survivor_id")).checkpoint()
-        moved = step.filter(F.col("_moved")).limit(1).count()
-        m = step.drop("_moved")
-        if moved == 0:
-            break
-    return m
+def resolve_chains(mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``duplicate_id, survivor_id`` with chains followed to their end, and the rejected pairs with a reason.
+
+    A duplicate with several survivors is SEVERAL_SURVIVORS and stays; one whose chain never
+    ends is CYCLE. Every round doubles the length of the steps, so n rounds settle chains of
+    2^n pairs; what is open after a round that settled nothing leads into a cycle.
+    """
+    pairs = mapping.select("duplicate_id", "survivor_id").where("duplicate_id <> survivor_id").distinct()
+    several = pairs.groupBy("duplicate_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("duplicate_id")
+    clear = pairs.join(several, "duplicate_id", "left_anti")
+    onward = clear.select(F.col("duplicate_id").alias("survivor_id"), F.lit(True).alias("open"))
+    now, left = stored(clear.join(onward, "survivor_id", "left").select("duplicate_id", "survivor_id", "open"), "merge-chains"), None
+    while (still := now.where("open").count()) and still != left:
+        left = still
+        step = now.select(F.col("duplicate_id").alias("survivor_id"), F.col("survivor_id").alias("next"), F.col("open").alias("next_open"))
+        moved = now.where("open").join(step, "survivor_id").select("duplicate_id", F.col("next").alias("survivor_id"), F.col("next_open").alias("open"))
+        now = stored(now.where("open is null").unionByName(moved), "merge-chains")
+    reject = lambda rows, reason: rows.select("duplicate_id", "survivor_id", F.lit(reason).alias("reason"))
+    cycles = clear.join(now.where("open"), "duplicate_id", "left_semi")
+    rejected = reject(pairs.join(several, "duplicate_id", "left_semi"), "SEVERAL_SURVIVORS").unionByName(reject(cycles, "CYCLE"))
+    return now.where("open is null").select("duplicate_id", "survivor_id"), rejected
 
 
 def merge_partners(spark, source, *, mapping: DataFrame | None = None, out: str | None = None) -> DataFrame:
@@ -257,7 +254,8 @@ def merge_partners(spark, source, *, mapping: DataFrame | None = None, out: str
 
     ``mapping`` holds ``duplicate_id, survivor_id`` pairs; by default the
     duplicate groups found in the partners table. Pairs whose survivor is not a
-    known partner are rejected (written with the snapshot) and not applied.
+    known partner, duplicates with several survivors and cycles are rejected
+    (written with the snapshot, with a reason) and not applied.
     """
     t = tables(spark, source)
     path = work_dir(spark, "merge_partners", out)
@@ -266,10 +264,11 @@ def merge_partners(spark, source, *, mapping: DataFrame | None = None, out: str
         mapping = g.filter(F.col("partner_id") != F.col("survivor")).select(
             F.col("partner_id").alias("duplicate_id"), F.col("survivor").alias("survivor_id")
         )
-    resolved = resolve_chains(mapping)
+    resolved, rejected = resolve_chains(mapping)
     known = t.partners.select(F.col("partner_id").alias("survivor_id"))
     good = resolved.join(known, "survivor_id", "left_semi")
-    rejected = resolved.join(known, "survivor_id", "left_anti").withColumn("reason", F.lit("UNKNOWN_SURVIVOR"))
+    unknown = resolved.join(known, "survivor_id", "left_anti").withColumn("reason", F.lit("UNKNOWN_SURVIVOR"))
+    rejected = rejected.unionByName(unknown)
     swap = good.select(F.col("duplicate_id").alias("partner_id"), F.col("survivor_id").alias("_to"))
 
     def repoint(df: DataFrame) -> DataFrame:

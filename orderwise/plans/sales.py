@@ -271,6 +271,40 @@ def cancellations_by_seller(spark, source, *, start=Y0, end=Y1, ops=C.SALES_OPS)
     return per.withColumn("cancel_rate", share("n_cancelled", "n_orders"))
 
 
+def cancelled_products(spark, source, *, ops=C.SALES_OPS, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
+    """Orders cancelled for non-payment by product (kind PRODUCT) and by order day (kind DAY)."""
+    t = tables(spark, source)
+    orders = sales_orders(t.doc_headers, ops, start, end, None, live=False).filter(code("cancel_reason") == "NON-PAYMENT").select("doc_id", "doc_date")
+    lines = t.doc_lines.filter(code("role") == C.SOLD_ROLE).select("doc_id", "product_id", "qty", (F.col("total") - F.col("discount")).alias("value"))
+    rows = orders.join(lines, "doc_id", "left")
+    sums = [F.countDistinct("doc_id").alias("n_orders"), num(F.coalesce(F.sum("qty"), F.lit(0))).alias("qty"), money(F.coalesce(F.sum("value"), F.lit(0))).alias("value")]
+    by_product = rows.filter(F.col("qty").isNotNull()).groupBy("product_id").agg(*sums)
+    by_day = rows.groupBy("doc_date").agg(*sums)
+    columns = ["n_orders", "qty", "value"]
+    return by_product.select(F.lit("PRODUCT").alias("kind"), "product_id", F.lit(None).cast("date").alias("doc_date"), *columns).unionByName(
+        by_day.select(F.lit("DAY").alias("kind"), F.lit(None).cast("bigint").alias("product_id"), "doc_date", *columns)
+    )
+
+
+def channel_products(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
+    """Products sold through each marketplace channel and through each web campaign."""
+    t = tables(spark, source)
+    web = sales_orders(t.doc_headers, [C.WEB_OP], start, end, None)
+    sellers = t.sellers.select("seller_id", code("affiliate").alias("affiliate"))
+    web = web.join(sellers, "seller_id", "left")
+    kind = lambda name, source_, medium, campaign: F.struct(
+        F.lit(name).alias("kind"), source_.alias("source"), medium.cast("string").alias("medium"), campaign.cast("string").alias("campaign")
+    )
+    channels = F.array(
+        kind("MARKETPLACE", F.col("affiliate"), F.lit(None), F.lit(None)), kind("CAMPAIGN", code("origin"), code("medium"), code("campaign"))
+    )
+    orders = web.select("doc_id", F.explode(F.filter(channels, lambda c: c["source"].isNotNull())).alias("c")).select("doc_id", "c.*")
+    lines = t.doc_lines.filter(code("role") == C.SOLD_ROLE).select("doc_id", "product_id", "qty", (F.col("total") - F.col("discount")).alias("net"))
+    return orders.join(lines, "doc_id").groupBy("kind", "source", "medium", "campaign", "product_id").agg(
+        F.countDistinct("doc_id").alias("n_orders"), num(F.sum("qty")).alias("qty"), money(F.sum("net")).alias("net")
+    )
+
+
 def cancellation_summary(spark, source, *, start=Y0, end=Y1, ops=C.SALES_OPS) -> DataFrame:
     """Count, value, distinct days and sellers of cancellations in a period, any reason."""
     h = tables(spark, source).doc_headers
@@ -789,3 +823,31 @@ SELECT o.doc_id, o.op, o.doc_date, f.placed_at, f.picked_at, f.printed_at, f.inv
 FROM doc_headers o LEFT JOIN f USING (doc_id) LEFT JOIN inv USING (doc_id)
 WHERE o.op IN (500, 501, 502, 503, 515)
 """
+
+CANCELLED_PRODUCTS_SQL = """
+WITH o AS (
+  SELECT doc_id, doc_date FROM doc_headers WHERE op IN (500, 501, 502, 503) AND cancelled_at IS NOT NULL
+    AND doc_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' AND upper(trim(cancel_reason)) = 'NON-PAYMENT'
+), r AS (
+  SELECT o.*, l.product_id, l.qty, l.total - l.discount AS v FROM o LEFT JOIN doc_lines l ON l.doc_id = o.doc_id AND upper(trim(l.role)) = 'R'
+)
+SELECT 'PRODUCT' AS kind, product_id, CAST(NULL AS DATE) AS doc_date, count(DISTINCT doc_id) AS n_orders,
+       CAST(sum(qty) AS DECIMAL(18,4)) AS qty, CAST(sum(v) AS DECIMAL(18,2)) AS value FROM r WHERE qty IS NOT NULL GROUP BY product_id
+UNION ALL
+SELECT 'DAY', NULL, doc_date, count(DISTINCT doc_id), CAST(coalesce(sum(qty), 0) AS DECIMAL(18,4)), CAST(coalesce(sum(v), 0) AS DECIMAL(18,2))
+FROM r GROUP BY doc_date
+"""
+
+CHANNEL_PRODUCTS_SQL = """
+WITH o AS (
+  SELECT h.doc_id, upper(trim(s.affiliate)) AS a, upper(trim(h.origin)) AS o, upper(trim(h.medium)) AS m, upper(trim(h.campaign)) AS c
+  FROM doc_headers h LEFT JOIN sellers s USING (seller_id)
+  WHERE h.op = 502 AND h.cancelled_at IS NULL AND h.doc_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+), k AS (
+  SELECT doc_id, 'MARKETPLACE' AS kind, a AS source, CAST(NULL AS VARCHAR) AS medium, CAST(NULL AS VARCHAR) AS campaign FROM o WHERE a IS NOT NULL
+  UNION ALL SELECT doc_id, 'CAMPAIGN', o, m, c FROM o WHERE o IS NOT NULL
+)
+SELECT k.kind, k.source, k.medium, k.campaign, l.product_id, count(DISTINCT k.doc_id) AS n_orders,
+       CAST(sum(l.qty) AS DECIMAL(18,4)) AS qty, CAST(sum(l.total - l.discount) AS DECIMAL(18,2)) AS net
+FROM k JOIN doc_lines l ON l.doc_id = k.doc_id AND upper(trim(l.role)) = 'R' GROUP BY 1, 2, 3, 4, 5
+"""

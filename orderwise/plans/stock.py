@@ -106,24 +106,30 @@ def unlisted_stock(spark, source, *, as_of: dt.date = C.YEAR_END, days: int = 30
     )
 
 
-def assortment(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
-    """Product by store matrix of units sold in the period, with each product's
-    location, number of stores and a flag when it sells in more stores than it has units.
-
-    A product counts as carried by a store when the store sold it in the period;
-    the matrix has one ``store_<id>`` column per store.
-    """
+def assortment(spark, source) -> DataFrame:
+    """Product by store matrix of active listings: one ``store_<id>`` column per store, with each
+    product's units on hand, location, number of stores, and a flag when more stores offer it than
+    there are units. The columns are the stores of the listings, of which there are few."""
     t = tables(spark, source)
-    orders = sales_orders(t.doc_headers, C.SALES_OPS, start, end, None).select("doc_id", "store_id")
-    sold = t.doc_lines.filter(code("role") == C.SOLD_ROLE).select("doc_id", "product_id", "qty").join(orders, "doc_id")
-    per = sold.groupBy("product_id", "store_id").agg(F.sum("qty").alias("qty"))
-    matrix = per.groupBy("product_id").pivot("store_id").agg(F.first("qty"))
-    matrix = matrix.select("product_id", *[F.col(c).cast(NUM).alias(f"store_{c}") for c in matrix.columns if c != "product_id"])
-    n_stores = per.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_stores"))
+    listed = t.listings.filter(F.col("active") == True).select("product_id", "store_id").distinct()
+    stores = sorted(r.store_id for r in t.listings.where("store_id is not null").select("store_id").distinct().collect())
+    offers = [F.coalesce(F.max(F.col("store_id") == store), F.lit(False)).alias(f"store_{store}") for store in stores]
+    matrix = listed.groupBy("product_id").agg(*offers, F.count(F.lit(1)).alias("n_stores"))
     stock = t.stock_levels.select("product_id", "on_hand", clean("location").alias("location"))
-    rows = matrix.join(n_stores, "product_id").join(stock, "product_id", "left")
     over = F.col("n_stores") > F.coalesce(F.col("on_hand"), F.lit(0))
-    return rows.withColumn("more_stores_than_units", over)
+    return matrix.join(stock, "product_id", "left").withColumn("more_stores_than_units", over)
+
+
+def supplier_products(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
+    """What was bought from each supplier per month and product, with cost, tax and mean unit cost."""
+    t = tables(spark, source)
+    receipts = docs_of(t.doc_headers, C.RECEIPT_OPS).filter(in_period("doc_date", start, end))
+    receipts = receipts.select("doc_id", "partner_id", F.date_format("doc_date", "yyyy-MM").alias("month"))
+    lines = t.doc_lines.select("doc_id", "product_id", "qty", "total", "tax").join(receipts, "doc_id")
+    per = lines.groupBy("partner_id", "month", "product_id").agg(
+        F.countDistinct("doc_id").alias("n_docs"), num(F.sum("qty")).alias("qty"), money(F.sum("total")).alias("cost"), money(F.sum("tax")).alias("tax")
+    )
+    return per.withColumn("unit_cost", F.when(F.col("qty") != 0, ratio("cost", "qty", 4, NUM)))
 
 
 def kit_capacity(spark, source) -> DataFrame:
@@ -454,3 +460,12 @@ SELECT c.product_id, trim(p.name) AS name, CAST(coalesce(c.on_hand, 0) AS DECIMA
        CASE WHEN p.product_id IS NULL THEN 'NOT_IN_CATALOGUE' ELSE 'INACTIVE' END AS reason
 FROM c LEFT JOIN products p USING (product_id) WHERE NOT coalesce(p.active, false)
 """
+
+SUPPLIER_PRODUCTS_SQL = """
+SELECT h.partner_id, strftime(h.doc_date, '%Y-%m') AS month, l.product_id, count(DISTINCT h.doc_id) AS n_docs,
+       CAST(sum(l.qty) AS DECIMAL(18,4)) AS qty, CAST(sum(l.total) AS DECIMAL(18,2)) AS cost, CAST(sum(l.tax) AS DECIMAL(18,2)) AS tax,
+       CAST(round(CAST(sum(l.total) AS DOUBLE) / nullif(CAST(sum(l.qty) AS DOUBLE), 0) + 1e-9, 4) AS DECIMAL(18,4)) AS unit_cost
+FROM doc_headers h JOIN doc_lines l USING (doc_id)
+WHERE h.op IN (100, 101, 111) AND h.cancelled_at IS NULL AND h.doc_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+GROUP BY 1, 2, 3
+"""

@@ -7,6 +7,7 @@ and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,6 +77,12 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Tables that only some data sets have; they are read on first use and never rewritten.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "listings": _schema(("product_id", L), ("store_id", L), ("active", B)),
+    "order_extras": _schema(("doc_id", L), ("export_flag", S), ("status", I), ("exported_at", TS), ("cubed_weight", NUM)),
+}
+
 
 def load(spark: SparkSession, base: str, name: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
     """Scan table ``name`` below ``base`` (or at ``path``) with its declared schema.
@@ -84,7 +91,7 @@ def load(spark: SparkSession, base: str, name: str, fmt: str = "parquet", path:
     ``DataFrameReader`` format with a schema works through ``fmt``.
     """
     suffix = ".parquet" if fmt == "parquet" else ""
-    return spark.read.format(fmt).schema(SCHEMAS[name]).load(path or f"{base.rstrip('/')}/{name}{suffix}")
+    return spark.read.format(fmt).schema({**SCHEMAS, **OPTIONAL_SCHEMAS}[name]).load(path or f"{base.rstrip('/')}/{name}{suffix}")
 
 
 MANIFEST = "_manifest"
@@ -97,11 +104,11 @@ def read_manifest(spark: SparkSession, base: str) -> dict[str, str]:
     unchanged tables in the folder it was derived from. The manifest has one
     row per table, so collecting it is bounded by the table count.
     """
-    from pyspark.errors import AnalysisException
-
     try:
         rows = spark.read.schema("name string, path string").json(f"{base.rstrip('/')}/{MANIFEST}").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     return {r["name"]: r["path"] for r in rows}
 
@@ -132,7 +139,7 @@ class Tables:
         return self._paths.get(name, f"{self.base.rstrip('/')}/{name}.parquet")
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS and name not in OPTIONAL_SCHEMAS:
             raise AttributeError(name)
         frames = self.__dict__["_frames"]
         if name not in frames:

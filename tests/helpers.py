@@ -5,20 +5,20 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from orderwise.sources.tables import SCHEMAS, Tables
+from orderwise.sources.tables import OPTIONAL_SCHEMAS, SCHEMAS, Tables
 
 D = Decimal
 
 
 def frame(spark, name: str, rows: list[dict]):
-    schema = SCHEMAS[name]
+    schema = {**SCHEMAS, **OPTIONAL_SCHEMAS}[name]
     data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(data, schema)
 
 
 def bundle(spark, **tables: list[dict]) -> Tables:
     """A bundle of hand-made tables; every table not given is empty."""
-    frames = {name: frame(spark, name, tables.get(name, [])) for name in SCHEMAS}
+    frames = {name: frame(spark, name, tables.get(name, [])) for name in (*SCHEMAS, *OPTIONAL_SCHEMAS)}
     return Tables(spark, frames=frames)
 
 

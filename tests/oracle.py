@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from orderwise.sources.tables import TABLE_NAMES
+from orderwise.sources.tables import OPTIONAL_SCHEMAS, TABLE_NAMES
 
 _DUCK_TO_SPARK = {
     "BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DATE": "date", "TIMESTAMP": "timestamp_ntz",
@@ -19,7 +19,7 @@ _DUCK_TO_SPARK = {
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *OPTIONAL_SCHEMAS):
         path = os.path.join(base, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
