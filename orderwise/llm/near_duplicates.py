@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwise.llm.hashing import SPREAD, WordHashes, ascii_words, mixed, shingle_hashes
@@ -23,6 +25,8 @@ from orderwise.session import stored
 
 SENT_PAIRS = 1_000_000  # eight megabytes of ids
 CENTRES = 8  # of a bucket that spans several groups, in every round after the first
+MARKS = 16  # 64-bit integers that hold the marks of a set
+TRIES = 4  # pairs confirmed first for two groups that share a bucket
 
 
 @dataclass(frozen=True)
@@ -56,19 +60,33 @@ def densified(hashes: np.ndarray, bins: int) -> np.ndarray:
     return signature
 
 
+def marked(hashes: np.ndarray) -> np.ndarray:
+    """A bit for the place of every shingle hash, in MARKS integers."""
+    bits = np.zeros(64 * MARKS, np.uint8)
+    bits[(hashes >> np.uint64(40)).astype(np.int64) % len(bits)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+def most_shared(one: Column, other: Column) -> Column:
+    """No two sets share more shingles than this: every mark that only one of them has is a shingle the other lacks."""
+    lacks = lambda a, b: reduce(add, [F.bit_count(a["marks"][k].bitwiseAND(F.bitwise_not(b["marks"][k]))) for k in range(MARKS)])
+    return F.least(one["n_shingles"] - lacks(one, other), other["n_shingles"] - lacks(other, one))
+
+
 def signatures(docs: DataFrame, like: Likeness, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id, n_shingles, set_a, set_b, bands`` per document; equal sets have equal ``set_a`` and ``set_b``."""
+    """``id, n_shingles, set_a, set_b, marks, bands`` per document; equal sets have equal ``set_a`` and ``set_b``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         offsets = np.arange(1, like.bands + 1, dtype=np.uint64)
         for batch in batches:
-            sizes, first, second, keys = [], [], [], []
+            sizes, first, second, marks, keys = [], [], [], [], []
             for value in batch.column(1).to_pylist():
                 shingles = shingle_hashes(words.of(ascii_words(value)), like.shingle)
                 sizes.append(len(shingles))
                 first.append(int(shingles.sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0)
                 second.append(int(mixed(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0)
+                marks.append(marked(shingles))
                 if len(shingles):
                     rows = densified(shingles, like.bands * like.rows).reshape(like.bands, like.rows)
                     key = offsets
@@ -77,11 +95,11 @@ def signatures(docs: DataFrame, like: Likeness, id_column: str = "doc_id", text:
                     keys.append(key.view(np.int64))
                 else:
                     keys.append(None)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set_a", "set_b", "bands"])
+            columns = [batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, first, second)), *(pa.array(x, pa.list_(pa.int64())) for x in (marks, keys))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set_a", "set_b", "marks", "bands"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text).mapInArrow(run, f"id {kind}, n_shingles long, set_a long, set_b long, bands array<long>")
+    return docs.select(id_column, text).mapInArrow(run, f"id {kind}, n_shingles long, set_a long, set_b long, marks array<long>, bands array<long>")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, like: Likeness, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,8 +135,10 @@ def groups(docs: DataFrame, like: Likeness = Likeness(), id_column: str = "doc_i
     is the one kept. A null or blank text has no shingles and links with nothing.
 
     Equal shingle sets are reduced to one representative first. Then every round pairs
-    the members of a bucket that spans several groups with a few centres, confirms the
-    pairs and joins the groups; the search ends with the first round that links nothing.
+    the members of a bucket that spans several groups with a few centres of other groups,
+    leaving out pairs whose marks prove them too different. For two groups one link is
+    enough, so their most promising pairs are confirmed first, and all others only if no
+    groups were joined by these; the search ends with the first round that links nothing.
     """
     signed = stored(signatures(docs, like, id_column, text), "signatures")
     same = signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("rep"))
@@ -127,25 +147,37 @@ def groups(docs: DataFrame, like: Likeness = Likeness(), id_column: str = "doc_i
     )
     buckets = signed.join(copies.where("id = rep").select("id"), "id", "left_semi").select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(buckets.join(shared, "bucket"), "buckets")
+    members = stored(buckets.join(shared, "bucket").join(signed.select("id", "n_shingles", "marks"), "id"), "buckets")
 
     # The first round takes for each document the smallest centre of all its buckets.
     pairs = stored(members.where("low < id").groupBy("id").agg(F.min("low").alias("a")).select("a", F.col("id").alias("b")), "pairs")
     tried, links, turn = pairs, stored(confirmed(pairs, docs, like, id_column, text), "links"), 0
     while True:
         named = stored(connected_groups(links).withColumnsRenamed({"node": "id", "group": "component"}), "components")
-        placed = members.select("id", "bucket").join(named, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        placed = members.join(named, "id", "left").select("bucket", F.struct("id", F.coalesce("component", "id").alias("component"), "n_shingles", "marks").alias("own"))
         turn += 1
-        drawn = [F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn), F.lit(k))) for k in range(CENTRES)]
-        centres = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.array(*drawn).alias("centres"))
-        centres = centres.where("low < high").select("bucket", F.explode(F.array_distinct("centres")).alias("centre"))
-        apart = placed.join(centres, "bucket").where("component <> centre.component")
-        new = apart.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
-        pairs = stored(new.join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = stored(confirmed(pairs, docs, like, id_column, text), "links")
-        if found.isEmpty():
+        drawn = [F.min_by("own", F.xxhash64("own.id", F.lit(turn), F.lit(k))) for k in range(CENTRES)]
+        spanning = placed.groupBy("bucket").agg(F.min("own.component").alias("low"), F.max("own.component").alias("high")).where("low < high")
+        open_buckets = placed.join(spanning.select("bucket"), "bucket", "left_semi")
+        centres = open_buckets.groupBy("bucket").agg(F.array(*drawn).alias("centres")).select("bucket", F.explode(F.array_distinct("centres")).alias("centre"))
+        own, centre = F.col("own"), F.col("centre")
+        shared_most = most_shared(own, centre)
+        possible = shared_most * (100 + like.percent) >= (own["n_shingles"] + centre["n_shingles"]) * like.percent
+        apart = open_buckets.join(centres, "bucket").where((own["component"] != centre["component"]) & possible)
+        ends = lambda name: (F.least(own[name], centre[name]), F.greatest(own[name], centre[name]))
+        (a, b), (low, high) = ends("id"), ends("component")
+        likely = (shared_most / (own["n_shingles"] + centre["n_shingles"])).alias("likely")
+        new = apart.select(a.alias("a"), b.alias("b"), low.alias("low"), high.alias("high"), likely).dropDuplicates(["a", "b"])
+        order = Window.partitionBy("low", "high").orderBy(F.desc("likely"), "a", "b")
+        new = stored(new.join(tried, ["a", "b"], "left_anti").withColumn("place", F.row_number().over(order)), "pairs")
+        for chosen in (new.where(F.col("place") <= TRIES), new.where(F.col("place") > TRIES)):
+            pairs = chosen.select("a", "b")
+            tried, found = tried.union(pairs), stored(confirmed(pairs, docs, like, id_column, text), "links")
+            if not found.isEmpty():
+                break
+        else:
             break
-        tried, links = tried.union(pairs), links.union(found)
+        links = links.union(found)
     component = F.coalesce("component", "rep")
     return (
         copies.join(named.withColumnRenamed("id", "rep"), "rep", "left")
