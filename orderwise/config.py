@@ -19,6 +19,8 @@ SUBSCRIPTION_OP = 574
 PURCHASE_ORDER_OPS = (52, 53, 55)
 RECEIPT_OPS = (100, 101, 111)
 REQUISITION_OP = 250
+# Barter: goods given to a partner and taken from it.
+BARTER_GIVEN_OP, BARTER_TAKEN_OP = 507, 57
 DISCARD_OP = 351
 
 # Payment states: E paid, P pending; NULL unknown.

@@ -88,7 +88,7 @@ def stockouts(spark, source, *, as_of: dt.date = C.YEAR_END) -> DataFrame:
 
 def unlisted_stock(spark, source, *, as_of: dt.date = C.YEAR_END, days: int = 30) -> DataFrame:
     """Products with stock on hand, or received in the last ``days`` days, that no
-    store offers: the product is inactive or missing from the catalogue."""
+    store lists; ``reason`` tells whether the product could be listed at all."""
     t = tables(spark, source)
     stocked = t.stock_levels.filter(F.col("on_hand") > 0).select("product_id", "on_hand")
     receipts = docs_of(t.doc_headers, C.RECEIPT_OPS).filter(
@@ -99,8 +99,8 @@ def unlisted_stock(spark, source, *, as_of: dt.date = C.YEAR_END, days: int = 30
     )
     cand = stocked.join(received, "product_id", "full")
     prods = t.products.select("product_id", clean("name").alias("name"), "active")
-    rows = cand.join(prods, "product_id", "left").filter(~F.coalesce(F.col("active"), F.lit(False)))
-    reason = F.when(F.col("active").isNull(), "NOT_IN_CATALOGUE").otherwise("INACTIVE")
+    rows = cand.join(prods, "product_id", "left").join(t.listings.filter("active").select("product_id"), "product_id", "left_anti")
+    reason = F.when(F.col("active").isNull(), "NOT_IN_CATALOGUE").when(~F.col("active"), "INACTIVE").otherwise("NOT_LISTED")
     return rows.select(
         "product_id", "name", zero_if_null("on_hand", NUM).alias("on_hand"), "last_received", reason.alias("reason")
     )
@@ -457,8 +457,8 @@ rc AS (
   GROUP BY 1
 ), c AS (SELECT product_id, st.on_hand, rc.last_received FROM st FULL JOIN rc USING (product_id))
 SELECT c.product_id, trim(p.name) AS name, CAST(coalesce(c.on_hand, 0) AS DECIMAL(18,4)) AS on_hand, c.last_received,
-       CASE WHEN p.product_id IS NULL THEN 'NOT_IN_CATALOGUE' ELSE 'INACTIVE' END AS reason
-FROM c LEFT JOIN products p USING (product_id) WHERE NOT coalesce(p.active, false)
+       CASE WHEN p.product_id IS NULL THEN 'NOT_IN_CATALOGUE' WHEN p.active THEN 'NOT_LISTED' ELSE 'INACTIVE' END AS reason
+FROM c LEFT JOIN products p USING (product_id) WHERE NOT EXISTS (SELECT 1 FROM listings l WHERE l.active AND l.product_id = c.product_id)
 """
 
 SUPPLIER_PRODUCTS_SQL = """

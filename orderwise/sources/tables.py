@@ -77,10 +77,18 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
-# Tables that only some data sets have; they are read on first use and never rewritten.
+# Tables that only some data sets have; they are read on first use.
 OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
     "listings": _schema(("product_id", L), ("store_id", L), ("active", B)),
     "order_extras": _schema(("doc_id", L), ("export_flag", S), ("status", I), ("exported_at", TS), ("cubed_weight", NUM)),
+    "barter_documents": _schema(
+        ("barter_id", L), ("op", I), ("partner_id", L), ("doc_date", D), ("due_date", D), ("confirmed", B),
+        ("lines", T.ArrayType(_schema(("product_id", L), ("qty", NUM), ("delivered_qty", NUM), ("unit_price", NUM)))),
+    ),
+    "work_items": _schema(
+        ("item_id", L), ("kind", S), ("opened_at", TS), ("closed_at", TS), ("status", S), ("category", S), ("sector", S),
+        ("agent", S), ("requester", S), ("project", S),
+    ),
 }
 
 
