@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from orderwise import config as C
 from orderwise.functions.columns import code, epoch_micros, money
-from orderwise.plans.datasets import merge_daily_sales, read_daily_sales
+from orderwise.plans.datasets import merge_daily_sales, read_daily_sales, read_or_empty, replace_months
 from orderwise.plans.repairs import sync_rows
 from orderwise.session import work_dir
 from orderwise.sources.tables import SCHEMAS, tables
@@ -52,23 +52,6 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _replace_months(spark, df: DataFrame, path: str, staging: str) -> None:
-    """Replace the month partitions present in ``df`` at ``path`` (staged first,
-    so the job never overwrites a folder it is reading)."""
-    df.write.parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    staged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
-
-
-def _read_or_empty(spark, path: str, schema: T.StructType) -> DataFrame:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 # Daily revenue of sales orders.
 
 def live_daily_revenue(spark, source, *, root: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -133,17 +116,17 @@ def live_throughput(spark, source, *, root: str | None = None, max_files: int |
         months = [r[0] for r in keys.select("month").distinct().collect()]
         if not months:
             return
-        seen = _read_or_empty(s, f"{path}/seen", SEEN_SCHEMA).filter(F.col("month").isin(months))
+        seen = read_or_empty(s, f"{path}/seen", SEEN_SCHEMA).filter(F.col("month").isin(months))
         merged = seen.unionByName(keys).dropDuplicates(["root_id", "code", "day"])
-        _replace_months(s, merged.select(*SEEN_SCHEMA.fieldNames()), f"{path}/seen", f"{run}/seen")
+        replace_months(s, merged.select(*SEEN_SCHEMA.fieldNames()), f"{path}/seen", f"{run}/seen")
         fresh = s.read.schema(SEEN_SCHEMA).parquet(f"{path}/seen").filter(F.col("month").isin(months))
         counts = fresh.groupBy("day", "month").agg(
             *[F.count(F.when(F.col("code") == c, F.lit(1))).alias(n) for c, n in zip(THROUGHPUT_CODES, ("placed", "printed", "invoiced"))]
         )
-        _replace_months(s, counts.select(*THROUGHPUT_SCHEMA.fieldNames()), f"{path}/result", f"{run}/result")
+        replace_months(s, counts.select(*THROUGHPUT_SCHEMA.fieldNames()), f"{path}/result", f"{run}/result")
 
     _run(stream.writeStream.outputMode("update").foreachBatch(merge), f"{path}/checkpoint")
-    return _read_or_empty(spark, f"{path}/result", THROUGHPUT_SCHEMA).select("day", "placed", "printed", "invoiced")
+    return read_or_empty(spark, f"{path}/result", THROUGHPUT_SCHEMA).select("day", "placed", "printed", "invoiced")
 
 
 # Stalled orders: a pick list was made and the flow never closed.
@@ -187,13 +170,13 @@ def live_stalled_orders(
         # Staged once, so the micro-batch is not recomputed for each step below.
         per.write.parquet(f"{run}/per")
         per = s.read.schema(per.schema).parquet(f"{run}/per")
-        high = _read_or_empty(s, f"{path}/progress", PROGRESS_SCHEMA).unionByName(batch.select("at")).agg(F.max("at").alias("at"))
+        high = read_or_empty(s, f"{path}/progress", PROGRESS_SCHEMA).unionByName(batch.select("at")).agg(F.max("at").alias("at"))
         high.write.parquet(f"{run}/progress")
         # The touched buckets are at most STATE_BUCKETS values.
         buckets = [r[0] for r in per.select("bucket").distinct().collect()]
         if not buckets:
             return
-        current = _read_or_empty(s, f"{path}/orders", STALL_STATE).filter(F.col("bucket").isin(buckets))
+        current = read_or_empty(s, f"{path}/orders", STALL_STATE).filter(F.col("bucket").isin(buckets))
         both = current.unionByName(per).groupBy("root_id", "bucket").agg(
             F.min("opened").alias("opened"), F.max("closed").alias("closed"), F.max("last_at").alias("last_at")
         )
@@ -202,14 +185,14 @@ def live_stalled_orders(
             F.col("last_at") > F.col("_high") - window
         ).select(*STALL_STATE.fieldNames())
         kept.write.parquet(f"{run}/orders")
-        s.read.schema(STALL_STATE).parquet(f"{run}/orders").repartition("bucket").write.mode("overwrite").option(
+        s.read.schema(STALL_STATE).parquet(f"{run}/orders").repartitionByRange("bucket", "root_id").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("bucket").parquet(f"{path}/orders")
         s.read.schema(PROGRESS_SCHEMA).parquet(f"{run}/progress").write.mode("append").parquet(f"{path}/progress")
 
     _run(stream.writeStream.foreachBatch(merge), f"{path}/checkpoint")
-    orders = _read_or_empty(spark, f"{path}/orders", STALL_STATE)
-    latest = _read_or_empty(spark, f"{path}/progress", PROGRESS_SCHEMA).agg(F.max("at").alias("_high"), F.lit(1).alias("_one"))
+    orders = read_or_empty(spark, f"{path}/orders", STALL_STATE)
+    latest = read_or_empty(spark, f"{path}/progress", PROGRESS_SCHEMA).agg(F.max("at").alias("_high"), F.lit(1).alias("_one"))
     rows = orders.filter(F.col("opened").isNotNull() & ~F.col("closed")).withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
     return rows.filter(F.col("opened") > F.col("_high") - window).select("root_id", "opened")
 
@@ -241,15 +224,15 @@ def live_sync_queue(spark, source, *, root: str | None = None, max_files: int |
         buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
         if not buckets:
             return
-        current = _read_or_empty(s, f"{path}/queue", QUEUE_SCHEMA).filter(F.col("bucket").isin(buckets))
+        current = read_or_empty(s, f"{path}/queue", QUEUE_SCHEMA).filter(F.col("bucket").isin(buckets))
         merged = current.join(rows.select("product_id"), "product_id", "left_anti").unionByName(rows.select(*QUEUE_SCHEMA.fieldNames()))
         merged.write.parquet(f"{run}/queue")
-        s.read.schema(QUEUE_SCHEMA).parquet(f"{run}/queue").repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        s.read.schema(QUEUE_SCHEMA).parquet(f"{run}/queue").repartitionByRange("bucket", "product_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket"
         ).parquet(f"{path}/queue")
 
     _run(stream.writeStream.foreachBatch(merge), f"{path}/checkpoint")
-    return _read_or_empty(spark, f"{path}/queue", QUEUE_SCHEMA).select("product_id", "kind", "available")
+    return read_or_empty(spark, f"{path}/queue", QUEUE_SCHEMA).select("product_id", "kind", "available")
 
 
 # Batch statements of what each live job converges to over the whole table (DuckDB).
