@@ -43,7 +43,9 @@ class WordCodec:
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.rank = {(a, b): k for k, (a, b) in enumerate(pairs)}
         self.special = {t.content: k for k, t in rules.get_added_tokens_decoder().items()}
-        self.names = {k: t for t, k in [*self.ids.items(), *self.special.items()]}
+        tokens = {**self.ids, **self.special}
+        self.names = np.full(max(tokens.values()) + 1, None, object)  # token strings by id
+        self.names[list(tokens.values())] = list(tokens)
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
         self.remembered = remembered
@@ -127,8 +129,7 @@ class SpacedCodec(WordCodec):
         return b"".join([known.get(c) or encode(c) for c in chunks])
 
     def decode(self, ids: bytes) -> str:
-        names = self.names
-        return " ".join([names[i] for i in np.frombuffer(ids, "<u4").tolist()])
+        return " ".join(self.names[np.frombuffer(ids, "<u4")].tolist())
 
 
 @lru_cache(maxsize=1)
