@@ -88,15 +88,15 @@ class WordCodec:
                     heapq.heappush(waiting, (r, left, parts[left], parts[right]))
         return [p for p in parts if p]
 
-    def encode_word(self, word: str) -> bytes:
-        """Ids of one split word, as little-endian 32-bit integers; remembered for the next time."""
+    def encode_word(self, word: str, remember: bool) -> bytes:
+        """Ids of one split word, as little-endian 32-bit integers."""
         got = self.known_words.get(word)
         if got is None:
             tokens = self.merge(word)
             got = struct.pack(f"<{len(tokens)}I", *[self.ids[t] for t in tokens])
             if len(self.known_words) >= self.remembered:
                 self.known_words.clear()
-            if len(word) <= 64:
+            if remember and len(word) <= 64:
                 self.known_words[word] = got
         return got
 
@@ -107,7 +107,9 @@ class WordCodec:
             if piece in self.special:
                 parts.append(struct.pack("<I", self.special[piece]))
             elif piece:
-                parts += [self.encode_word(word) for word, _ in self.split(self.normalize(piece)) if word]
+                words = [word for word, _ in self.split(self.normalize(piece)) if word]
+                # A word that stands alone is remembered as a stretch, which saves keeping it twice.
+                parts += [self.encode_word(word, len(words) > 1) for word in words]
         got = b"".join(parts)
         if len(self.known) >= self.remembered:
             self.known.clear()
