@@ -2,21 +2,20 @@
 
 One hash per shingle feeds all bins of a signature (one-permutation hashing);
 empty bins copy a bin found by a fixed probe sequence (optimal densification).
-Bands of the signature are bucket keys. Inside a bucket every member is paired
-with a few centres only, so pairs grow with the members and not with their square,
-and each pair is confirmed on the full shingle sets before it links anything.
+Bands of the signature are bucket keys. Each document is first paired with one
+centre, which joins most groups at the cost of a pair per document. Buckets that still
+span several groups are then compared in full, in blocks, on the whole shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwise.llm.hashing import SPREAD, WordHashes, ascii_words, mixed, shingle_hashes
@@ -24,9 +23,7 @@ from orderwise.operators.graph import connected_groups
 from orderwise.session import stored
 
 SENT_PAIRS = 1_000_000  # eight megabytes of ids
-CENTRES = 8  # of a bucket that spans several groups, in every round after the first
-MARKS = 16  # 64-bit integers that hold the marks of a set
-TRIES = 4  # pairs confirmed first for two groups that share a bucket
+BLOCK = 512  # documents of a bucket compared with as many others in one piece of work
 
 
 @dataclass(frozen=True)
@@ -60,33 +57,19 @@ def densified(hashes: np.ndarray, bins: int) -> np.ndarray:
     return signature
 
 
-def marked(hashes: np.ndarray) -> np.ndarray:
-    """A bit for the place of every shingle hash, in MARKS integers."""
-    bits = np.zeros(64 * MARKS, np.uint8)
-    bits[(hashes >> np.uint64(40)).astype(np.int64) % len(bits)] = 1
-    return np.packbits(bits).view(np.int64)
-
-
-def most_shared(one: Column, other: Column) -> Column:
-    """No two sets share more shingles than this: every mark that only one of them has is a shingle the other lacks."""
-    lacks = lambda a, b: reduce(add, [F.bit_count(a["marks"][k].bitwiseAND(F.bitwise_not(b["marks"][k]))) for k in range(MARKS)])
-    return F.least(one["n_shingles"] - lacks(one, other), other["n_shingles"] - lacks(other, one))
-
-
 def signatures(docs: DataFrame, like: Likeness, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id, n_shingles, set_a, set_b, marks, bands`` per document; equal sets have equal ``set_a`` and ``set_b``."""
+    """``id, n_shingles, set_a, set_b, bands`` per document; equal sets have equal ``set_a`` and ``set_b``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordHashes()
         offsets = np.arange(1, like.bands + 1, dtype=np.uint64)
         for batch in batches:
-            sizes, first, second, marks, keys = [], [], [], [], []
+            sizes, first, second, keys = [], [], [], []
             for value in batch.column(1).to_pylist():
                 shingles = shingle_hashes(words.of(ascii_words(value)), like.shingle)
                 sizes.append(len(shingles))
                 first.append(int(shingles.sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0)
                 second.append(int(mixed(shingles).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else 0)
-                marks.append(marked(shingles))
                 if len(shingles):
                     rows = densified(shingles, like.bands * like.rows).reshape(like.bands, like.rows)
                     key = offsets
@@ -95,11 +78,11 @@ def signatures(docs: DataFrame, like: Likeness, id_column: str = "doc_id", text:
                     keys.append(key.view(np.int64))
                 else:
                     keys.append(None)
-            columns = [batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, first, second)), *(pa.array(x, pa.list_(pa.int64())) for x in (marks, keys))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set_a", "set_b", "marks", "bands"])
+            columns = [batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, first, second)), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set_a", "set_b", "bands"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text).mapInArrow(run, f"id {kind}, n_shingles long, set_a long, set_b long, marks array<long>, bands array<long>")
+    return docs.select(id_column, text).mapInArrow(run, f"id {kind}, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, like: Likeness, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -128,17 +111,102 @@ def confirmed(pairs: DataFrame, docs: DataFrame, like: Likeness, id_column: str
     return both.select("a", "b", "one", "other").mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def shingle_sets(docs: DataFrame, like: Likeness, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id, shingles``: the distinct shingle hashes of each document, eight bytes each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordHashes()
+        for batch in batches:
+            sets = [shingle_hashes(words.of(ascii_words(value)), like.shingle).tobytes() for value in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+
+    return docs.select(id_column, text).mapInArrow(run, f"id {docs.schema[id_column].dataType.simpleString()}, shingles binary")
+
+
+def joining(sets: list[bytes], components: list, probes: list[bool], held: list[bool], percent: int) -> Iterator[tuple[int, int]]:
+    """Places of alike sets, as many as it takes to join all components with a probe and a held set that are alike."""
+    hashes = [np.frombuffer(x, np.uint64) for x in sets]
+    sizes = np.array([len(x) for x in hashes])
+    known, codes = np.unique(np.concatenate(hashes), return_inverse=True)
+    ends = np.cumsum(sizes)
+    others = np.flatnonzero(held)
+    beside = codes if len(others) == len(sets) else codes[np.repeat(held, sizes)]
+    starts = np.cumsum(sizes[others]) - sizes[others]
+    group = np.unique(np.array(components), return_inverse=True)[1]
+    for one in np.flatnonzero(probes):
+        if (group[others] == group[one]).all():
+            continue
+        has = np.zeros(len(known), np.int32)
+        has[codes[ends[one] - sizes[one] : ends[one]]] = 1
+        shared = np.add.reduceat(has[beside], starts)
+        alike = others[(100 * shared >= percent * (sizes[one] + sizes[others] - shared)) & (group[others] != group[one])]
+        for other in alike:
+            if group[other] != group[one]:
+                yield int(one), int(other)
+                group[group == group[other]] = group[one]
+
+
+def remaining(placed: DataFrame, docs: DataFrame, like: Likeness, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Links ``a, b`` that join all components with alike members in one bucket; ``placed`` has ``bucket, id, component``.
+
+    Two members of different components are never both in the component of the bucket's
+    smallest id. So only the members outside it are probes, and each is compared with all
+    members. Both sides are cut into blocks, so a large bucket is spread over many tasks and
+    its rows grow with the blocks and not with the pairs. Buckets with the same members count once.
+    """
+    mains = placed.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("component", "id").alias("main"),
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"),
+    )
+    mains = mains.where("low < high").dropDuplicates(["members", "n"]).select("bucket", "main", "n")
+    spanning = stored(placed.join(mains, "bucket").withColumn("outside", F.col("component") != F.col("main")), "spanning")
+    sizes = spanning.groupBy("bucket").agg(F.count_if("outside").alias("n_outside"))
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    drawn = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), blocks(n)).cast("int")
+    row, column = F.col("row"), F.col("column")
+    cell = lambda r, c: F.struct(r.alias("r"), c.alias("c"))
+    upto = lambda n: F.sequence(F.lit(0), blocks(n) - 1)
+    as_held = F.transform(upto("n_outside"), lambda r: cell(r, column))
+    as_probe = F.when(F.col("outside"), F.transform(upto("n"), lambda c: cell(row, c))).otherwise(F.array().cast("array<struct<r:int,c:int>>"))
+    cells = (
+        spanning.join(sizes, "bucket")
+        .withColumns({"row": drawn("n_outside", 1), "column": drawn("n", 2)})
+        .withColumn("cell", F.explode(F.array_union(as_held, as_probe)))
+        .select("bucket", "cell.r", "cell.c", "id", "component", (F.col("outside") & (F.col("cell.r") == row)).alias("probe"), (F.col("cell.c") == column).alias("held"))
+    )
+    sets = shingle_sets(docs.join(spanning.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi"), like, id_column, text)
+    key = ["bucket", "r", "c"]
+    dealt = cells.join(sets, "id").repartition(*key).sortWithinPartitions(*key).select(*key, "id", "component", "probe", "held", "shingles")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind, found = None, []
+
+        def rows() -> Iterator[tuple]:
+            nonlocal kind
+            for batch in batches:
+                kind = batch.schema.field("id").type
+                yield from zip(*(column.to_pylist() for column in batch.columns))
+
+        for _, cell in groupby(rows(), key=lambda row: row[:3]):
+            ids, components, probes, held, shingles = list(zip(*cell))[3:]
+            if any(probes) and any(held):
+                found += [(ids[k], ids[m]) for k, m in joining(shingles, components, probes, held, like.percent)]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(ends, kind) for ends in zip(*found)], names=["a", "b"])
+
+    name = placed.schema["id"].dataType.simpleString()
+    return dealt.mapInArrow(run, f"a {name}, b {name}")
+
+
 def groups(docs: DataFrame, like: Likeness = Likeness(), id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``id, n_shingles, component_id, kept`` per document.
 
     Documents connected by links form a component, named by its smallest id, which
     is the one kept. A null or blank text has no shingles and links with nothing.
 
-    Equal shingle sets are reduced to one representative first. Then every round pairs
-    the members of a bucket that spans several groups with a few centres of other groups,
-    leaving out pairs whose marks prove them too different. For two groups one link is
-    enough, so their most promising pairs are confirmed first, and all others only if no
-    groups were joined by these; the search ends with the first round that links nothing.
+    Equal shingle sets are reduced to one representative first. Each one is then paired
+    with the smallest centre of its buckets, and every bucket whose members are not all
+    joined by these links is searched for the links that remain.
     """
     signed = stored(signatures(docs, like, id_column, text), "signatures")
     same = signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("rep"))
@@ -147,41 +215,17 @@ def groups(docs: DataFrame, like: Likeness = Likeness(), id_column: str = "doc_i
     )
     buckets = signed.join(copies.where("id = rep").select("id"), "id", "left_semi").select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(buckets.join(shared, "bucket").join(signed.select("id", "n_shingles", "marks"), "id"), "buckets")
+    members = stored(buckets.join(shared.select("bucket", "low"), "bucket"), "buckets")
 
-    # The first round takes for each document the smallest centre of all its buckets.
     pairs = stored(members.where("low < id").groupBy("id").agg(F.min("low").alias("a")).select("a", F.col("id").alias("b")), "pairs")
-    tried, links, turn = pairs, stored(confirmed(pairs, docs, like, id_column, text), "links"), 0
-    while True:
-        named = stored(connected_groups(links).withColumnsRenamed({"node": "id", "group": "component"}), "components")
-        placed = members.join(named, "id", "left").select("bucket", F.struct("id", F.coalesce("component", "id").alias("component"), "n_shingles", "marks").alias("own"))
-        turn += 1
-        drawn = [F.min_by("own", F.xxhash64("own.id", F.lit(turn), F.lit(k))) for k in range(CENTRES)]
-        spanning = placed.groupBy("bucket").agg(F.min("own.component").alias("low"), F.max("own.component").alias("high")).where("low < high")
-        open_buckets = placed.join(spanning.select("bucket"), "bucket", "left_semi")
-        centres = open_buckets.groupBy("bucket").agg(F.array(*drawn).alias("centres")).select("bucket", F.explode(F.array_distinct("centres")).alias("centre"))
-        own, centre = F.col("own"), F.col("centre")
-        shared_most = most_shared(own, centre)
-        possible = shared_most * (100 + like.percent) >= (own["n_shingles"] + centre["n_shingles"]) * like.percent
-        apart = open_buckets.join(centres, "bucket").where((own["component"] != centre["component"]) & possible)
-        ends = lambda name: (F.least(own[name], centre[name]), F.greatest(own[name], centre[name]))
-        (a, b), (low, high) = ends("id"), ends("component")
-        likely = (shared_most / (own["n_shingles"] + centre["n_shingles"])).alias("likely")
-        new = apart.select(a.alias("a"), b.alias("b"), low.alias("low"), high.alias("high"), likely).dropDuplicates(["a", "b"])
-        order = Window.partitionBy("low", "high").orderBy(F.desc("likely"), "a", "b")
-        new = stored(new.join(tried, ["a", "b"], "left_anti").withColumn("place", F.row_number().over(order)), "pairs")
-        for chosen in (new.where(F.col("place") <= TRIES), new.where(F.col("place") > TRIES)):
-            pairs = chosen.select("a", "b")
-            tried, found = tried.union(pairs), stored(confirmed(pairs, docs, like, id_column, text), "links")
-            if not found.isEmpty():
-                break
-        else:
-            break
-        links = links.union(found)
-    component = F.coalesce("component", "rep")
+    links = stored(confirmed(pairs, docs, like, id_column, text), "links")
+    joined = stored(connected_groups(links).withColumnsRenamed({"node": "id", "group": "component"}), "components")
+    placed = members.join(joined, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    links = links.union(stored(remaining(placed, docs, like, id_column, text), "links"))
+    named = connected_groups(links).withColumnsRenamed({"node": "rep", "group": "component"})
     return (
-        copies.join(named.withColumnRenamed("id", "rep"), "rep", "left")
-        .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"))
+        copies.join(named, "rep", "left")
+        .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "rep").alias("component_id"))
         .withColumn("kept", F.col(id_column) == F.col("component_id"))
     )
 
