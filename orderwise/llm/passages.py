@@ -99,16 +99,18 @@ def shared_words(one: bytes, other: bytes) -> int:
 
 
 def _compare(suffixes: DataFrame, least: int) -> DataFrame:
-    """Matches of suffixes that follow each other, and the first and last suffix of every partition.
+    """Matches of suffixes that follow each other, and the suffixes that stand for every partition at its edges.
 
-    A suffix is also compared with the earliest one that begins with the same run.
+    A suffix is also compared with the earliest one that begins with the same run. A run can
+    go on in the next partition, so besides its first and last suffix a partition
+    hands on the earliest suffix of the runs that these two begin with.
 
     The rows of an edge have a ``part``; matches have none.
     """
     names = ["id", "at", "run", "ahead", "back"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, last, lead, found = TaskContext.get().partitionId(), None, None, []
+        part, last, lead, opening, found = TaskContext.get().partitionId(), None, None, None, []
 
         def out(rows: list) -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist(rows, schema=schema)
@@ -121,7 +123,10 @@ def _compare(suffixes: DataFrame, least: int) -> DataFrame:
             for row in zip(*(batch.column(n).to_pylist() for n in names)):
                 if last is None:
                     found.append(dict(zip(names, row)) | {"part": part})
+                    opening = row[2]
                 elif last[2] != row[2]:
+                    if last[2] == opening:
+                        found.append(dict(zip(names, lead)) | {"part": part})
                     lead = None
                 for other in {id(x): x for x in (last, lead) if x and x[2] == row[2]}.values():
                     ahead, back = shared_words(other[3], row[3]), shared_words(other[4], row[4])
@@ -136,7 +141,7 @@ def _compare(suffixes: DataFrame, least: int) -> DataFrame:
                 yield out(found)
                 found = []
         if last is not None:
-            yield out([dict(zip(names, last)) | {"part": part}])
+            yield out([dict(zip(names, row)) | {"part": part} for row in (lead, last)])
 
     kind = suffixes.schema["id"].dataType.simpleString()
     return suffixes.select(names).mapInArrow(run, f"id {kind}, at int, run long, ahead binary, back binary, start int, stop int, later boolean, part int")
@@ -154,8 +159,8 @@ def _matches(docs: DataFrame, least_words: int, id_column: str, text: str) -> Da
     order = ["run", "ahead", "back", "id", "at"]  # equal suffixes too are spread over partitions
     ordered = stored(suffixes, "suffixes").repartitionByRange(*order).sortWithinPartitions(*order)
     compared = stored(_compare(ordered, least_words), "matches")
-    # Neighbours on both sides of a partition's edge: two rows per partition.
-    edges = compared.where("part is not null").repartition(1).sortWithinPartitions("part", *order)
+    # Neighbours on both sides of a partition's edge and the earliest of their runs: up to four rows per partition.
+    edges = compared.where("part is not null").dropDuplicates(["id", "at"]).repartition(1).sortWithinPartitions("part", *order)
     matches = compared.where("part is null").unionByName(_compare(edges, least_words).where("part is null"))
     return matches.select("id", "start", "stop", "later")
 

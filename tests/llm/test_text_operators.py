@@ -155,6 +155,21 @@ def test_passages_are_found_wherever_they_stand(spark):
     assert cut[0] == texts[0] and cut[1].split() == [*prose(3, 30), *prose(53, 30)] and cut[6] is None
 
 
+def test_one_copy_of_a_very_frequent_passage_stays(spark):
+    shared = " ".join(prose(1, 52))
+    texts = [" ".join([*prose(1000 + k, 20), shared, *prose(5000 + k, 20)]) for k in range(900)]
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        first = [r.doc_id for r in passages.repeated(docs(spark, texts)).where("not later").collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert first == [0]
+
+
 # Page texts
 
 
