@@ -1,9 +1,9 @@
 """Personal data in texts: entities found by pattern, and the terms that give them away.
 
-A term that stands near one person's phone number in many documents, and hardly
+A term that shares many documents with one person's phone number, and hardly stands
 anywhere else, still names that person when the number is gone. How much a term
 discloses is measured over the whole corpus as the information it gives about the
-entity; terms above the thresholds are treated like the entity itself.
+entity; terms above the thresholds are treated like the entity itself, wherever they stand.
 """
 
 from __future__ import annotations
@@ -71,46 +71,67 @@ def _term(word: str) -> str:
     return word.strip(EDGE).lower()
 
 
-def _near(text: str, found: list, reach: int) -> Iterator[tuple[str, int, int, int]]:
-    """``term, entity, start, end`` of the words up to ``reach`` words from an entity, outside all entities."""
-    words = [m.span() for m in WORD.finditer(text)]
-    free, k = [], 0
-    for a, b in words:  # words and entities are both in order
-        while k < len(found) and found[k][2] <= a:
+def _hashed(value: str) -> int:
+    return xxhash.xxh3_64_intdigest(value) - (1 << 63)
+
+
+def _free_terms(text: str) -> set[str]:
+    """The terms of a text outside all entities."""
+    found, free, k = entities(text), set(), 0
+    for m in WORD.finditer(text):  # words and entities are both in order
+        while k < len(found) and found[k][2] <= m.start():
             k += 1
-        if k == len(found) or found[k][0] >= b:
-            free.append((a, b))
-    left = 0
-    for start, kind, end, value in found:
-        entity = xxhash.xxh3_64_intdigest(f"{kind}:{value}") - (1 << 63)
-        while left < len(free) and free[left][1] <= start:
-            left += 1
-        right = left
-        while right < len(free) and free[right][0] < end:
-            right += 1
-        for a, b in free[max(0, left - reach) : left] + free[right : right + reach]:
-            word = text[a:b]
-            if term := _term(word):
-                yield term, entity, b - len(word.lstrip(EDGE)), a + len(word.rstrip(EDGE))
+        if k == len(found) or found[k][0] >= m.end():
+            free.add(_term(m[0]))
+    return free - {""}
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
-NEAR = pa.list_(pa.struct([("term", pa.string()), ("entity", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def _scan(docs: DataFrame, reach: int) -> DataFrame:
+def _scan(docs: DataFrame) -> DataFrame:
+    """``id, base, entities``: the spans of all entities, and a hash of each distinct one."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, near = [], []
+            spans, hashes = [], []
             for text in batch.column(1).to_pylist():
                 found = entities(text or "")
                 spans.append([{"start": a, "rank": ORDER[kind], "kind": kind, "end": b} for a, kind, b, _ in found])
-                near.append([{"term": t, "entity": e, "start": a, "end": b} for t, e, a, b in _near(text, found, reach)] if found else [])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, SPANS), pa.array(near, NEAR)], names=["id", "base", "near"])
+                hashes.append(list({_hashed(f"{kind}:{value}") for _, kind, _, value in found}))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, SPANS), pa.array(hashes, pa.list_(pa.int64()))], names=["id", "base", "entities"])
 
     kind = docs.schema[0].dataType.simpleString()
-    span = "array<struct<start:int,rank:int,kind:string,end:int>>"
-    return docs.mapInArrow(run, f"id {kind}, base {span}, near array<struct<term:string,entity:long,start:int,end:int>>")
+    return docs.mapInArrow(run, f"id {kind}, base array<struct<start:int,rank:int,kind:string,end:int>>, entities array<long>")
+
+
+def _terms(texts: DataFrame) -> DataFrame:
+    """``id, terms``: hashes of the distinct terms of each text outside its entities."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = [[_hashed(t) for t in _free_terms(text or "")] for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(terms, pa.list_(pa.int64()))], names=["id", "terms"])
+
+    return texts.mapInArrow(run, f"id {texts.schema[0].dataType.simpleString()}, terms array<long>")
+
+
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """``id, term_hash, start, end`` of every word, without the punctuation around it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(batch.column(1).to_pylist()):
+                hashes, starts, ends = [], [], []
+                for m in WORD.finditer(text or ""):
+                    if term := _term(m[0]):
+                        hashes.append(_hashed(term))
+                        starts.append(m.end() - len(m[0].lstrip(EDGE)))
+                        ends.append(m.start() + len(m[0].rstrip(EDGE)))
+                ids = batch.column(0).take(pa.array([row] * len(hashes), pa.int64()))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=["id", "term_hash", "start", "end"])
+
+    return texts.mapInArrow(run, f"id {texts.schema[0].dataType.simpleString()}, term_hash long, start int, end int")
 
 
 def _document_counts(texts: DataFrame) -> DataFrame:
@@ -118,7 +139,7 @@ def _document_counts(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out() -> pa.RecordBatch:
-            keys = [xxhash.xxh3_64_intdigest(t) - (1 << 63) for t in seen]
+            keys = [_hashed(t) for t in seen]
             return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(seen.values(), pa.int64())], names=["term_hash", "n"])
 
         seen: Counter[str] = Counter()
@@ -133,40 +154,47 @@ def _document_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "term_hash long, n long").groupBy("term_hash").agg(F.sum("n").alias("n_term"))
 
 
-def _hash_terms(terms: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.array([xxhash.xxh3_64_intdigest(t) - (1 << 63) for t in batch.column("term").to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, keys], names=[*batch.schema.names, "term_hash"])
-
-    return terms.mapInArrow(run, terms.withColumn("term_hash", F.lit(0).cast("long")).schema)
+def _telling(texts: DataFrame, found: DataFrame, least_documents: int, least_share: float, least_bits: float) -> DataFrame:
+    """``term_hash`` of the terms that disclose an entity."""
+    held = found.select("id", F.explode("entities").alias("entity"))
+    # A term shares no more documents with an entity than the entity has.
+    frequent = stored(held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= least_documents), "entities")
+    if frequent.isEmpty():
+        return frequent.select(F.col("entity").alias("term_hash"))
+    held = stored(held.join(frequent.select("entity"), "entity"), "entities")
+    own = _terms(texts.join(held.select(F.col("id").alias(texts.columns[0])).distinct(), texts.columns[0], "left_semi"))
+    pairs = own.join(held, "id").select("entity", F.explode("terms").alias("term_hash"))
+    together = stored(pairs.groupBy("term_hash", "entity").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= least_documents), "terms")
+    total = found.agg(F.count("*").alias("n_all"))
+    known = together.join(_document_counts(texts.select(texts.columns[1])), "term_hash").join(frequent, "entity").join(F.broadcast(total))
+    bits = F.log2(F.col("n_both") * F.col("n_all") / (F.col("n_term") * F.col("n_entity")))
+    return known.where((F.col("n_both") >= least_share * F.col("n_term")) & (bits >= least_bits)).select("term_hash").distinct()
 
 
 def find(
-    docs: DataFrame, reach: int = 6, least_documents: int = 5, least_share: float = 0.8, least_bits: float = 4.0, id_column: str = "doc_id", text: str = "text"
+    docs: DataFrame, least_documents: int = 5, least_share: float = 0.8, least_bits: float = 4.0, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``id, spans`` per document: ``kind, start, end`` in code points, ordered by start and kind.
 
     Besides emails, IP addresses, payment cards and phone numbers, ``term`` spans mark
-    words within ``reach`` words of an entity that disclose it: at least
+    every occurrence of a word that discloses an entity, also in documents without it: at least
     ``least_documents`` documents have both, ``least_share`` of the term's documents are
     among them, and the term gives ``least_bits`` of information about the entity.
-    Counts cover all documents. A null text is empty; a text without entities has no spans.
+    Counts cover all documents. A null text is empty.
     """
     texts = docs.select(id_column, text)
-    found = stored(_scan(texts, reach), "personal-data")
-    near = found.select("id", F.explode("near").alias("w")).select("id", "w.*")
-    together = near.select("id", "term", "entity").distinct().groupBy("term", "entity").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= least_documents)
-    of_entity = near.select("id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = found.agg(F.count("*").alias("n_all"))
-    known = _hash_terms(stored(together, "terms")).join(_document_counts(docs.select(text)), "term_hash").join(of_entity, "entity").join(F.broadcast(total))
-    bits = F.log2(F.col("n_both") * F.col("n_all") / (F.col("n_term") * F.col("n_entity")))
-    telling = known.where((F.col("n_both") >= least_share * F.col("n_term")) & (bits >= least_bits)).select("term", "entity")
-    term = F.struct("start", F.lit(ORDER[TERM]).alias("rank"), F.lit(TERM).alias("kind"), "end")
-    extra = near.join(telling, ["term", "entity"]).groupBy("id").agg(F.collect_set(term).alias("extra"))
-    spans = F.array_sort(F.concat("base", F.coalesce("extra", F.array().cast(found.schema["base"].dataType))))
-    return found.drop("near").join(extra, "id", "left").select(
-        F.col("id").alias(id_column), F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans")
+    found = stored(_scan(texts), "personal-data")
+    telling = stored(_telling(texts, found, least_documents, least_share, least_bits), "terms")
+    spans = F.col("base")
+    if not telling.isEmpty():
+        term = F.struct("start", F.lit(ORDER[TERM]).alias("rank"), F.lit(TERM).alias("kind"), "end")
+        extra = _occurrences(texts).join(telling, "term_hash").groupBy("id").agg(F.collect_set(term).alias("extra"))
+        found = found.join(extra, "id", "left")
+        apart = lambda t: ~F.exists("base", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"]))
+        spans = F.concat("base", F.filter(F.coalesce("extra", F.array().cast(found.schema["base"].dataType)), apart))
+    return found.select(
+        F.col("id").alias(id_column),
+        F.transform(F.array_sort(spans), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"),
     )
 
 

@@ -235,3 +235,13 @@ def test_entities_and_the_terms_that_disclose_them(spark):
     assert all(not got[k] for k in got if k > 208) and len(got) == len(texts)
     clean = personal_data.sanitise(docs(spark, texts)).where("doc_id = 3").first().text
     assert "[phone]" in clean and "Zaphodia" not in clean
+
+
+def test_disclosing_terms_go_wherever_they_stand(spark):
+    # The name and the number are made up for this test.
+    far = " ".join(prose(7, 12))
+    texts = [f"Zaphodia {' '.join(prose(k, 12))} +1 (555) 010-7788" for k in range(10, 18)] + [f"{far} Zaphodia, {far}"]
+    texts += [" ".join(prose(k, 30)) for k in range(100, 300)]
+    clean = [r.text for r in personal_data.sanitise(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert not any("Zaphodia" in text for text in clean)
+    assert clean[8] == f"{far} , {far}" and clean[9:] == texts[9:]
