@@ -118,12 +118,12 @@ def test_near_duplicates_equal_all_pairs(spark):
 
 
 def test_near_duplicates_inside_a_large_family_of_one_template(spark):
-    # Letters share 100 words and differ in 13, so two of them are just below 80 % alike; every tenth has a near copy.
+    # Letters share 100 words and differ in 13, so two of them are just below 80 % alike; every tenth has a copy just above.
     rng, letter, texts = random.Random(8), prose(1, 100), []
-    for k in range(1300):
+    for k in range(700):
         texts.append(" ".join([*letter, *(f"w{rng.randrange(10**9)}" for _ in range(13))]))
-    copies = {len(texts) + n: 10 * n + 5 for n in range(130)}
-    texts += [texts[k] + " again" for k in copies.values()]
+    copies = {len(texts) + n: 10 * n + 5 for n in range(70)}
+    texts += [" ".join([*texts[k].split()[:103], *(f"w{rng.randrange(10**9)}" for _ in range(10))]) for k in copies.values()]
     got = near_duplicates.groups(docs(spark, texts), near_duplicates.Likeness(shingle=1)).collect()
     assert {r.doc_id: r.component_id for r in got if not r.kept} == copies
 
