@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwise.llm import bpe, decontamination, html_text, line_dedup, near_duplicates, passages, personal_data, quality
+from orderwise.llm import bpe, decontamination, html_text, line_dedup, near_duplicates, passages, personal_data, quality, ranked_search, token_counts
 from orderwise.llm.tables import read_table
 
 
@@ -66,3 +66,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personal_data.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Size in bytes and in tokens of every document, and whether it exceeds a context of 1,024 tokens."""
+    documents = read_table(spark, folder, "documents")
+    count = token_counts.token_count(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return documents.select("doc_id", size.alias("n_bytes"), count.alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for every benchmark item."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
