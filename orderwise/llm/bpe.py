@@ -33,7 +33,7 @@ class WordCodec:
     byte-level split; its normalizer and splitting rules are applied as declared.
     """
 
-    def __init__(self, spec: str, remembered: int = 600_000):
+    def __init__(self, spec: str, remembered: int = 200_000):
         rules = Tokenizer.from_str(spec)
         self.normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self.split = rules.pre_tokenizer.pre_tokenize_str
@@ -49,8 +49,9 @@ class WordCodec:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
         self.remembered = remembered
+        # Stretches of text seen lately, and those seen before them: some 80 MB in all.
         self.known: dict[str, bytes] = {}
-        self.known_words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[str]:
         """The tokens of one split word."""
@@ -88,32 +89,25 @@ class WordCodec:
                     heapq.heappush(waiting, (r, left, parts[left], parts[right]))
         return [p for p in parts if p]
 
-    def encode_word(self, word: str, remember: bool) -> bytes:
+    def encode_word(self, word: str) -> bytes:
         """Ids of one split word, as little-endian 32-bit integers."""
-        got = self.known_words.get(word)
-        if got is None:
-            tokens = self.merge(word)
-            got = struct.pack(f"<{len(tokens)}I", *[self.ids[t] for t in tokens])
-            if len(self.known_words) >= self.remembered:
-                self.known_words.clear()
-            if remember and len(word) <= 64:
-                self.known_words[word] = got
-        return got
+        tokens = self.merge(word)
+        return struct.pack(f"<{len(tokens)}I", *[self.ids[t] for t in tokens])
 
     def encode_chunk(self, chunk: str) -> bytes:
-        """Ids of a stretch of text; remembered like those of words."""
-        parts: list[bytes] = []
-        for piece in self.cut.split(chunk) if self.cut else [chunk]:
-            if piece in self.special:
-                parts.append(struct.pack("<I", self.special[piece]))
-            elif piece:
-                words = [word for word, _ in self.split(self.normalize(piece)) if word]
-                # A word that stands alone is remembered as a stretch, which saves keeping it twice.
-                parts += [self.encode_word(word, len(words) > 1) for word in words]
-        got = b"".join(parts)
+        """Ids of a stretch of text; short ones are remembered while they keep coming."""
+        got = self.older.get(chunk)
+        if got is None:
+            parts: list[bytes] = []
+            for piece in self.cut.split(chunk) if self.cut else [chunk]:
+                if piece in self.special:
+                    parts.append(struct.pack("<I", self.special[piece]))
+                elif piece:
+                    parts += [self.encode_word(word) for word, _ in self.split(self.normalize(piece)) if word]
+            got = b"".join(parts)
         if len(self.known) >= self.remembered:
-            self.known.clear()
-        if len(chunk) <= 64:
+            self.known, self.older = {}, self.known
+        if len(chunk) <= 32:
             self.known[chunk] = got
         return got
 
@@ -127,8 +121,8 @@ class SpacedCodec(WordCodec):
 
     def encode(self, text: str) -> bytes:
         chunks = self.BLANK.split(text) if self.ODD.search(text) else text.split()
-        known, encode = self.known, self.encode_chunk
-        return b"".join([known.get(c) or encode(c) for c in chunks])
+        encode = self.encode_chunk
+        return b"".join([self.known.get(c) or encode(c) for c in chunks])
 
     def decode(self, ids: bytes) -> str:
         return " ".join(self.names[np.frombuffer(ids, "<u4")].tolist())
