@@ -1,19 +1,20 @@
 """Live versions of the dashboards as Structured Streaming jobs.
 
-Each job reads a table as a file stream, keeps its progress in a checkpoint
-folder (so a restart resumes where it stopped) and writes its result through
-``foreachBatch`` into a table partitioned by day. Every batch recomputes only
-the days it touches from a stored, de-duplicated state and replaces those day
-partitions, which makes a replayed batch rewrite the same rows: no double
-counts after a restart or a repeated input file.
-
-The stalled-order job keeps a per-order state (first pick-list event, whether
-the flow closed, last event) as a bucketed table and expires orders 40 days
-after their last event; all of it is built-in DataFrame work, no Python UDF.
+Each job reads a table as a file stream and keeps its progress in a checkpoint folder, so a
+restart resumes where it stopped.
+
+Daily totals are aggregates in Spark's state store: repeats are dropped within the watermark,
+which also lets the state of old orders go, and each batch hands over the days whose totals
+changed. The newest row of a day holds, so a batch that runs again changes nothing.
+
+The stalled-order job appends what each batch says about an order (first pick-list event, whether
+the flow closed, last event) and folds it when asked. Everything is built-in DataFrame work, no
+Python UDF.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderwise import config as C
-from orderwise.functions.columns import code, epoch_micros, money
-from orderwise.plans.datasets import merge_daily_sales, read_daily_sales, read_or_empty, replace_months
+from orderwise.functions.columns import code, epoch_micros, money, ts_lit
+from orderwise.operators.relational import top_of_key
+from orderwise.plans.datasets import read_or_empty
 from orderwise.plans.repairs import sync_rows
 from orderwise.session import work_dir
 from orderwise.sources.tables import SCHEMAS, tables
@@ -52,92 +54,103 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def utc_instant(c: "str | F.Column") -> "F.Column":
+    """A zone-less timestamp as the instant it names in UTC, whatever the session's time zone.
+    Watermarks need an instant, and windows of a day begin at midnight UTC."""
+    return F.timestamp_micros(epoch_micros(c))
+
+
+def day_of(window: str) -> "F.Column":
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(f"{window}.start")) / 86400).cast("int"))
+
+
+def _keep_totals(spark: SparkSession, daily: DataFrame, schema: T.StructType, path: str) -> DataFrame:
+    """Run a streaming aggregate of one row per day and return its table.
+
+    Each batch appends the days whose totals changed, under its number; the newest row of a day
+    holds. A batch that runs again after a failure appends equal rows, which changes nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # One row per day, so a single task writes them.
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(f"{path}/daily")
+
+    _run(daily.writeStream.outputMode("update").foreachBatch(write), f"{path}/checkpoint")
+    day, *totals = schema.names
+    kept = read_or_empty(spark, f"{path}/daily", T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    return top_of_key(kept, [day], ["batch"], totals).drop("batch")
+
+
 # Daily revenue of sales orders.
 
-def live_daily_revenue(spark, source, *, root: str | None = None, max_files: int | None = None) -> DataFrame:
+REVENUE_SCHEMA = T.StructType([
+    T.StructField("doc_date", T.DateType()), T.StructField("n_orders", T.LongType()), T.StructField("revenue", T.DecimalType(18, 2)),
+    T.StructField("goods", T.DecimalType(18, 2)),
+])
+
+
+def live_daily_revenue(
+    spark, source, *, root: str | None = None, max_files: int | None = None, lateness_days: int = 45
+) -> DataFrame:
     """Daily order count, revenue and goods of live sales orders as documents arrive.
 
-    A document's version is its latest stamp (creation or cancellation), so a
-    cancellation arriving later removes the order and a replayed document
-    counts once. Returns the maintained table.
+    An order adds to its day when it first arrives, and takes the same away when it first arrives
+    cancelled; an order that is cancelled from the start does both. Repeats of either are dropped, so
+    a replayed file changes nothing. Orders may arrive, and be cancelled, up to ``lateness_days`` behind the
+    newest order seen; then their state goes and later copies of them are ignored. Returns the maintained table.
     """
     path = work_dir(spark, "live_daily_revenue", root)
-    stream = stream_table(spark, source, "doc_headers", max_files).filter(F.col("op").isin(list(C.SALES_OPS)))
-    version = epoch_micros(F.greatest(F.col("created_at"), F.coalesce(F.col("cancelled_at"), F.col("created_at"))))
-    stream = stream.withColumn("version", version)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_daily_sales(batch.sparkSession, batch, f"{path}/table", version="version")
-
-    _run(stream.writeStream.foreachBatch(merge), f"{path}/checkpoint")
-    daily = read_daily_sales(spark, f"{path}/table").groupBy("doc_date").agg(
-        F.sum("n_orders").cast("bigint").alias("n_orders"), money(F.sum("revenue")).alias("revenue"),
-        money(F.sum(F.col("revenue") - F.col("freight"))).alias("goods"),
+    orders = stream_table(spark, source, "doc_headers", max_files).filter(F.col("op").isin(list(C.SALES_OPS)))
+    steps = F.array_compact(F.array(F.lit(1), F.when(F.col("cancelled_at").isNotNull(), F.lit(-1))))
+    steps = orders.withColumn("created", utc_instant("created_at")).withWatermark("created", f"{int(lateness_days)} days").select(
+        "created", "doc_id", "doc_date", "total", "freight", F.explode(steps).alias("step")
+    )
+    # The table of totals has one row per day and stays in the state store.
+    daily = steps.dropDuplicatesWithinWatermark(["doc_id", "step"]).groupBy("doc_date").agg(
+        F.sum("step").cast("bigint").alias("n_orders"), money(F.sum(F.col("step") * F.col("total"))).alias("revenue"),
+        money(F.sum(F.col("step") * (F.col("total") - F.col("freight")))).alias("goods"),
     )
-    return daily
+    return _keep_totals(spark, daily, REVENUE_SCHEMA, path).filter(F.col("n_orders") > 0)
 
 
 # Orders placed, printed and invoiced per day from the event log.
 
-THROUGHPUT_CODES = (C.PLACED, C.PRINTED, C.INVOICED)
-SEEN_SCHEMA = T.StructType([
-    T.StructField("root_id", T.LongType()), T.StructField("code", T.StringType()), T.StructField("day", T.DateType()),
-    T.StructField("month", T.DateType()),
-])
-THROUGHPUT_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("placed", T.LongType()), T.StructField("printed", T.LongType()),
-    T.StructField("invoiced", T.LongType()), T.StructField("month", T.DateType()),
-])
+THROUGHPUT_CODES = {"placed": C.PLACED, "printed": C.PRINTED, "invoiced": C.INVOICED}
+THROUGHPUT_SCHEMA = T.StructType([T.StructField("day", T.DateType()), *(T.StructField(name, T.LongType()) for name in THROUGHPUT_CODES)])
 
 
 def live_throughput(spark, source, *, root: str | None = None, max_files: int | None = None, lateness_days: int = 14) -> DataFrame:
     """Distinct orders placed, printed and invoiced per event day, from the log as it arrives.
 
-    The stream carries a ``lateness_days`` watermark on event time; each batch
-    adds its (order, code, day) keys to a stored key set partitioned by month
-    and recounts only the months it touched, so repeats and late rows count
-    once and the result equals the batch count over the whole log.
+    Events may arrive up to ``lateness_days`` behind the newest one seen. A day is a window of the
+    stream, and each (order, code, day) counts once in it; when the watermark has passed, the
+    state of a day goes and its row stays as it is. So repeats, replays and late rows leave the
+    result equal to a count over the whole log.
     """
     path = work_dir(spark, "live_throughput", root)
-    stream = stream_table(spark, source, "order_log", max_files).select(
-        "root_id", code("code").alias("code"), "at"
-    ).filter(F.col("code").isin(list(THROUGHPUT_CODES)))
-    # Watermarks need a zoned timestamp; the session clock is UTC, so the cast keeps the value.
-    stream = stream.withColumn("_event", F.col("at").cast("timestamp")).withWatermark("_event", f"{int(lateness_days)} days")
-    stream = stream.select("root_id", "code", F.to_date("at").alias("day"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
-        # Staged once, so the micro-batch is not recomputed for each step below.
-        batch.dropDuplicates(["root_id", "code", "day"]).withColumn("month", F.trunc("day", "month")).write.parquet(f"{run}/keys")
-        keys = s.read.schema(SEEN_SCHEMA).parquet(f"{run}/keys")
-        # Touched months are bounded by the calendar, so the list is small.
-        months = [r[0] for r in keys.select("month").distinct().collect()]
-        if not months:
-            return
-        seen = read_or_empty(s, f"{path}/seen", SEEN_SCHEMA).filter(F.col("month").isin(months))
-        merged = seen.unionByName(keys).dropDuplicates(["root_id", "code", "day"])
-        replace_months(s, merged.select(*SEEN_SCHEMA.fieldNames()), f"{path}/seen", f"{run}/seen")
-        fresh = s.read.schema(SEEN_SCHEMA).parquet(f"{path}/seen").filter(F.col("month").isin(months))
-        counts = fresh.groupBy("day", "month").agg(
-            *[F.count(F.when(F.col("code") == c, F.lit(1))).alias(n) for c, n in zip(THROUGHPUT_CODES, ("placed", "printed", "invoiced"))]
-        )
-        replace_months(s, counts.select(*THROUGHPUT_SCHEMA.fieldNames()), f"{path}/result", f"{run}/result")
-
-    _run(stream.writeStream.outputMode("update").foreachBatch(merge), f"{path}/checkpoint")
-    return read_or_empty(spark, f"{path}/result", THROUGHPUT_SCHEMA).select("day", "placed", "printed", "invoiced")
+    events = stream_table(spark, source, "order_log", max_files).withColumn("code", code("code")).filter(
+        F.col("code").isin(list(THROUGHPUT_CODES.values()))
+    )
+    events = events.select("root_id", "code", F.to_date("at").alias("day"), utc_instant("at").alias("event"))
+    events = events.withWatermark("event", f"{int(lateness_days)} days").dropDuplicatesWithinWatermark(["root_id", "code", "day"])
+    counts = [F.count(F.when(F.col("code") == c, F.lit(1))).alias(name) for name, c in THROUGHPUT_CODES.items()]
+    daily = events.groupBy(F.window("event", "1 day").alias("window")).agg(*counts).select(day_of("window").alias("day"), *THROUGHPUT_CODES)
+    return _keep_totals(spark, daily, THROUGHPUT_SCHEMA, path)
 
 
 # Stalled orders: a pick list was made and the flow never closed.
 
-STALL_STATE = T.StructType([
+FLOW_SCHEMA = T.StructType([
     T.StructField("root_id", T.LongType()), T.StructField("opened", T.TimestampNTZType()),
     T.StructField("closed", T.BooleanType()), T.StructField("last_at", T.TimestampNTZType()),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("month", T.DateType()),
 ])
-PROGRESS_SCHEMA = T.StructType([T.StructField("at", T.TimestampNTZType())])
-STATE_BUCKETS = 64
+
+
+def _flows(events: DataFrame, opened, closed) -> DataFrame:
+    """Per order its first opening event, whether its flow closed, and its last event: a minimum, a flag and a
+    maximum, so folding repeats or parts in any order gives the same."""
+    return events.groupBy("root_id").agg(F.min(opened).alias("opened"), F.max(closed).alias("closed"), F.max("last_at").alias("last_at"))
 
 
 def live_stalled_orders(
@@ -146,55 +159,29 @@ def live_stalled_orders(
 ) -> DataFrame:
     """Orders with a pick-list event and no closing event, kept current from the log.
 
-    Per order the state holds the first opening event, whether a closing event
-    was seen and the last event time. Each batch folds its events into the
-    state of the orders it touches (a minimum, a flag and a maximum, so repeats
-    and replays change nothing) and drops orders whose last event lies more
-    than ``horizon_days`` before the latest event time seen. The state is a
-    table hashed into buckets; a batch rewrites only the buckets it touches.
-    Returns the stalled orders whose first opening event lies within the
-    horizon before the latest event time seen.
+    Each batch folds its events to one row per order and appends it under the month of the order's
+    last event; nothing stored is read or written again. The result folds the rows of the last two
+    horizons once more, so an order expires when its last event lies ``horizon_days`` to twice as
+    many days before the newest one, and storage may drop older months at any time. Returned are the
+    stalled orders whose first opening event lies within the horizon before the latest event time seen.
     """
     path = work_dir(spark, "live_stalled_orders", root)
-    stream = stream_table(spark, source, "order_log", max_files).select("root_id", code("code").alias("code"), "at")
-    window = F.expr(f"INTERVAL {int(horizon_days)} DAYS")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        per = batch.groupBy("root_id").agg(
-            F.min(F.when(F.col("code") == opening, F.col("at"))).alias("opened"),
-            F.coalesce(F.max(F.col("code").isin(list(closing))), F.lit(False)).alias("closed"),
-            F.max("at").alias("last_at"),
-        ).withColumn("bucket", F.pmod(F.xxhash64("root_id"), F.lit(STATE_BUCKETS)).cast("int"))
-        run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
-        # Staged once, so the micro-batch is not recomputed for each step below.
-        per.write.parquet(f"{run}/per")
-        per = s.read.schema(per.schema).parquet(f"{run}/per")
-        high = read_or_empty(s, f"{path}/progress", PROGRESS_SCHEMA).unionByName(batch.select("at")).agg(F.max("at").alias("at"))
-        high.write.parquet(f"{run}/progress")
-        # The touched buckets are at most STATE_BUCKETS values.
-        buckets = [r[0] for r in per.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        current = read_or_empty(s, f"{path}/orders", STALL_STATE).filter(F.col("bucket").isin(buckets))
-        both = current.unionByName(per).groupBy("root_id", "bucket").agg(
-            F.min("opened").alias("opened"), F.max("closed").alias("closed"), F.max("last_at").alias("last_at")
-        )
-        latest = s.read.schema(PROGRESS_SCHEMA).parquet(f"{run}/progress").select(F.col("at").alias("_high"), F.lit(1).alias("_one"))
-        kept = both.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one").filter(
-            F.col("last_at") > F.col("_high") - window
-        ).select(*STALL_STATE.fieldNames())
-        kept.write.parquet(f"{run}/orders")
-        s.read.schema(STALL_STATE).parquet(f"{run}/orders").repartitionByRange("bucket", "root_id").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("bucket").parquet(f"{path}/orders")
-        s.read.schema(PROGRESS_SCHEMA).parquet(f"{run}/progress").write.mode("append").parquet(f"{path}/progress")
-
-    _run(stream.writeStream.foreachBatch(merge), f"{path}/checkpoint")
-    orders = read_or_empty(spark, f"{path}/orders", STALL_STATE)
-    latest = read_or_empty(spark, f"{path}/progress", PROGRESS_SCHEMA).agg(F.max("at").alias("_high"), F.lit(1).alias("_one"))
-    rows = orders.filter(F.col("opened").isNotNull() & ~F.col("closed")).withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
-    return rows.filter(F.col("opened") > F.col("_high") - window).select("root_id", "opened")
+    stream = stream_table(spark, source, "order_log", max_files).select("root_id", code("code").alias("code"), F.col("at").alias("last_at"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        closed = F.coalesce(F.col("code").isin(list(closing)), F.lit(False))
+        flows = _flows(batch, F.when(F.col("code") == opening, F.col("last_at")), closed).withColumn("month", F.trunc("last_at", "month").cast("date"))
+        flows.repartitionByRange("month", "root_id").write.mode("append").partitionBy("month").parquet(f"{path}/flows")
+
+    _run(stream.writeStream.foreachBatch(append), f"{path}/checkpoint")
+    flows = read_or_empty(spark, f"{path}/flows", FLOW_SCHEMA)
+    newest = flows.agg(F.max("month")).first()[0]  # from the folder names
+    if newest is not None:
+        latest = flows.filter(F.col("month") == F.lit(newest)).agg(F.max("last_at")).first()[0]
+        since = latest - dt.timedelta(days=2 * horizon_days)
+        flows = flows.filter((F.col("month") >= F.lit(since.date().replace(day=1))) & (F.col("last_at") > ts_lit(since)))
+        flows = _flows(flows, F.col("opened"), F.col("closed")).filter(F.col("opened") > ts_lit(latest - dt.timedelta(days=horizon_days)))
+    return flows.filter(~F.col("closed")).select("root_id", "opened")
 
 
 # Storefront stock sync queue.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderwise.plans import datasets, partners, repairs
 from orderwise.sources.tables import TABLE_NAMES, Tables
 from orderwise.streaming import live
-from tests.helpers import D, day
+from tests.helpers import D, day, frame, header, ts
 from tests.oracle import assert_matches
 
 
@@ -85,15 +85,17 @@ def test_staging_copy_empties_logs_and_reseeds(spark, sf001, scratch):
     assert counts["doc_lines"] == pq.ParquetFile(os.path.join(sf001, "doc_lines.parquet")).metadata.num_rows
 
 
-def _split(src: str, dest: str, name: str, parts: int, repeat: bool = True) -> None:
-    """Cut a table into part files (and repeat the first one) to feed a stream."""
+def _split(src: str, dest: str, name: str, parts: int, repeat: bool = True, arrival: str | None = None) -> None:
+    """Cut a table into part files (and repeat the first one) to feed a stream; ``arrival`` names the column
+    whose order the rows arrive in. Files are streamed by age, so each one gets its own time."""
     table = pq.read_table(os.path.join(src, f"{name}.parquet"))
+    table = table.sort_by(arrival) if arrival else table
     os.makedirs(os.path.join(dest, f"{name}.parquet"), exist_ok=True)
     step = -(-table.num_rows // parts)
-    for i in range(parts):
-        pq.write_table(table.slice(i * step, step), os.path.join(dest, f"{name}.parquet", f"part-{i:03d}.parquet"))
-    if repeat:
-        shutil.copy(os.path.join(dest, f"{name}.parquet", "part-000.parquet"), os.path.join(dest, f"{name}.parquet", "part-999.parquet"))
+    for i in range(parts + repeat):
+        file = os.path.join(dest, f"{name}.parquet", f"part-{i if i < parts else 999:03d}.parquet")
+        pq.write_table(table.slice(i % parts * step, step), file)
+        os.utime(file, (1_000_000_000 + i, 1_000_000_000 + i))
 
 
 def _base_with(spark, sf: str, dest: str, name: str) -> Tables:
@@ -102,22 +104,40 @@ def _base_with(spark, sf: str, dest: str, name: str) -> Tables:
 
 
 def test_live_throughput_restarts_and_ignores_replayed_files(spark, sf001, scratch):
-    src = f"{scratch}/src"
-    _split(sf001, src, "order_log", 4, repeat=False)
-    root = f"{scratch}/live"
+    src, root = f"{scratch}/src", f"{scratch}/live"
+    _split(sf001, src, "order_log", 4, repeat=False, arrival="received_at")
+    os.rename(f"{src}/order_log.parquet/part-003.parquet", f"{scratch}/last")
     live.live_throughput(spark, src, root=root, max_files=1)
-    _split(sf001, src, "order_log", 4, repeat=True)
+    os.rename(f"{scratch}/last", f"{src}/order_log.parquet/part-003.parquet")
+    shutil.copy(f"{src}/order_log.parquet/part-000.parquet", f"{src}/order_log.parquet/part-999.parquet")
     out = live.live_throughput(spark, src, root=root, max_files=1)
     assert_matches(out, sf001, live.LIVE_THROUGHPUT_SQL)
 
 
 def test_live_daily_revenue_matches_batch_over_many_batches(spark, sf001, scratch):
     src = f"{scratch}/src"
-    _split(sf001, src, "doc_headers", 3)
+    _split(sf001, src, "doc_headers", 3, arrival="created_at")
     out = live.live_daily_revenue(spark, src, root=f"{scratch}/live", max_files=1)
     assert_matches(out, sf001, live.LIVE_DAILY_REVENUE_SQL)
 
 
+def test_live_daily_revenue_takes_back_cancelled_orders(spark, scratch):
+    """Orders arrive up to 14 days late, are cancelled afterwards, and come twice."""
+    first, second = header(1, 500, "2025-03-20", "10", "1"), header(2, 502, "2025-03-06", "20", "2")
+    gone = header(3, 501, "2025-03-19", "40", "4", cancelled_at=ts("2025-03-19 12:00:00"))
+    cancelled = {**first, "cancelled_at": ts("2025-04-01 09:00:00")}
+    later = header(4, 503, "2025-04-02", "80", "8")
+    files = [[first], [second, gone, first], [later, cancelled], [second, cancelled, gone]]
+    for k, rows in enumerate(files):
+        frame(spark, "doc_headers", rows).coalesce(1).write.mode("append").parquet(f"{scratch}/src/doc_headers.parquet")
+        out = live.live_daily_revenue(spark, f"{scratch}/src", root=f"{scratch}/live")
+        if k == 1:
+            assert {r.doc_date: r.n_orders for r in out.collect()} == {day("2025-03-20"): 1, day("2025-03-06"): 1}
+    assert sorted(map(tuple, out.collect())) == [
+        (day("2025-03-06"), 1, D("20.00"), D("18.00")), (day("2025-04-02"), 1, D("80.00"), D("72.00")),
+    ]
+
+
 def test_live_stalled_orders_matches_batch_over_many_batches(spark, sf001, scratch):
     src = f"{scratch}/src"
     _split(sf001, src, "order_log", 3)
