@@ -88,7 +88,7 @@ def allocated_ledger(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> Da
 def income_statement(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
     """Year income statement: revenue per sales channel, cost of goods (negative),
     and signed settled totals per ledger category."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     o = sales_orders(t.doc_headers, C.SALES_OPS, start, end, None)
     revenue = o.groupBy("op").agg(money(F.sum(F.col("total") - F.col("freight"))).alias("amount")).select(
         F.lit("REVENUE").alias("section"), F.col("op").cast("string").alias("label"), "amount"
@@ -173,7 +173,7 @@ def trace_payment(spark, source, *, ref: str | None = None) -> DataFrame:
 
 def invoice_tax(spark, source, *, start=M0, end=M1) -> DataFrame:
     """Tax base and tax of approved invoices from their headers and from their non-kit lines."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     inv = t.doc_headers.filter(
         (F.col("op") == C.INVOICE_OP) & (code("einvoice_state") == "A") & F.col("cancelled_at").isNull() & in_period("doc_date", start, end)
     ).select("doc_id", F.col("tax_base").alias("header_base"), F.col("tax").alias("header_tax"))
@@ -204,7 +204,7 @@ def invoice_approval(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> Da
 
 def tax_assessment(spark, source, *, start=M0, end=M1) -> DataFrame:
     """Tax debit on outgoing invoices and credit on purchase receipts per operation and partner state."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     d = t.doc_headers.filter(
         F.col("cancelled_at").isNull() & (F.col("confirmed") == True) & in_period("doc_date", start, end)
         & F.col("op").isin(C.INVOICE_OP, *C.RECEIPT_OPS)

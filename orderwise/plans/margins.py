@@ -70,7 +70,7 @@ def royalties(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame
     """Author royalties per author and product on invoiced sales: percent of gross
     line value (kind P) or amount per unit (kind V); gifts and the author's own
     purchases are left out."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     inv = t.doc_headers.filter(
         (F.col("op") == C.INVOICE_OP) & F.col("cancelled_at").isNull() & (F.col("confirmed") == True)
         & in_period("doc_date", start, end) & ~F.coalesce(F.col("is_gift"), F.lit(False))
@@ -89,7 +89,7 @@ def royalties(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame
 def royalties_order_basis(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
     """Author royalties per author and product on paid sales orders, before invoicing;
     rounded once on the sums. Gifts and the author's own purchases count."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     orders = sales_orders(t.doc_headers, C.ORDER_OPS, start, end, None).filter(paid()).select("doc_id")
     authored = _author_products(t).filter(F.col("kind").isin("P", "V") & F.col("rate").isNotNull())
     per = t.doc_lines.select("doc_id", "product_id", "qty", "total").join(orders, "doc_id", "left_semi").groupBy("product_id").agg(
@@ -102,7 +102,7 @@ def royalties_order_basis(spark, source, *, start=C.YEAR_START, end=C.YEAR_END)
 
 def order_margin_lines(spark, source, *, doc_id: int | None = None, start=M0, end=M1) -> DataFrame:
     """The lines behind each sales order's margin: price, quantity, value and current cost."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     orders = sales_orders(t.doc_headers, C.SALES_OPS, start, end, None).select("doc_id")
     if doc_id is not None:
         orders = orders.filter(F.col("doc_id") == doc_id)
@@ -126,7 +126,7 @@ def royalty_rate_card(spark, source) -> DataFrame:
 
 def order_margin(spark, source, *, start=M0, end=M1) -> DataFrame:
     """Per sales order: cost at current cost, margin and markup on goods and on total."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     o = sales_orders(t.doc_headers, C.SALES_OPS, start, end, None).select("doc_id", "total", "freight")
     lines = t.doc_lines.filter(not_kit_line()).select("doc_id", "product_id", "qty").join(o.select("doc_id"), "doc_id", "left_semi")
     costed = lines.join(current_cost(t), "product_id", "left")
@@ -190,7 +190,7 @@ def kit_profitability(spark, source, *, tax_a: bool = True, tax_b: bool = True,
 
 def brand_margin(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
     """Per brand: value sold against value bought and against cost of goods sold."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     h = t.doc_headers.filter(in_period("doc_date", start, end))
     sales = sales_orders(h, C.SALES_OPS, None, None, None).select("doc_id", F.lit("S").alias("_side"))
     receipts = h.filter(F.col("op").isin(list(C.RECEIPT_OPS))).select("doc_id", F.lit("B").alias("_side"))

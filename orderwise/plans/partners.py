@@ -17,7 +17,7 @@ from orderwise.operators.catalogue import current_price
 from orderwise.operators.graph import connected_groups
 from orderwise.operators.relational import global_rank
 from orderwise.session import stored, work_dir
-from orderwise.sources.snapshots import write_snapshot, write_tables
+from orderwise.sources.snapshots import Replaced, write_snapshot, write_tables
 from orderwise.sources.tables import MONEY, SCHEMAS, tables
 
 # Cut lengths of sign-up text fields (the target columns hold one character less
@@ -187,10 +187,11 @@ def import_subscriptions(spark, source, *, out: str | None = None) -> DataFrame:
         "pending", F.when(F.col("_done") == True, F.lit(False)).otherwise(F.col("pending"))
     ).drop("_done")
     write_tables({"signup_import_rejects": rejects}, path)
+    none = spark.createDataFrame([], "doc_id long")
     write_snapshot(spark, t, {
         "partners": t.partners.unionByName(new_partners),
-        "doc_headers": t.doc_headers.unionByName(headers),
-        "doc_lines": t.doc_lines.unionByName(lines),
+        "doc_headers": Replaced(none, headers),
+        "doc_lines": Replaced(none, lines),
         "signup_requests": signups,
     }, path)
     return done
@@ -271,12 +272,13 @@ def merge_partners(spark, source, *, mapping: DataFrame | None = None, out: str
     rejected = rejected.unionByName(unknown)
     swap = good.select(F.col("duplicate_id").alias("partner_id"), F.col("survivor_id").alias("_to"))
 
-    def repoint(df: DataFrame) -> DataFrame:
+    def repoint(df: DataFrame, how: str) -> DataFrame:
         cols = df.columns
-        return df.join(swap, "partner_id", "left").withColumn("partner_id", F.coalesce("_to", "partner_id")).select(*cols)
+        return df.join(swap, "partner_id", how).withColumn("partner_id", F.coalesce("_to", "partner_id")).select(*cols)
 
     partners = t.partners.join(swap, "partner_id", "left_anti")
-    headers, entries = repoint(t.doc_headers), repoint(t.ledger_entries)
+    moved, entries = repoint(t.doc_headers, "inner"), repoint(t.ledger_entries, "left")
+    headers = Replaced(moved.select("doc_id"), moved)
     write_tables({"merge_rejects": rejected}, path)
     new = write_snapshot(spark, t, {"partners": partners, "doc_headers": headers, "ledger_entries": entries}, path)
     docs = new.doc_headers.filter(F.col("partner_id").isNotNull()).groupBy("partner_id").agg(F.count(F.lit(1)).alias("n_docs"))
@@ -306,9 +308,8 @@ def backfill_partners(spark, source, *, out: str | None = None) -> DataFrame:
     write_tables({"backfill_result": result}, path)
     result = spark.read.parquet(f"{path}/backfill_result.parquet")
     fill = result.filter("filled").select("doc_id", F.col("partner_id").alias("_fill"))
-    cols = h.columns
-    headers = h.join(fill, "doc_id", "left").withColumn("partner_id", F.coalesce("partner_id", "_fill")).select(*cols)
-    write_snapshot(spark, t, {"doc_headers": headers}, path)
+    filled = h.join(fill, "doc_id").withColumn("partner_id", F.col("_fill")).select(*h.columns)
+    write_snapshot(spark, t, {"doc_headers": Replaced(fill.select("doc_id"), filled)}, path)
     return result
 
 

@@ -49,7 +49,7 @@ def sales_by_seller(
     spark, source, *, ops=C.SALES_OPS, start=Y0, end=Y1, states=C.DEFAULT_PAY_STATES, supervisor_id=None
 ) -> DataFrame:
     """Revenue per seller (seller 22 left out); NULL seller is one row."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     o = sales_orders(t.doc_headers, ops, start, end, states)
     o = o.filter(F.col("seller_id").isNull() | (F.col("seller_id") != C.EXCLUDED_SELLER))
     per = o.groupBy("seller_id").agg(
@@ -67,7 +67,7 @@ def sales_by_product(
 ) -> DataFrame:
     """Quantity, line count, net value and orders per product (sold lines only),
     or per product group over sold and component lines with ``by='group'``."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     orders = sales_orders(t.doc_headers, ops, start, end, states).select("doc_id")
     roles = [C.SOLD_ROLE] if by == "product" else [C.SOLD_ROLE, C.COMPONENT_ROLE]
     lines = t.doc_lines.filter(code("role").isin(roles)).join(orders, "doc_id", "left_semi")
@@ -90,8 +90,9 @@ def best_sellers(
 ) -> DataFrame:
     """Top ``k`` products by quantity, kit components counted, ties by product id."""
     t = tables(spark, source)
-    orders = sales_orders(t.doc_headers, ops, start, end, states).select("doc_id")
-    lines = t.doc_lines.filter(code("role").isin(C.SOLD_ROLE, C.COMPONENT_ROLE) & not_kit_line()).join(
+    sold = t.between(start, end)
+    orders = sales_orders(sold.doc_headers, ops, start, end, states).select("doc_id")
+    lines = sold.doc_lines.filter(code("role").isin(C.SOLD_ROLE, C.COMPONENT_ROLE) & not_kit_line()).join(
         orders, "doc_id", "left_semi"
     )
     if supplier is not None:
@@ -142,7 +143,7 @@ def payment_mix(
 
 def sales_by_referral(spark, source, *, ops=C.SALES_OPS, start=Y0, end=Y1, states=C.DEFAULT_PAY_STATES) -> DataFrame:
     """Revenue and orders by how the customer heard of the shop."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     o = sales_orders(t.doc_headers, ops, start, end, states)
     per_partner = o.groupBy("partner_id").agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("rev"))
     partners = t.partners.select("partner_id", code("referral").alias("referral"))
@@ -207,7 +208,7 @@ def compare_periods(
 
 def marketplace_sales(spark, source, *, channels: Iterable[str] | None = None, start=Y0, end=Y1) -> DataFrame:
     """Web orders of affiliate sellers per marketplace channel and day."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     o = sales_orders(t.doc_headers, [C.WEB_OP], start, end, None)
     per = o.groupBy("seller_id", "doc_date").agg(
         F.count(F.lit(1)).alias("n"), F.sum("total").alias("rev"), F.sum(F.col("total") - F.col("freight")).alias("goods")
@@ -273,7 +274,7 @@ def cancellations_by_seller(spark, source, *, start=Y0, end=Y1, ops=C.SALES_OPS)
 
 def cancelled_products(spark, source, *, ops=C.SALES_OPS, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
     """Orders cancelled for non-payment by product (kind PRODUCT) and by order day (kind DAY)."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     orders = sales_orders(t.doc_headers, ops, start, end, None, live=False).filter(code("cancel_reason") == "NON-PAYMENT").select("doc_id", "doc_date")
     lines = t.doc_lines.filter(code("role") == C.SOLD_ROLE).select("doc_id", "product_id", "qty", (F.col("total") - F.col("discount")).alias("value"))
     rows = orders.join(lines, "doc_id", "left")
@@ -288,7 +289,7 @@ def cancelled_products(spark, source, *, ops=C.SALES_OPS, start=C.YEAR_START, en
 
 def channel_products(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
     """Products sold through each marketplace channel and through each web campaign."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     web = sales_orders(t.doc_headers, [C.WEB_OP], start, end, None)
     sellers = t.sellers.select("seller_id", code("affiliate").alias("affiliate"))
     web = web.join(sellers, "seller_id", "left")
@@ -339,7 +340,7 @@ def gross_vs_cancelled(spark, source, *, start=Y0, end=Y1) -> DataFrame:
 
 def seller_orders(spark, source, *, seller_id=C.WEB_SELLER, start=Y0, end=Y1, state: str = "live") -> DataFrame:
     """One seller's live or cancelled orders with terms and header and line discounts."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     o = sales_orders(t.doc_headers, C.SALES_OPS, start, end, None, live=(state == "live"))
     o = o.filter(F.col("seller_id") == seller_id)
     line_disc = t.doc_lines.join(o.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.sum("discount").alias("_ld"))
@@ -368,7 +369,7 @@ def buyer_audience(
 ) -> DataFrame:
     """Distinct buyers of a product with contacts and address (the generic consumer
     left out); a buyer missing from the partner table keeps its id with empty contacts."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     o = sales_orders(t.doc_headers, C.SALES_OPS, start, end, None)
     o = o.filter(F.col("partner_id").isNotNull() & (F.col("partner_id") != C.GENERIC_PARTNER))
     lines = t.doc_lines.filter((F.col("product_id") == product_id) & code("role").isin(C.SOLD_ROLE, C.COMPONENT_ROLE))

@@ -122,7 +122,7 @@ def assortment(spark, source) -> DataFrame:
 
 def supplier_products(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
     """What was bought from each supplier per month and product, with cost, tax and mean unit cost."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     receipts = docs_of(t.doc_headers, C.RECEIPT_OPS).filter(in_period("doc_date", start, end))
     receipts = receipts.select("doc_id", "partner_id", F.date_format("doc_date", "yyyy-MM").alias("month"))
     lines = t.doc_lines.select("doc_id", "product_id", "qty", "total", "tax").join(receipts, "doc_id")
@@ -234,7 +234,7 @@ def stock_movements(spark, source, *, since: dt.date = dt.date(2025, 10, 1)) ->
 
 def supplier_purchases(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
     """Purchase spend and taxes per supplier and month."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     r = docs_of(t.doc_headers, C.RECEIPT_OPS).filter(in_period("doc_date", start, end))
     per = r.groupBy("partner_id", F.date_format("doc_date", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("n_docs"), money(F.sum("total")).alias("spend"), money(F.sum("tax")).alias("tax")
@@ -258,7 +258,7 @@ def expected_receipts(spark, source, *, day: dt.date = C.YEAR_END) -> DataFrame:
 def internal_consumption(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
     """Cost of undelivered requisitions and of discarded goods per operation and
     requester, with per-operation subtotals and a grand total (``rollup``)."""
-    t = tables(spark, source)
+    t = tables(spark, source).between(start, end)
     h = docs_of(t.doc_headers, [C.REQUISITION_OP, C.DISCARD_OP]).filter(in_period("doc_date", start, end)).select("doc_id", "op", "seller_id")
     rows = t.doc_lines.select("doc_id", "qty", "delivered_qty", "unit_price").join(h, "doc_id")
     left = F.col("qty") - F.col("delivered_qty")

@@ -7,10 +7,17 @@ and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass, field
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderwise.sources.monthly import MONTHLY, read_months
+
 MONEY = T.DecimalType(18, 2)
 NUM = T.DecimalType(18, 4)
 TS = T.TimestampNTZType()
@@ -103,22 +110,57 @@ def load(spark: SparkSession, base: str, name: str, fmt: str = "parquet", path:
 
 
 MANIFEST = "_manifest"
+# Written before the first table of a snapshot; a folder with this mark but no manifest is not complete.
+STARTED = "_started"
+MANIFEST_SCHEMA = "name string, path string, month string, buckets int"
 
 
-def read_manifest(spark: SparkSession, base: str) -> dict[str, str]:
-    """Table locations recorded by a snapshot folder (empty for a plain folder).
+class IncompleteSnapshot(ValueError):
+    """A snapshot folder whose writing has not ended."""
 
-    A snapshot holds only the tables a job changed; its manifest points at the
-    unchanged tables in the folder it was derived from. The manifest has one
-    row per table, so collecting it is bounded by the table count.
-    """
+
+@dataclass
+class Manifest:
+    """Where a snapshot's tables lie: one path each, or one per month with the number of buckets."""
+
+    paths: dict[str, str] = field(default_factory=dict)
+    months: dict[str, dict[str, str]] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
+
+    def rows(self) -> list[tuple]:
+        monthly = [(name, path, month, self.buckets[name]) for name, months in self.months.items() for month, path in months.items()]
+        return [(name, path, None, None) for name, path in self.paths.items()] + monthly
+
+
+def _lines(spark: SparkSession, path: str, schema: str) -> list | None:
+    """The few rows of a JSON folder, or None without one."""
     try:
-        rows = spark.read.schema("name string, path string").json(f"{base.rstrip('/')}/{MANIFEST}").collect()
+        return spark.read.schema(schema).json(path).collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return {}
-    return {r["name"]: r["path"] for r in rows}
+        return None
+
+
+def read_manifest(spark: SparkSession, base: str) -> Manifest:
+    """Table locations recorded by a snapshot folder (none for a plain folder).
+
+    A snapshot holds only what a job changed; its manifest points at the rest in the
+    folders it was derived from. It has one row per table, or per month of a table, so
+    collecting it is bounded. A snapshot that was not written to its end is an error.
+    """
+    base = base.rstrip("/")
+    rows = _lines(spark, f"{base}/{MANIFEST}", MANIFEST_SCHEMA)
+    if rows is None and _lines(spark, f"{base}/{STARTED}", "job string") is not None:
+        raise IncompleteSnapshot(f"{base} was not written to its end")
+    found = Manifest()
+    for name, path, month, buckets in rows or []:
+        if month is None:
+            found.paths[name] = path
+        else:
+            found.months.setdefault(name, {})[month] = path
+            found.buckets[name] = buckets
+    return found
 
 
 class Tables:
@@ -131,20 +173,44 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, base: str | None = None, frames: dict[str, DataFrame] | None = None,
-                 paths: dict[str, str] | None = None):
+                 manifest: Manifest | None = None):
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._given = set(self._frames)
-        self._paths: dict[str, str] | None = paths
+        self._manifest = manifest
+
+    @property
+    def manifest(self) -> Manifest:
+        if self._manifest is None:
+            self._manifest = read_manifest(self.spark, self.base) if self.base else Manifest()
+        return self._manifest
 
     def path_of(self, name: str) -> str | None:
-        """Where table ``name`` is stored, or None for a table given as a DataFrame."""
-        if name in self._given or self.base is None:
+        """Where table ``name`` is stored, or None for a table given as a DataFrame or stored by month."""
+        if name in self._given or self.base is None or name in self.manifest.months:
             return None
-        if self._paths is None:
-            self._paths = read_manifest(self.spark, self.base)
-        return self._paths.get(name, f"{self.base.rstrip('/')}/{name}.parquet")
+        return self.manifest.paths.get(name, f"{self.base.rstrip('/')}/{name}.parquet")
+
+    def is_monthly(self, name: str) -> bool:
+        return name not in self._given and name in self.manifest.months
+
+    def with_month(self, name: str) -> DataFrame:
+        """A table stored by month, with its column ``month``."""
+        return read_months(self.spark, SCHEMAS[name], self.manifest.months[name], self.manifest.buckets[name])
+
+    def between(self, start: dt.date | None, end: dt.date | None) -> "Tables":
+        """This bundle for reports on documents dated from ``start`` to ``end``: of headers and lines
+        stored by month, only the months of that period are read. Other tables stay as they are."""
+        frames = {}
+        for name in filter(self.is_monthly, MONTHLY):
+            rows = self.with_month(name)
+            if start is not None:
+                rows = rows.filter(F.col("month") >= f"{start:%Y-%m}")
+            if end is not None:
+                rows = rows.filter(F.col("month") <= f"{end:%Y-%m}")
+            frames[name] = rows.select(*SCHEMAS[name].names)
+        return self.replace(**frames) if frames else self
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS and name not in OPTIONAL_SCHEMAS:
@@ -153,7 +219,10 @@ class Tables:
         if name not in frames:
             if self.base is None:
                 raise KeyError(f"table {name} is not in this bundle")
-            frames[name] = load(self.spark, self.base, name, path=self.path_of(name))
+            if self.is_monthly(name):
+                frames[name] = self.with_month(name).select(*SCHEMAS[name].names)
+            else:
+                frames[name] = load(self.spark, self.base, name, path=self.path_of(name))
         return frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -161,21 +230,33 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         given = {k: v for k, v in self._frames.items() if k in self._given}
-        out = Tables(self.spark, self.base, {**given, **frames}, self._paths)
+        out = Tables(self.spark, self.base, {**given, **frames}, self._manifest)
         return out
 
 
+def _has(bundle: Tables, name: str) -> bool:
+    """Whether a data set has the optional table ``name``."""
+    try:
+        bundle[name].schema
+        return True
+    except KeyError:
+        return False
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def combine_sources(spark: SparkSession, *sources: "str | Tables") -> Tables:
-    """One bundle over several data sets with the same tables (for example a
-    second company database): each table is the union of its copies."""
+    """One bundle over several data sets with the same tables (for example a second company
+    database): each table is the union of its copies. An optional table comes from the data
+    sets that have it."""
     bundles = [tables(spark, s) for s in sources]
     frames = {}
-    for name in SCHEMAS:
-        parts = [b[name] for b in bundles]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        frames[name] = out
+    for name in (*SCHEMAS, *OPTIONAL_SCHEMAS):
+        parts = [b[name] for b in bundles if name in SCHEMAS or _has(b, name)]
+        if parts:
+            frames[name] = reduce(DataFrame.unionByName, parts)
     return Tables(spark, frames=frames)
 
 
