@@ -6,11 +6,13 @@ scalar function evaluated per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwise import config as C
-from orderwise.functions.columns import clean, code, glob_to_like
+from orderwise.functions.columns import clean, code, glob_to_like, on_days
 from orderwise.operators.relational import top_of_key
 from orderwise.sources.tables import NUM, Tables, tables
 
@@ -182,38 +184,33 @@ WHERE trim(name) ILIKE '%yarn%blue%' OR trim(complement) ILIKE '%yarn%blue%' OR
 """
 
 
-def catalogue_changes(spark, source) -> DataFrame:
-    """Catalogue price changes per kind (COST, PRICE) and day: distinct products
-    changed, rows changed, and how many of those products had their last change
-    of that kind on that day. The change log is the price history (one row per
-    change, exact repeats counted once)."""
-    t = tables(spark, source)
-    changes = t.price_history.select("product_id", code("kind").alias("kind"), "valid_from").filter(
-        F.col("kind").isin("COST", "PRICE")
-    ).distinct().withColumn("day", F.to_date("valid_from"))
-    last = changes.groupBy("product_id", "kind").agg(F.max("valid_from").alias("_last"))
-    flagged = changes.join(last, ["product_id", "kind"]).withColumn("_is_last", F.col("valid_from") == F.col("_last"))
-    return flagged.groupBy("kind", "day").agg(
-        F.countDistinct("product_id").alias("n_products"),
-        F.count(F.lit(1)).alias("n_changes"),
-        F.countDistinct(F.when(F.col("_is_last"), F.col("product_id"))).alias("n_last"),
-    )
-
+def catalogue_changes(spark, source, *, start: dt.date = C.YEAR_START, end: dt.date = C.YEAR_END) -> DataFrame:
+    """Changes of product data from ``start`` to ``end``, as the price history logs them.
 
-def last_catalogue_changes(spark, source) -> DataFrame:
-    """The last change of each product per kind, with the product's display name."""
-    t = tables(spark, source)
-    changes = t.price_history.select("product_id", code("kind").alias("kind"), "valid_from").filter(F.col("kind").isin("COST", "PRICE"))
-    last = changes.groupBy("product_id", "kind").agg(F.max("valid_from").alias("last_change"))
-    names = t.products.select("product_id", display_name().alias("name"))
-    return last.join(names, "product_id", "left")
+    One row per kind and product with its last change (section PRODUCT), per kind and day with the
+    products changed (DAY), and per kind (KIND). Repeated log rows count once.
+    """
+    log = tables(spark, source).price_history.filter(on_days("valid_from", start, end)).select(
+        code("kind").alias("kind"), "product_id", F.to_date("valid_from").alias("day"), "valid_from"
+    )
+    # One row per product and day is enough for all three sections.
+    daily = log.groupBy("kind", "product_id", "day").agg(F.max("valid_from").alias("valid_from"))
+    kind, product, day = F.col("kind"), F.col("product_id"), F.col("day")
+    rows = daily.withColumn("changed", product).groupingSets([[kind, product], [kind, day], [kind]], kind, product, day).agg(
+        F.grouping("product_id").alias("_no_product"), F.grouping("day").alias("_no_day"),
+        F.max("valid_from").alias("last_change"), F.countDistinct("changed").alias("n_products"),
+    )
+    section = F.when(F.col("_no_product") == 0, "PRODUCT").when(F.col("_no_day") == 0, "DAY").otherwise("KIND")
+    return rows.select(section.alias("section"), "kind", "product_id", "day", "last_change", "n_products")
 
 
 CATALOGUE_CHANGES_SQL = """
 WITH c AS (
-  SELECT DISTINCT product_id, upper(trim(kind)) AS kind, valid_from FROM price_history WHERE upper(trim(kind)) IN ('COST', 'PRICE')
-), l AS (SELECT product_id, kind, max(valid_from) AS last FROM c GROUP BY ALL)
-SELECT c.kind, CAST(c.valid_from AS DATE) AS day, count(DISTINCT c.product_id)::BIGINT AS n_products, count(*)::BIGINT AS n_changes,
-       count(DISTINCT c.product_id) FILTER (WHERE c.valid_from = l.last)::BIGINT AS n_last
-FROM c JOIN l USING (product_id, kind) GROUP BY 1, 2
+  SELECT upper(trim(kind)) AS kind, product_id, CAST(valid_from AS DATE) AS day, valid_from FROM price_history
+  WHERE valid_from >= DATE '2025-01-01' AND valid_from < DATE '2026-01-01'
+)
+SELECT 'PRODUCT' AS section, kind, product_id, CAST(NULL AS DATE) AS day, max(valid_from) AS last_change, 1::BIGINT AS n_products
+FROM c GROUP BY kind, product_id
+UNION ALL SELECT 'DAY', kind, NULL, day, max(valid_from), count(DISTINCT product_id) FROM c GROUP BY kind, day
+UNION ALL SELECT 'KIND', kind, NULL, NULL, max(valid_from), count(DISTINCT product_id) FROM c GROUP BY kind
 """

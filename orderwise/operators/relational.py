@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,12 +193,40 @@ def delete_where(target: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> D
     return target.join(doomed.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Keys present in either image of a change set (inserted, updated or deleted
-    rows), as a full outer join of the two images."""
-    b = before.select(F.col(key).alias("_b"))
-    a = after.select(F.col(key).alias("_a"))
-    return b.join(a, b["_b"] == a["_a"], "full").select(F.coalesce("_a", "_b").alias(key)).distinct()
+def compare_states(before: DataFrame, after: DataFrame, key: str, missing: dict[str, Column] | None = None) -> DataFrame:
+    """What differs between two states of a table with one row per ``key``.
+
+    Returns ``key, change`` (ADDED, REMOVED or CHANGED) and a flag ``<column>_changed`` for every other
+    column of ``before``; equal rows are left out. NULLs equal each other. A row that is missing in one
+    state counts there with the values of ``missing``, else NULL. Only a hash of each value is shuffled.
+    """
+    columns, missing = [c for c in before.columns if c != key], missing or {}
+    mark = lambda value: F.sha2(F.to_json(F.struct(value.alias("v"))), 256)
+    hashed = lambda df, side: df.select(F.col(key), F.struct(*[mark(F.col(c)).alias(c) for c in columns]).alias(side))
+    both = hashed(before, "_before").join(hashed(after, "_after"), key, "full")
+    value = lambda side, c: F.when(F.col(side).isNull(), mark(missing.get(c, F.lit(None)))).otherwise(F.col(side)[c])
+    change = F.when(F.col("_before").isNull(), "ADDED").when(F.col("_after").isNull(), "REMOVED").otherwise("CHANGED")
+    rows = both.select(key, change.alias("change"), *[(value("_before", c) != value("_after", c)).alias(f"{c}_changed") for c in columns])
+    same = reduce(lambda a, b: a & b, [~F.col(f"{c}_changed") for c in columns], F.lit(True))
+    return rows.filter((F.col("change") != "CHANGED") | ~same)
+
+
+def as_of_join(facts: DataFrame, versions: DataFrame, key: str, day: str, since: str, value: str) -> DataFrame:
+    """``facts`` plus the ``value`` that was valid for their ``key`` on their ``day``: the one of the latest
+    ``since`` on or before that day, the greatest on a tie, NULL if there is none.
+
+    Facts are first reduced to the days each key is asked for. Those days and the versions are
+    put in order per key, where the last version seen is the valid one, and the result is joined
+    back by key and day. So no range join is planned, and a key on very many facts
+    still has at most two rows per day in its window.
+    """
+    asked = facts.select(key, F.col(day).alias("_day")).distinct().withColumns({"_asked": F.lit(True), "_value": F.lit(None).cast(versions.schema[value].dataType)})
+    known = versions.filter(F.col(since).isNotNull()).groupBy(key, F.to_date(since).alias("_day")).agg(F.max(F.struct(since, value)).alias("_top"))
+    known = known.select(key, "_day", F.lit(False).alias("_asked"), F.col("_top")[value].alias("_value"))
+    so_far = Window.partitionBy(key).orderBy("_day", "_asked")
+    valid = asked.unionByName(known).withColumn(value, F.last("_value", ignorenulls=True).over(so_far)).filter("_asked")
+    valid = valid.select(F.col(key).alias("_key"), F.col("_day"), value)
+    return facts.join(valid, (facts[key] == F.col("_key")) & (facts[day] == F.col("_day")), "left").drop("_key", "_day")
 
 
 def version_join(fact: DataFrame, dim: DataFrame, code: str, version: str, how: str = "left") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,3 +85,38 @@ SELECT doc_id, total, n AS n_entries, CAST(billed AS DECIMAL(18,2)) AS billed, C
        live AND paid <> (received >= total) AS state_conflict
 FROM o
 """
+
+
+def barter_statement(spark, source, *, start: dt.date = C.YEAR_START, end: dt.date = C.YEAR_END) -> DataFrame:
+    """Barter account of every partner from ``start`` to ``end``: opening balance, credit for goods given to it,
+    debit for goods taken from it, and closing balance. Confirmed documents count at the day they are due."""
+    docs = tables(spark, source).barter_documents.filter(
+        (F.col("confirmed") == True) & F.col("partner_id").isNotNull() & F.col("op").isin(C.BARTER_GIVEN_OP, C.BARTER_TAKEN_OP) & (F.col("due_date") <= F.lit(end))
+    )
+    worth = F.aggregate(
+        "lines", F.lit(0).cast("decimal(38,8)"),
+        lambda total, item: (total + F.coalesce(item["qty"] * item["unit_price"], F.lit(0))).cast("decimal(38,8)"),
+    )
+    rows = docs.select("partner_id", round_money(F.coalesce(worth, F.lit(0))).alias("value"), (F.col("op") == C.BARTER_GIVEN_OP).alias("credit"), (F.col("due_date") < F.lit(start)).alias("past"))
+    total = lambda when, value=F.col("value"): money(F.coalesce(F.sum(F.when(when, value)), F.lit(0)))
+    signed = F.when(F.col("credit"), F.col("value")).otherwise(-F.col("value"))
+    per = rows.groupBy("partner_id").agg(
+        total(F.col("past"), signed).alias("opening"), total(~F.col("past") & F.col("credit")).alias("credit"), total(~F.col("past") & ~F.col("credit")).alias("debit")
+    )
+    return per.withColumn("closing", money(F.col("opening") + F.col("credit") - F.col("debit")))
+
+
+BARTER_STATEMENT_SQL = """
+WITH d AS (
+  SELECT barter_id, partner_id, op, due_date, unnest(CASE WHEN len(lines) > 0 THEN lines ELSE [NULL] END) AS l
+  FROM barter_documents WHERE confirmed AND partner_id IS NOT NULL AND op IN (507, 57) AND due_date <= DATE '2025-12-31'
+), v AS (
+  SELECT barter_id, partner_id, due_date < DATE '2025-01-01' AS past, op = 507 AS credit, round(coalesce(sum(l.qty * l.unit_price), 0), 2) AS value
+  FROM d GROUP BY ALL
+), p AS (
+  SELECT partner_id, coalesce(sum(CASE WHEN credit THEN value ELSE -value END) FILTER (WHERE past), 0) AS o,
+         coalesce(sum(value) FILTER (WHERE NOT past AND credit), 0) AS c, coalesce(sum(value) FILTER (WHERE NOT past AND NOT credit), 0) AS d
+  FROM v GROUP BY partner_id
+)
+SELECT partner_id, CAST(o AS DECIMAL(18,2)) AS opening, CAST(c AS DECIMAL(18,2)) AS credit, CAST(d AS DECIMAL(18,2)) AS debit, CAST(o + c - d AS DECIMAL(18,2)) AS closing FROM p
+"""

@@ -157,17 +157,21 @@ def payment_exceptions(spark, source, *, as_of: dt.date = C.YEAR_END) -> DataFra
     )
 
 
-def trace_payment(spark, source, *, ref: str | None = None) -> DataFrame:
-    """Ledger entries behind a bank slip reference (compared trimmed, leading zeros
-    kept) with their order's date and whether it was cancelled; ``ref=None`` traces
-    every entry that carries a reference."""
+def trace_payment(spark, source, *, ref: str = "") -> DataFrame:
+    """The order behind a bank slip reference and all entries of that order.
+
+    An entry matches when its reference contains ``ref`` (trimmed, leading zeros kept; an empty text
+    matches every reference). Matching entries come with all other entries of the same
+    document, its date and whether it was cancelled.
+    """
     t = tables(spark, source)
-    e = t.ledger_entries.filter(F.col("bank_ref").isNotNull())
-    if ref is not None:
-        e = e.filter(clean("bank_ref") == F.lit(ref.strip()))
-    docs = t.doc_headers.select("doc_id", F.col("doc_date").alias("order_date"), F.col("cancelled_at").isNotNull().alias("cancelled"))
-    return e.join(docs, "doc_id", "left").select(
-        "entry_id", "doc_id", "partner_id", "amount", "settled_at", "order_date", "cancelled"
+    matching = F.coalesce(F.contains("bank_ref", F.lit(ref.strip())), F.lit(False))
+    entries = t.ledger_entries.withColumn("_found", matching)
+    orders = entries.filter("_found and doc_id is not null").select("doc_id", F.lit(True).alias("_order")).distinct()
+    found = entries.join(orders, "doc_id", "left").filter("_found or _order")
+    docs = t.doc_headers.select("doc_id", F.col("doc_date").alias("order_date"), F.col("cancelled_at").isNotNull().alias("_cancelled"))
+    return found.join(docs, "doc_id", "left").select(
+        "entry_id", "doc_id", "partner_id", "amount", "settled_at", "order_date", F.coalesce("_cancelled", F.lit(False)).alias("cancelled")
     )
 
 
@@ -370,10 +374,9 @@ FROM ledger_entries WHERE sign = 1 AND settled_amount < amount
 """
 
 TRACE_PAYMENT_SQL = """
-SELECT e.entry_id, e.doc_id, e.partner_id, e.amount, e.settled_at, h.doc_date AS order_date,
-       CASE WHEN h.doc_id IS NULL THEN NULL ELSE h.cancelled_at IS NOT NULL END AS cancelled
+SELECT e.entry_id, e.doc_id, e.partner_id, e.amount, e.settled_at, h.doc_date AS order_date, h.cancelled_at IS NOT NULL AS cancelled
 FROM ledger_entries e LEFT JOIN doc_headers h USING (doc_id)
-WHERE e.bank_ref IS NOT NULL
+WHERE e.bank_ref IS NOT NULL OR e.doc_id IN (SELECT doc_id FROM ledger_entries WHERE bank_ref IS NOT NULL AND doc_id IS NOT NULL)
 """
 
 INVOICE_TAX_SQL = """

@@ -18,6 +18,7 @@ from orderwise.functions.columns import (
 )
 from orderwise.functions.filters import paid, sales_orders
 from orderwise.operators.catalogue import AVAILABLE_STOCK_SQL, availability, current_cost, current_price, display_name
+from orderwise.operators.relational import as_of_join
 from orderwise.sources.tables import MONEY, NUM, tables
 
 M0, M1 = C.MONTH_START, C.MONTH_END
@@ -188,6 +189,29 @@ def kit_profitability(spark, source, *, tax_a: bool = True, tax_b: bool = True,
     )
 
 
+def invoice_margin(spark, source) -> DataFrame:
+    """Margin and markup of every live invoice on its invoiced value, at the costs that were valid
+    on the day of its order. Costs that take effect later never change it."""
+    t = tables(spark, source)
+    invoices = t.doc_headers.filter((F.col("op") == C.INVOICE_OP) & F.col("cancelled_at").isNull())
+    orders = t.doc_headers.select(F.col("doc_id").alias("root_id"), F.col("doc_date").alias("_ordered"))
+    invoices = invoices.join(orders, "root_id", "left").select(
+        "doc_id", F.coalesce("_ordered", "doc_date").alias("order_date"), money(F.col("total") - F.col("freight")).alias("goods")
+    )
+    lines = t.doc_lines.filter(not_kit_line()).select("doc_id", "product_id", "qty").join(invoices.select("doc_id", "order_date"), "doc_id")
+    costs = t.price_history.filter(code("kind") == "COST")
+    costed = as_of_join(lines, costs, "product_id", "order_date", "valid_from", "amount")
+    per = costed.groupBy("doc_id").agg(
+        round_money(F.coalesce(F.sum(F.col("qty") * F.col("amount")), F.lit(0))).alias("cost"), F.count_if(F.col("amount").isNull()).alias("uncosted_lines")
+    )
+    rows = invoices.join(per, "doc_id", "left").withColumn("cost", money(F.coalesce("cost", F.lit(0))))
+    divisor = F.when(F.col("cost") == 0, F.lit("0.01").cast(MONEY)).otherwise(F.col("cost"))
+    return rows.select(
+        "doc_id", "order_date", "goods", "cost", money(F.col("goods") - F.col("cost")).alias("margin"),
+        ratio("goods", divisor, 4, NUM).alias("markup"), F.coalesce("uncosted_lines", F.lit(0)).alias("uncosted_lines"),
+    )
+
+
 def brand_margin(spark, source, *, start=C.YEAR_START, end=C.YEAR_END) -> DataFrame:
     """Per brand: value sold against value bought and against cost of goods sold."""
     t = tables(spark, source).between(start, end)
@@ -384,3 +408,22 @@ FROM doc_lines l JOIN doc_headers h USING (doc_id) LEFT JOIN products p USING (p
 WHERE h.op IN (500, 501, 502, 503) AND h.cancelled_at IS NULL AND h.doc_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'
   AND coalesce(upper(trim(l.unit)) <> 'KT', true)
 """
+
+INVOICE_MARGIN_SQL = """
+WITH i AS (
+  SELECT v.doc_id, coalesce(o.doc_date, v.doc_date) AS order_date, CAST(v.total - v.freight AS DECIMAL(18,2)) AS goods
+  FROM doc_headers v LEFT JOIN doc_headers o ON o.doc_id = v.root_id WHERE v.op = 550 AND v.cancelled_at IS NULL
+), l AS (
+  SELECT i.doc_id, i.order_date, l.seq, l.product_id, l.qty FROM doc_lines l JOIN i USING (doc_id) WHERE coalesce(upper(trim(l.unit)) <> 'KT', true)
+), d AS (SELECT DISTINCT product_id, order_date FROM l), v AS (
+  SELECT d.product_id, d.order_date, p.amount,
+         row_number() OVER (PARTITION BY d.product_id, d.order_date ORDER BY p.valid_from DESC, p.amount DESC) AS n
+  FROM d JOIN price_history p ON p.product_id = d.product_id AND upper(trim(p.kind)) = 'COST' AND CAST(p.valid_from AS DATE) <= d.order_date
+), c AS (
+  SELECT l.doc_id, CAST(round(coalesce(sum(l.qty * v.amount), 0), 2) AS DECIMAL(18,2)) AS cost, count(*) - count(v.amount) AS missing
+  FROM l LEFT JOIN v ON v.product_id = l.product_id AND v.order_date = l.order_date AND v.n = 1 GROUP BY l.doc_id
+), m AS (SELECT i.*, coalesce(c.cost, 0) AS cost, coalesce(c.missing, 0) AS missing FROM i LEFT JOIN c USING (doc_id))
+SELECT doc_id, order_date, goods, CAST(cost AS DECIMAL(18,2)) AS cost, CAST(goods - cost AS DECIMAL(18,2)) AS margin,
+       CAST(round(CAST(goods AS DECIMAL(38,14)) / CASE WHEN cost = 0 THEN 0.01 ELSE cost END, 4) AS DECIMAL(18,4)) AS markup, CAST(missing AS BIGINT) AS uncosted_lines
+FROM m
+"""

@@ -7,12 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwise import config as C
+from orderwise.functions.columns import clean
 from orderwise.operators.catalogue import availability, current_price, display_name
 from orderwise.session import work_dir
-from orderwise.sources.snapshots import write_snapshot
+from orderwise.sources.snapshots import write_snapshot, write_tables
 from orderwise.sources.tables import NUM, tables
 
-WAITING, FAILED = 1, 9  # states of a web order in the exchange with the storefront
+WAITING, TAKEN, CHANGED, FAILED = 1, 3, 4, 9  # states of a web order in the exchange with the storefront
 
 
 def storefront_feed(spark, source, *, out: str | None = None) -> DataFrame:
@@ -77,6 +79,39 @@ def requeue_orders(spark, source, *, ids: "DataFrame | Iterable[int] | None" = N
     return marked.where(changed).select("doc_id", F.col("status").alias("old_status"), F.lit(WAITING).alias("status"))
 
 
+def storefront_order_check(spark, source, *, out: str | None = None) -> DataFrame:
+    """Orders on which storefront and order tables disagree, one row each.
+
+    LOST orders of the storefront have no document, the takeover of UNCONFIRMED ones was never confirmed,
+    and UNKNOWN web orders are not in the storefront. A lost order that counts as exported would
+    not be offered again; such orders are written below ``requeue`` for ``requeue_orders``.
+    """
+    t = tables(spark, source)
+    offered = t.order_extras.where(F.col("status").isNotNull()).select("doc_id", "export_flag", "status", "exported_at", F.lit(True).alias("_offered"))
+    headers = t.doc_headers.select("doc_id", F.col("op").alias("_op"))
+    both = offered.join(headers, "doc_id", "full")
+    issue = (
+        F.when(F.col("_op").isNull(), "LOST").when(F.col("_offered") & ~F.col("status").isin(TAKEN, CHANGED), "UNCONFIRMED")
+        .when(F.col("_offered").isNull() & (F.col("_op") == C.WEB_OP), "UNKNOWN")
+    )
+    again = (F.col("issue") == "LOST") & F.coalesce(clean("export_flag") != "", F.lit(False))
+    rows = both.withColumn("issue", issue).where(F.col("issue").isNotNull()).select("doc_id", "issue", "status", "exported_at", again.alias("requeue"))
+    path = work_dir(spark, "storefront_order_check", out)
+    write_tables({"issues": rows}, path)
+    found = spark.read.parquet(f"{path}/issues.parquet")
+    write_tables({"requeue": found.where("requeue").select("doc_id")}, path)
+    return found
+
+
+STOREFRONT_ORDER_CHECK_SQL = """
+SELECT e.doc_id, CASE WHEN h.doc_id IS NULL THEN 'LOST' ELSE 'UNCONFIRMED' END AS issue, e.status, e.exported_at,
+       h.doc_id IS NULL AND coalesce(trim(e.export_flag) <> '', false) AS requeue
+FROM order_extras e LEFT JOIN doc_headers h USING (doc_id) WHERE e.status IS NOT NULL AND (h.doc_id IS NULL OR e.status NOT IN (3, 4))
+UNION ALL
+SELECT doc_id, 'UNKNOWN', NULL, NULL, false FROM doc_headers
+WHERE op = 502 AND doc_id NOT IN (SELECT doc_id FROM order_extras WHERE status IS NOT NULL)
+"""
+
 STOREFRONT_FEED_SQL = """
 WITH price AS (
   SELECT product_id, arg_max(amount, (valid_from, amount)) AS price FROM price_history WHERE upper(trim(kind)) = 'PRICE' GROUP BY 1

@@ -66,6 +66,12 @@ def work_dir(spark: SparkSession, job: str, path: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/orderwise/{job}/{uuid.uuid4().hex}"
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a working folder that the running job made itself and no longer reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 

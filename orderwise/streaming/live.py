@@ -27,7 +27,7 @@ from orderwise.functions.columns import code, epoch_micros, money, ts_lit
 from orderwise.operators.relational import top_of_key
 from orderwise.plans.datasets import read_or_empty
 from orderwise.plans.repairs import sync_rows
-from orderwise.session import work_dir
+from orderwise.session import discard, work_dir
 from orderwise.sources.tables import SCHEMAS, tables
 
 
@@ -198,11 +198,13 @@ def live_sync_queue(spark, source, *, root: str | None = None, max_files: int |
     are upserted by product id (a replayed batch writes the same rows)."""
     path = work_dir(spark, "live_sync_queue", root)
     t = tables(spark, source)
-    stream = stream_table(spark, source, "doc_headers", max_files).select("doc_id")
+    stream = stream_table(spark, source, "doc_headers", max_files).select("doc_id", "doc_date")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        products = t.doc_lines.join(batch.select("doc_id"), "doc_id", "left_semi").select("product_id").distinct()
+        # Lines stored by month are read for the batch's months only.
+        lines = t.between(*batch.agg(F.min("doc_date"), F.max("doc_date")).first()).doc_lines
+        products = lines.join(batch.select("doc_id"), "doc_id", "left_semi").select("product_id").distinct()
         rows = sync_rows(t, products).withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(64)).cast("int"))
         run = f"{path}/_staging/{batch_id}-{uuid.uuid4().hex}"
         # Staged once, so availability is not recomputed for each step below.
@@ -217,6 +219,7 @@ def live_sync_queue(spark, source, *, root: str | None = None, max_files: int |
         s.read.schema(QUEUE_SCHEMA).parquet(f"{run}/queue").repartitionByRange("bucket", "product_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket"
         ).parquet(f"{path}/queue")
+        discard(s, run)
 
     _run(stream.writeStream.foreachBatch(merge), f"{path}/checkpoint")
     return read_or_empty(spark, f"{path}/queue", QUEUE_SCHEMA).select("product_id", "kind", "available")

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderwise.operators import relational as R
+from tests.helpers import day, ts
 
 
 def test_global_rank_matches_row_number_across_partitions(spark):
@@ -73,17 +74,37 @@ def test_upsert_and_union_distinct(spark):
     assert R.union_distinct(a, a, b).count() == 4
 
 
-def test_write_helpers_and_change_sets(spark):
+def test_write_helpers(spark):
     t = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "k int, v string, n int")
     ch = spark.createDataFrame([(2, "z")], "k int, v string")
     assert sorted(tuple(r) for r in R.update_from(t, ch, ["k"], ["v"]).collect()) == [(1, "a", 1), (2, "z", 2)]
     assert [r.k for r in R.delete_where(t, ch, ["k"]).collect()] == [1]
     assert R.append(t, t.select("n", "v", "k")).count() == 4
-    before = spark.createDataFrame([(1,), (2,)], "product_id int")
-    after = spark.createDataFrame([(2,), (3,)], "product_id int")
-    assert sorted(r.product_id for r in R.changed_keys(before, after, "product_id").collect()) == [1, 2, 3]
 
 
+def test_compare_states(spark):
+    schema = "id long, a string, b array<string>"
+    before = spark.createDataFrame([(1, "x", ["p"]), (2, None, []), (3, "x", None), (4, "x", ["p", "q"])], schema)
+    after = spark.createDataFrame([(2, None, []), (3, None, None), (4, "x", ["q", "p"]), (5, "x", [])], schema)
+    missing = {"b": F.array().cast("array<string>")}
+    rows = {tuple(r) for r in R.compare_states(before, after, "id", missing).collect()}
+    assert rows == {(1, "REMOVED", True, True), (3, "CHANGED", True, False), (4, "CHANGED", False, True), (5, "ADDED", True, False)}
+    turned = {"ADDED": "REMOVED", "REMOVED": "ADDED", "CHANGED": "CHANGED"}
+    assert {tuple(r) for r in R.compare_states(after, before, "id", missing).collect()} == {(i, turned[c], *f) for i, c, *f in rows}
+
+
+def test_as_of_join(spark):
+    facts = spark.createDataFrame([(1, day("2025-01-01")), (1, day("2025-01-05")), (1, day("2025-01-05")), (1, day("2025-02-01")), (2, day("2025-01-05")), (None, None)], "k long, d date")
+    at = lambda text, amount, k=1: (k, ts(text), amount)
+    versions = spark.createDataFrame([
+        at("2025-01-05 23:00:00", 3), at("2025-01-05 08:00:00", 9), at("2025-01-05 23:00:00", 4), at("2025-01-20 00:00:00", 5),
+        at("2025-02-01 12:00:00", None), at("2025-03-01 00:00:00", 7), at("2025-01-06 00:00:00", 1, 2), (None, None, 8),
+    ], "k long, since timestamp_ntz, v int")
+    joined = R.as_of_join(facts, versions, "k", "d", "since", "v")
+    got = sorted(((r.k, str(r.d), r.v) for r in joined.collect()), key=str)
+    assert got == sorted([(1, "2025-01-01", None), (1, "2025-01-05", 4), (1, "2025-01-05", 4), (1, "2025-02-01", 5), (2, "2025-01-05", None), (None, "None", None)], key=str)
+    assert "NestedLoop" not in joined._jdf.queryExecution().executedPlan().toString()
+
 def test_combine_sources_stacks_each_table(spark, sf001):
     from orderwise.sources.tables import Tables, combine_sources
 
