@@ -424,6 +424,8 @@ WITH i AS (
   FROM l LEFT JOIN v ON v.product_id = l.product_id AND v.order_date = l.order_date AND v.n = 1 GROUP BY l.doc_id
 ), m AS (SELECT i.*, coalesce(c.cost, 0) AS cost, coalesce(c.missing, 0) AS missing FROM i LEFT JOIN c USING (doc_id))
 SELECT doc_id, order_date, goods, CAST(cost AS DECIMAL(18,2)) AS cost, CAST(goods - cost AS DECIMAL(18,2)) AS margin,
-       CAST(round(CAST(goods AS DECIMAL(38,14)) / CASE WHEN cost = 0 THEN 0.01 ELSE cost END, 4) AS DECIMAL(18,4)) AS markup, CAST(missing AS BIGINT) AS uncosted_lines
-FROM m
+       -- Whole cents keep the half-up rounding exact.
+       CAST(CAST(sign(goods) * ((CAST(abs(goods) * 100 AS HUGEINT) * 20000 + cents) // (2 * cents)) AS DECIMAL(38,0)) / 10000 AS DECIMAL(18,4)) AS markup,
+       CAST(missing AS BIGINT) AS uncosted_lines
+FROM (SELECT *, CAST(greatest(cost * 100, 1) AS HUGEINT) AS cents FROM m)
 """
