@@ -2,8 +2,12 @@
 
 Fixed cut-offs fit one kind of text and fail on the next. Here every measure is
 summarised in mergeable quantile sketches, one per language and source; sketches
-of a language are merged for sources too small to judge by themselves. A
-document fails where a measure lies far outside the quartiles of its own kind.
+of a language are merged, and the fewer documents a source has, the more the
+thresholds of its language count. A document fails where a measure lies far
+outside the quartiles of its own kind.
+
+Repeated words have no learned rule: up to the fixed share that the base rule allows,
+good and bad texts repeat words alike.
 """
 
 from __future__ import annotations
@@ -43,7 +47,6 @@ def rules() -> list[Rule]:
         Rule("symbols", F.col("n_symbols") / n, 4, 0.05),
         Rule("word_length", F.col("word_chars") / n, 4, 0.5, low=True),
         Rule("repeated_lines", F.col("n_dup_lines") / n, 4, 0.02),
-        Rule("repeated_words", F.col("n_repeat_words") / n, 4, 0.075),
     ]
 
 
@@ -92,10 +95,11 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def thresholds(measured: DataFrame, keys: tuple[str, str] = ("lang", "source"), least_rows: int = 200, k: int = 1024) -> DataFrame:
+def thresholds(measured: DataFrame, keys: tuple[str, str] = ("lang", "source"), even_rows: int = 200, k: int = 1024) -> DataFrame:
     """Lower and upper fence of every rule per language and source, from KLL sketches of size ``k``.
 
-    Groups of fewer than ``least_rows`` documents take the merged sketches of their language.
+    A fence lies between that of the group and that of its language. With ``even_rows`` documents
+    both count the same, with more the group's own counts more, so no number of rows turns a verdict.
     """
     lang, source = keys
     own = measured.groupBy(lang, source).agg(
@@ -104,12 +108,17 @@ def thresholds(measured: DataFrame, keys: tuple[str, str] = ("lang", "source"),
     own = stored(own, "quality-sketches")  # one row per group
     merged = own.groupBy(lang).agg(*[F.kll_merge_agg_double(r.name, k).alias(f"_all_{r.name}") for r in rules()])
     both = own.join(merged.withColumnRenamed(lang, "_lang"), F.col(lang).eqNullSafe(F.col("_lang")))
+    own_share = F.col("_rows") / (F.col("_rows") + even_rows)
+
+    def fence(rule: Rule, sketch: str) -> tuple[Column, Column]:
+        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        reach = rule.reach * F.greatest(q3 - q1, F.lit(rule.least_range))
+        return q1 - reach, q3 + reach
+
     fences = []
     for r in rules():
-        sketch = F.when(F.col("_rows") >= least_rows, F.col(r.name)).otherwise(F.col(f"_all_{r.name}"))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = r.reach * F.greatest(q3 - q1, F.lit(r.least_range))
-        fences += [(q1 - reach).alias(f"{r.name}_low"), (q3 + reach).alias(f"{r.name}_high")]
+        for side, own_fence, common in zip(("low", "high"), fence(r, r.name), fence(r, f"_all_{r.name}")):
+            fences.append((own_share * own_fence + (1 - own_share) * common).alias(f"{r.name}_{side}"))
     return both.select(lang, source, *fences)
 
 
@@ -135,6 +144,6 @@ def judge(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def keep_good(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents that pass their group's rules, with their columns unchanged."""
+    """The documents that pass their group's rules, with their columns unchanged; rows without an id go."""
     good = judge(docs, id_column).where("kept").select(id_column)
     return docs.join(good, id_column, "left_semi")

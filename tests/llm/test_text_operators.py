@@ -76,6 +76,20 @@ def test_quality_counts_and_learned_fences(spark):
     assert not any(got[k].kept for k in range(40, len(texts)))
 
 
+def test_no_number_of_rows_turns_a_verdict(spark):
+    """Sources of 199 to 202 similar texts in a language with other habits keep and drop the same text."""
+    from pyspark.sql import functions as F
+
+    rows = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.when(F.col("id") < 802, F.concat(F.lit("s"), (F.col("id") % 4).cast("string"))).otherwise("other").alias("source"),
+        F.lit(100).alias("n_words"), (F.lit(500) + F.col("id") % 7).alias("word_chars"), F.when(F.col("id") < 802, F.col("id") % 5).otherwise(60 + F.col("id") % 40).alias("n_symbols"),
+        F.lit(0).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words"),
+    )
+    fence = {r.source: r.symbols_high for r in quality.thresholds(rows).collect()}
+    assert max(fence[f"s{k}"] for k in range(4)) - min(fence[f"s{k}"] for k in range(4)) < 0.01
+    assert fence["s0"] < fence["other"]
+
+
 def test_quality_of_no_rows(spark):
     assert quality.judge(docs(spark, [])).count() == 0
 
