@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwise.llm.tables import BLANKS, let
+from orderwise.llm.tables import BLANKS, free_names, let
 
 
 def _windows(text: Column, lines: int) -> Column:
@@ -53,15 +53,16 @@ def drop_repeated_lines(docs: DataFrame, lines: int = 3, id_column: str = "doc_i
     stays. ``removed_lines`` is added. Texts with fewer than ``lines`` lines that hold a
     word have no window and stay whole, as do rows without an id; a null text stays null.
     """
-    spans = repeated_spans(docs, lines, id_column, text).withColumnsRenamed({"id": "_id", "spans": "_spans"})
-    covered = F.array_distinct(F.flatten(F.transform("_spans", lambda s: F.sequence(s["first"], s["last"]))))
+    its, cut = free_names(docs, "id_of_spans", "spans")
+    spans = repeated_spans(docs, lines, id_column, text).withColumnsRenamed({"id": its, "spans": cut})
+    covered = F.array_distinct(F.flatten(F.transform(cut, lambda s: F.sequence(s["first"], s["last"]))))
     left = let(
         F.split(F.col(text), "\n"),
         lambda own: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(own) - 1), covered), lambda i: F.get(own, i)), "\n"),
     )
     return (
-        docs.join(spans, F.col(id_column) == F.col("_id"), "left")
+        docs.join(spans, F.col(id_column) == F.col(its), "left")
         .withColumn("removed_lines", F.coalesce(F.size(covered), F.lit(0)).cast("long"))
-        .withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(left))
-        .drop("_id", "_spans")
+        .withColumn(text, F.when(F.col(cut).isNull(), F.col(text)).otherwise(left))
+        .drop(its, cut)
     )

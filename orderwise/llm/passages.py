@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwise.llm.hashing import SPREAD, WordHashes, ascii_words, mixed
+from orderwise.llm.tables import free_names
 from orderwise.session import stored
 
 RUN = 16  # words hashed together at a place
@@ -191,21 +192,22 @@ def repeated(docs: DataFrame, least_words: int = 50, id_column: str = "doc_id",
 
 def drop_repeated(docs: DataFrame, least_words: int = 50, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with all later occurrences of repeated passages cut out of the texts."""
-    spans = _merged(_matches(docs, least_words, id_column, text).where("later")).groupBy(F.col("id").alias("_id"))
-    joined = docs.join(spans.agg(F.collect_list(F.struct("start", "stop")).alias("_cut")), F.col(id_column) == F.col("_id"), "left").drop("_id")
+    its, cut = free_names(docs, "id_of_cuts", "cuts")
+    spans = _merged(_matches(docs, least_words, id_column, text).where("later")).groupBy(F.col("id").alias(its))
+    joined = docs.join(spans.agg(F.collect_list(F.struct("start", "stop")).alias(cut)), F.col(id_column) == F.col(its), "left").drop(its)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for value, cuts in zip(batch.column(text).to_pylist(), batch.column("_cut").to_pylist()):
+            for value, cuts in zip(batch.column(text).to_pylist(), batch.column(cut).to_pylist()):
                 if cuts:
                     words, parts, done = [m.span() for m in WORD.finditer(value)], [], 0
-                    for cut in sorted(cuts, key=lambda c: c["start"]):
-                        parts.append(value[done : words[cut["start"]][0]])
-                        done = words[cut["stop"] - 1][1]
+                    for span in sorted(cuts, key=lambda c: c["start"]):
+                        parts.append(value[done : words[span["start"]][0]])
+                        done = words[span["stop"] - 1][1]
                     value = "".join(parts) + value[done:]
                 texts.append(value)
-            rows = batch.drop_columns(["_cut"])
+            rows = batch.drop_columns([cut])
             yield rows.set_column(rows.schema.get_field_index(text), text, pa.array(texts, pa.string()))
 
-    return joined.mapInArrow(run, joined.drop("_cut").schema)
+    return joined.mapInArrow(run, joined.drop(cut).schema)

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwise.llm.tables import free_names
 from orderwise.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -200,21 +201,22 @@ def find(
 
 def sanitise(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """``docs`` with every entity generalised to its kind, as ``[email]``, and every disclosing term removed."""
-    spans = find(docs, id_column=id_column, text=text, **settings).withColumnsRenamed({id_column: "_id", "spans": "_spans"})
-    joined = docs.join(spans, F.col(id_column) == F.col("_id"), "left").drop("_id")
-    schema = joined.drop("_spans").schema
+    its, found = free_names(docs, "id_of_spans", "spans")
+    spans = find(docs, id_column=id_column, text=text, **settings).select(F.col(id_column).alias(its), F.col("spans").alias(found))
+    joined = docs.join(spans, F.col(id_column) == F.col(its), "left").drop(its)
+    schema = joined.drop(found).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for value, marks in zip(batch.column(text).to_pylist(), batch.column("_spans").to_pylist()):
+            for value, marks in zip(batch.column(text).to_pylist(), batch.column(found).to_pylist()):
                 parts, done = [], 0
                 for s in marks or ():
                     if s["start"] >= done:
                         parts += [value[done : s["start"]], "" if s["kind"] == TERM else f"[{s['kind']}]"]
                     done = max(done, s["end"])
                 texts.append(None if value is None else "".join(parts) + value[done:])
-            rows = batch.drop_columns(["_spans"])
+            rows = batch.drop_columns([found])
             yield rows.set_column(rows.schema.get_field_index(text), text, pa.array(texts, pa.string()))
 
     return joined.mapInArrow(run, schema)

@@ -77,17 +77,19 @@ def test_quality_counts_and_learned_fences(spark):
 
 
 def test_no_number_of_rows_turns_a_verdict(spark):
-    """Sources of 199 to 202 similar texts in a language with other habits keep and drop the same text."""
+    """A source of 199, 200 or 201 similar texts, in a language with other habits, has nearly the same fence."""
     from pyspark.sql import functions as F
 
-    rows = spark.range(3000).select(
-        F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.when(F.col("id") < 802, F.concat(F.lit("s"), (F.col("id") % 4).cast("string"))).otherwise("other").alias("source"),
-        F.lit(100).alias("n_words"), (F.lit(500) + F.col("id") % 7).alias("word_chars"), F.when(F.col("id") < 802, F.col("id") % 5).otherwise(60 + F.col("id") % 40).alias("n_symbols"),
-        F.lit(0).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words"),
-    )
-    fence = {r.source: r.symbols_high for r in quality.thresholds(rows).collect()}
-    assert max(fence[f"s{k}"] for k in range(4)) - min(fence[f"s{k}"] for k in range(4)) < 0.01
-    assert fence["s0"] < fence["other"]
+    def fence(n: int) -> float:
+        own = F.col("id") < n
+        rows = spark.range(n + 2000).select(
+            F.lit("en").alias("lang"), F.when(own, "small").otherwise("other").alias("source"), F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"),
+            F.when(own, F.col("id") % 5).otherwise(20 + F.col("id") % 10).alias("n_symbols"), F.lit(0).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words"),
+        )
+        return quality.thresholds(rows).where("source = 'small'").first().symbols_high
+
+    fences = [fence(n) for n in (199, 200, 201)]
+    assert max(fences) - min(fences) < 0.002 and fence(4000) < fences[0]
 
 
 def test_quality_of_no_rows(spark):
@@ -259,3 +261,11 @@ def test_disclosing_terms_go_wherever_they_stand(spark):
     clean = [r.text for r in personal_data.sanitise(docs(spark, texts)).orderBy("doc_id").collect()]
     assert not any("Zaphodia" in text for text in clean)
     assert clean[8] == f"{far} , {far}" and clean[9:] == texts[9:]
+
+
+def test_columns_of_the_input_may_have_any_name(spark):
+    words = " ".join(prose(9, 60))
+    rows = docs(spark, [f"{words}\na\nb\nc", f"x {words}\na\nb\nc", "mail a@b.co now"], _id="i", _spans="s", _cut="c", spans="t", cuts="u", id_of_spans="v", id_of_cuts="w")
+    for made in (line_dedup.drop_repeated_lines(rows).drop("removed_lines"), passages.drop_repeated(rows), personal_data.sanitise(rows)):
+        assert made.columns == rows.columns
+        assert {(r._id, r._spans, r._cut, r.spans, r.cuts, r.id_of_spans, r.id_of_cuts) for r in made.collect()} == {tuple("isctuvw")}
