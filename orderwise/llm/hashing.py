@@ -25,7 +25,7 @@ class WordHashes(dict):
     """Hash of each word, remembered up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 250_000:  # some 40 MB
             self.clear()
         self[word] = got = xxhash.xxh3_64_intdigest(word)
         return got
