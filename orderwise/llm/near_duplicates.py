@@ -23,7 +23,7 @@ from orderwise.operators.graph import connected_groups
 from orderwise.session import stored
 
 SENT_PAIRS = 1_000_000  # eight megabytes of ids
-BLOCK = 512  # documents of a bucket compared with as many others in one piece of work
+BLOCK = 1_000_000  # shingles of a bucket's documents compared with as many others in one piece of work
 
 
 @dataclass(frozen=True)
@@ -147,30 +147,30 @@ def joining(sets: list[bytes], components: list, probes: list[bool], held: list[
 
 
 def remaining(placed: DataFrame, docs: DataFrame, like: Likeness, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Links ``a, b`` that join all components with alike members in one bucket; ``placed`` has ``bucket, id, component``.
+    """Links ``a, b`` that join all components with alike members in one bucket; ``placed`` has ``bucket, id, n_shingles, component``.
 
     Two members of different components are never both in the component of the bucket's
     smallest id. So only the members outside it are probes, and each is compared with all
-    members. Both sides are cut into blocks, so a large bucket is spread over many tasks and
-    its rows grow with the blocks and not with the pairs. Buckets with the same members count once.
+    members. Both sides are cut into blocks of about equally many shingles, so a large bucket is
+    spread over many tasks and its rows grow with the blocks and not with the pairs. Buckets with the same members count once.
     """
     mains = placed.groupBy("bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.min_by("component", "id").alias("main"),
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"),
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"), F.sum("n_shingles").alias("held"),
     )
-    mains = mains.where("low < high").dropDuplicates(["members", "n"]).select("bucket", "main", "n")
+    mains = mains.where("low < high").dropDuplicates(["members", "n"]).select("bucket", "main", F.col("held").alias("n_held"))
     spanning = stored(placed.join(mains, "bucket").withColumn("outside", F.col("component") != F.col("main")), "spanning")
-    sizes = spanning.groupBy("bucket").agg(F.count_if("outside").alias("n_outside"))
+    sizes = spanning.groupBy("bucket").agg(F.sum(F.when(F.col("outside"), F.col("n_shingles"))).alias("n_probed"))
     blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
     drawn = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), blocks(n)).cast("int")
     row, column = F.col("row"), F.col("column")
     cell = lambda r, c: F.struct(r.alias("r"), c.alias("c"))
     upto = lambda n: F.sequence(F.lit(0), blocks(n) - 1)
-    as_held = F.transform(upto("n_outside"), lambda r: cell(r, column))
-    as_probe = F.when(F.col("outside"), F.transform(upto("n"), lambda c: cell(row, c))).otherwise(F.array().cast("array<struct<r:int,c:int>>"))
+    as_held = F.transform(upto("n_probed"), lambda r: cell(r, column))
+    as_probe = F.when(F.col("outside"), F.transform(upto("n_held"), lambda c: cell(row, c))).otherwise(F.array().cast("array<struct<r:int,c:int>>"))
     cells = (
         spanning.join(sizes, "bucket")
-        .withColumns({"row": drawn("n_outside", 1), "column": drawn("n", 2)})
+        .withColumns({"row": drawn("n_probed", 1), "column": drawn("n_held", 2)})
         .withColumn("cell", F.explode(F.array_union(as_held, as_probe)))
         .select("bucket", "cell.r", "cell.c", "id", "component", (F.col("outside") & (F.col("cell.r") == row)).alias("probe"), (F.col("cell.c") == column).alias("held"))
     )
@@ -213,14 +213,14 @@ def groups(docs: DataFrame, like: Likeness = Likeness(), id_column: str = "doc_i
     copies = stored(
         signed.join(same, ["set_a", "set_b", "n_shingles"], "left").select("id", "n_shingles", F.coalesce("rep", "id").alias("rep")), "copies"
     )
-    buckets = signed.join(copies.where("id = rep").select("id"), "id", "left_semi").select("id", F.explode("bands").alias("bucket"))
+    buckets = signed.join(copies.where("id = rep").select("id"), "id", "left_semi").select("id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     members = stored(buckets.join(shared.select("bucket", "low"), "bucket"), "buckets")
 
     pairs = stored(members.where("low < id").groupBy("id").agg(F.min("low").alias("a")).select("a", F.col("id").alias("b")), "pairs")
     links = stored(confirmed(pairs, docs, like, id_column, text), "links")
     joined = stored(connected_groups(links).withColumnsRenamed({"node": "id", "group": "component"}), "components")
-    placed = members.join(joined, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    placed = members.join(joined, "id", "left").select("bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
     links = links.union(stored(remaining(placed, docs, like, id_column, text), "links"))
     named = connected_groups(links).withColumnsRenamed({"node": "rep", "group": "component"})
     return (
