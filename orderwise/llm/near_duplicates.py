@@ -105,9 +105,11 @@ def confirmed(pairs: DataFrame, docs: DataFrame, like: Likeness, id_column: str
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("_text"))
-    if pairs.count() <= SENT_PAIRS:  # then the ids can be sent to all tasks, and only texts in pairs are shuffled
-        texts = texts.join(F.broadcast(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()), "_id", "left_semi")
-    both = pairs.join(texts.withColumnsRenamed({"_id": "b", "_text": "other"}), "b").join(texts.withColumnsRenamed({"_id": "a", "_text": "one"}), "a")
+    centres, links = pairs.select("a").distinct(), pairs.select("a", "b")
+    if pairs.count() <= SENT_PAIRS:  # then the ids can be sent to all tasks, and texts meet only to be compared
+        centres, links = F.broadcast(centres), F.broadcast(links)
+    ones = texts.withColumnsRenamed({"_id": "a", "_text": "one"}).join(centres, "a", "left_semi")
+    both = texts.withColumnsRenamed({"_id": "b", "_text": "other"}).join(links, "b").join(ones, "a")
     return both.select("a", "b", "one", "other").mapInArrow(run, pairs.select("a", "b").schema)
 
 
