@@ -139,8 +139,3 @@ DATE_STYLES = {
 def format_date(c: "str | Column", style: int) -> Column:
     """A date or timestamp as display text in one of ``DATE_STYLES``."""
     return F.date_format(col(c), DATE_STYLES[style])
-
-
-def month_label(c: "str | Column") -> Column:
-    """``yyyy-MM`` of a date, the month key of the monthly reports."""
-    return F.date_format(col(c), "yyyy-MM")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderwise.functions.columns import format_date
 from orderwise.operators import relational as R
 from tests.helpers import day, ts
 
@@ -119,3 +120,16 @@ def test_version_and_star_joins(spark):
     assert got == [(1, "web v2"), (2, "web v1"), (3, None)]
     names = spark.createDataFrame([(1, "a"), (2, "b")], "doc int, who string")
     assert R.star_join(fact, (names, "doc")).count() == 2
+
+
+def test_matching_and_lacking_rows(spark):
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    other = spark.createDataFrame([(2,), (2,), (None,)], "k int")
+    assert [r.k for r in R.having_rows(rows, other, "k").collect()] == [2]
+    assert {r.k for r in R.lacking_rows(rows, other, "k").collect()} == {1, None}
+
+
+def test_date_styles(spark):
+    at = spark.createDataFrame([(ts("2025-03-09 07:05:04.120"),)], "t timestamp_ntz")
+    shown = at.select(*[format_date("t", style) for style in (103, 106, 108, 114, 120)]).first()
+    assert tuple(shown) == ("09/03/2025", "09 Mar 2025", "07:05:04", "07:05:04:120", "2025-03-09 07:05:04")
