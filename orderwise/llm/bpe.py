@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 NEVER = 1 << 60  # rank of a pair that cannot merge
+AT_ONCE = 500  # rows of a batch whose texts are Python objects at the same time
 SCANNED = 96  # words of more parts use the heap
 
 
@@ -33,7 +34,7 @@ class WordCodec:
     byte-level split; its normalizer and splitting rules are applied as declared.
     """
 
-    def __init__(self, spec: str, remembered: int = 200_000):
+    def __init__(self, spec: str, remembered: int = 100_000):
         rules = Tokenizer.from_str(spec)
         self.normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self.split = rules.pre_tokenizer.pre_tokenize_str
@@ -49,7 +50,7 @@ class WordCodec:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
         self.remembered = remembered
-        # Stretches of text seen lately, and those seen before them: some 80 MB in all.
+        # Stretches of text seen lately, and those seen before them: some 40 MB in all.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -146,9 +147,11 @@ def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, per_ta
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = per_task()
-        for batch in batches:
-            made = pa.array(convert(batch.column(source).to_pylist()), pa.binary() if kind == T.BinaryType() else pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, name])
+        for whole in batches:
+            for start in range(0, len(whole), AT_ONCE):
+                batch = whole.slice(start, AT_ONCE)
+                made = pa.array(convert(batch.column(source).to_pylist()), pa.binary() if kind == T.BinaryType() else pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, name])
 
     return df.mapInArrow(run, schema)
 
