@@ -22,7 +22,7 @@ from orderwise.llm.hashing import SPREAD, WordHashes, ascii_words, mixed, shingl
 from orderwise.operators.graph import connected_groups
 from orderwise.session import stored
 
-SENT_PAIRS = 1_000_000  # eight megabytes of ids
+SENT_IDS = 1_000_000  # eight megabytes
 BLOCK = 1_000_000  # shingles of a bucket's documents compared with as many others in one piece of work
 
 
@@ -85,6 +85,11 @@ def signatures(docs: DataFrame, like: Likeness, id_column: str = "doc_id", text:
     return docs.select(id_column, text).mapInArrow(run, f"id {kind}, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """``ids``, sent to all tasks if there are few, so that the texts joined with them stay where they are."""
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, like: Likeness, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows ``a, b`` of ``pairs`` whose whole texts are alike."""
 
@@ -105,9 +110,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, like: Likeness, id_column: str
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text).alias("_text"))
-    centres, links = pairs.select("a").distinct(), pairs.select("a", "b")
-    if pairs.count() <= SENT_PAIRS:  # then the ids can be sent to all tasks, and texts meet only to be compared
-        centres, links = F.broadcast(centres), F.broadcast(links)
+    centres, links = sent_if_few(pairs.select("a").distinct()), sent_if_few(pairs.select("a", "b"))
     ones = texts.withColumnsRenamed({"_id": "a", "_text": "one"}).join(centres, "a", "left_semi")
     both = texts.withColumnsRenamed({"_id": "b", "_text": "other"}).join(links, "b").join(ones, "a")
     return both.select("a", "b", "one", "other").mapInArrow(run, pairs.select("a", "b").schema)
@@ -176,7 +179,8 @@ def remaining(placed: DataFrame, docs: DataFrame, like: Likeness, id_column: str
         .withColumn("cell", F.explode(F.array_union(as_held, as_probe)))
         .select("bucket", "cell.r", "cell.c", "id", "component", (F.col("outside") & (F.col("cell.r") == row)).alias("probe"), (F.col("cell.c") == column).alias("held"))
     )
-    sets = shingle_sets(docs.join(spanning.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi"), like, id_column, text)
+    searched = sent_if_few(spanning.select(F.col("id").alias(id_column)).distinct())
+    sets = shingle_sets(docs.join(searched, id_column, "left_semi"), like, id_column, text)
     key = ["bucket", "r", "c"]
     dealt = cells.join(sets, "id").repartition(*key).sortWithinPartitions(*key).select(*key, "id", "component", "probe", "held", "shingles")
 
