@@ -14,6 +14,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ class WordCodec:
     byte-level split; its normalizer and splitting rules are applied as declared.
     """
 
-    def __init__(self, spec: str, remembered: int = 100_000):
+    def __init__(self, spec: str, remembered: int = 300_000):
         rules = Tokenizer.from_str(spec)
         self.normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self.split = rules.pre_tokenizer.pre_tokenize_str
@@ -50,7 +51,7 @@ class WordCodec:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
         self.remembered = remembered
-        # Stretches of text seen lately, and those seen before them: some 40 MB in all.
+        # Stretches of text seen lately, and those seen before them: some 130 MB in all.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -59,16 +60,16 @@ class WordCodec:
         parts = [*word[:-1], word[-1] + self.suffix]
         if len(parts) > SCANNED:
             return self._merge_long(parts)
-        rank = self.rank
-        ranks = [rank.get(pair, NEVER) for pair in zip(parts, parts[1:])]
+        rank_of = self.rank.get
+        ranks = [*map(rank_of, zip(parts, parts[1:]), repeat(NEVER))]
         while ranks and (low := min(ranks)) < NEVER:
             i = ranks.index(low)
-            parts[i] += parts.pop(i + 1)
-            ranks.pop(i)
+            merged = parts[i] = parts[i] + parts.pop(i + 1)
+            del ranks[i]
             if i:
-                ranks[i - 1] = rank.get((parts[i - 1], parts[i]), NEVER)
+                ranks[i - 1] = rank_of((parts[i - 1], merged), NEVER)
             if i < len(ranks):
-                ranks[i] = rank.get((parts[i], parts[i + 1]), NEVER)
+                ranks[i] = rank_of((merged, parts[i + 1]), NEVER)
         return parts
 
     def _merge_long(self, parts: list[str]) -> list[str]:
