@@ -8,7 +8,9 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderwise.plans import datasets, partners, repairs
 from orderwise.sources.tables import TABLE_NAMES, Tables
@@ -114,6 +116,14 @@ def test_live_throughput_restarts_and_ignores_replayed_files(spark, sf001, scrat
     assert_matches(out, sf001, live.LIVE_THROUGHPUT_SQL)
 
 
+def test_every_part_of_a_live_total_has_a_task_of_its_own(spark, sf001, scratch):
+    task = F.udf(lambda: TaskContext.get().taskAttemptId(), "long").asNondeterministic()
+    days = live.stream_table(spark, sf001, "doc_headers").groupBy("doc_date").agg(F.count("*").alias("n")).withColumn("task", task())
+    schema = T.StructType([T.StructField("doc_date", T.DateType()), T.StructField("n", T.LongType()), T.StructField("task", T.LongType())])
+    out = live._keep_totals(spark, days, schema, f"{scratch}/live")
+    assert out.select("task").distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_live_daily_revenue_matches_batch_over_many_batches(spark, sf001, scratch):
     src = f"{scratch}/src"
     _split(sf001, src, "doc_headers", 3, arrival="created_at")
