@@ -131,6 +131,15 @@ def test_live_daily_revenue_matches_batch_over_many_batches(spark, sf001, scratc
     assert_matches(out, sf001, live.LIVE_DAILY_REVENUE_SQL)
 
 
+def test_live_totals_keep_their_state_on_disk(spark, sf001, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    live.live_daily_revenue(spark, sf001, root=f"{scratch}/live")
+    with open(f"{scratch}/live/checkpoint/offsets/0") as first:
+        assert "RocksDBStateStoreProvider" in first.read()
+    assert spark.conf.get(key) == before
+
+
 def test_live_daily_revenue_takes_back_cancelled_orders(spark, scratch):
     """Orders arrive up to 14 days late, are cancelled afterwards, and come twice."""
     first, second = header(1, 500, "2025-03-20", "10", "1"), header(2, 502, "2025-03-06", "20", "2")
