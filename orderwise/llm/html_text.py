@@ -1,8 +1,9 @@
 """Main text of web pages.
 
-A marked article is taken as it stands, without the parts that are no article text.
-Pages that mark none are compared with the page of the same host whose URL path is
-nearest: lines that both share, in order, are the site's frame and are deleted.
+Every page is compared with the page of the same host whose URL path is nearest: lines
+that both share, in order, are the site's frame, the others are the page's own. A marked
+article then corrects this: copied passages in it stay, and notices outside go. A mark is
+not believed if it holds only lines of the frame while a longer text stands outside it.
 """
 
 from __future__ import annotations
@@ -93,19 +94,19 @@ class Lines(HTMLParser):
             self.line.append(data)
 
 
-def page_lines(html: str | None) -> tuple[list[str], bool]:
-    """The candidate lines of a page, and whether they come from a marked article."""
+def page_lines(html: str | None) -> tuple[list[str], list[bool]]:
+    """The candidate lines of a page, and which of them stand in a marked article; none if the article is empty."""
     parser = Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = [text for text, article in parser.lines if article or not parser.marked]
-    return lines, parser.marked
+    article = [inside for _, inside in parser.lines]
+    return ([], []) if parser.marked and not any(article) else ([text for text, _ in parser.lines], [inside and parser.marked for inside in article])
 
 
-def own_lines(lines: list[str], other: list[str]) -> list[str]:
-    """``lines`` without those of a longest common subsequence with ``other``."""
-    places: dict[str, list[int]] = {}
+def shared_places(lines: list, other: list) -> set[int]:
+    """Places in ``lines`` of a longest common subsequence with ``other``."""
+    places: dict = {}
     for j, line in enumerate(other):
         places.setdefault(line, []).append(j)
     # Growing runs of places in ``other``: for each length the run that ends first.
@@ -120,28 +121,46 @@ def own_lines(lines: list[str], other: list[str]) -> list[str]:
     while step:
         shared.add(step[0])
         step = step[1]
-    return [line for i, line in enumerate(lines) if i not in shared]
+    return shared
+
+
+def frame_lines(lines: list, sizes: list[int], article: list[bool], other: list) -> list[bool]:
+    """Which lines are no main text, given those of the nearest page and the marks of an article."""
+    shared = shared_places(lines, other)
+    own = [0 if i in shared else size for i, size in enumerate(sizes)]
+    inside = sum(size for size, marked in zip(own, article) if marked)
+    marked = sum(size for size, marked in zip(sizes, article) if marked)
+    if marked and (inside or sum(own) <= marked):
+        return [not inside for inside in article]
+    return [i in shared for i in range(len(lines))]
 
 
 def _parse(pages: DataFrame) -> DataFrame:
+    """The lines of every page, with a hash of each and one of the page."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [page_lines(html) for html in batch.column("html").to_pylist()]
             lines = pa.array([x for x, _ in found], pa.list_(pa.string()))
-            marked = pa.array([x for _, x in found], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), lines, marked], names=["page_id", "url", "lines", "marked"])
+            article = pa.array([x for _, x in found], pa.list_(pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), lines, article], names=["page_id", "url", "lines", "article"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "url", "html").mapInArrow(run, f"page_id {kind}, url string, lines array<string>, marked boolean")
+    parsed = pages.select("page_id", "url", "html").mapInArrow(run, f"page_id {kind}, url string, lines array<string>, article array<boolean>")
+    parsed = parsed.withColumn("prints", F.transform("lines", lambda line: F.xxhash64(line)))
+    return parsed.withColumn("page", F.xxhash64("page_id", "url", "prints", "article"))
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [own_lines(a or [], b or []) for a, b in zip(batch.column("lines").to_pylist(), batch.column("other").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(own, pa.list_(pa.string()))], names=["page_id", "url", "lines"])
+            columns = [batch.column(name).to_pylist() for name in ("prints", "sizes", "article", "other")]
+            frame = [frame_lines(lines, sizes, article, other or []) for lines, sizes, article, other in zip(*columns)]
+            yield pa.RecordBatch.from_arrays([batch.column("page"), batch.column("same_id"), pa.array(frame, pa.list_(pa.bool_()))], names=["page", "same_id", "frame"])
 
-    return pairs.select("page_id", "url", "lines", "other").mapInArrow(run, pairs.select("page_id", "url", "lines").schema)
+    kind = pairs.schema["page_id"].dataType.simpleString()
+    pairs = pairs.select("page", F.col("page_id").alias("same_id"), "prints", "sizes", "article", "other")
+    return pairs.mapInArrow(run, f"page long, same_id {kind}, frame array<boolean>")
 
 
 def nearest_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -149,13 +168,15 @@ def nearest_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Pages are numbered in the order of host and path, so the nearest path is the one
     before or after; a host with very many pages is spread over tasks like any other.
+    A copy with the same lines shows no frame and is no neighbour.
     """
     host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)).alias("host")
     path = F.regexp_extract("url", r"://[^/?#]*([^?#]*)", 1).alias("path")
-    placed = stored(global_rank(pages.select("*", host, path), [F.asc("host"), F.asc("path"), F.asc("page_id"), F.asc("url")]), "pages")
-    key = placed.select(F.col("rank").alias("other_rank"), F.col("host").alias("other_host"), F.col("path").alias("other_path"))
-    beside = placed.select("rank", "host", "path", F.explode(F.array(F.col("rank") - 1, F.col("rank") + 1)).alias("other_rank"))
-    both = beside.join(key, "other_rank").where("host = other_host and host <> ''")
+    placed = global_rank(pages.select("*", host, path), [F.asc(c) for c in ("host", "path", "page_id", "url", "page")])
+    content = F.xxhash64("prints")
+    key = placed.select(F.col("rank").alias("other_rank"), F.col("host").alias("other_host"), F.col("path").alias("other_path"), content.alias("other_content"))
+    beside = placed.select("rank", "host", "path", content.alias("content"), F.explode(F.array(F.col("rank") - 1, F.col("rank") + 1)).alias("other_rank"))
+    both = beside.join(key, "other_rank").where("host = other_host and host <> '' and content <> other_content")
     parts = lambda c: F.split(F.col(c), "/")
     alike = F.size(F.filter(F.zip_with(parts("path"), parts("other_path"), lambda a, b: a == b), lambda same: same))
     return placed, both.groupBy("rank").agg(F.max_by("other_rank", F.struct(alike, -F.col("other_rank"))).alias("other_rank"))
@@ -166,14 +187,14 @@ def extract(pages: DataFrame) -> DataFrame:
 
     A null or empty page, and one without text, gives an empty text. A page that marks
     no article and is alone on its host keeps all its lines outside menus, notices and the like.
+    Pages are compared by hashes of their lines, so the texts themselves are neither stored nor sorted.
     """
-    parsed = stored(_parse(pages), "page-lines")
-    text = F.array_join("lines", " ").alias("text")
-    marked = parsed.where("marked").select("page_id", "url", text)
-    rest = parsed.where("not marked").select("page_id", "url", "lines")
-    if rest.isEmpty():
-        return marked
-    placed, nearest = nearest_pages(rest)
-    other = placed.select(F.col("rank").alias("other_rank"), F.col("lines").alias("other"))
+    parsed = _parse(pages)
+    sizes = F.transform("lines", lambda line: F.length(line)).alias("sizes")
+    placed, nearest = nearest_pages(stored(parsed.select("page", "page_id", "url", "prints", sizes, "article").distinct(), "page-lines"))
+    other = placed.select(F.col("rank").alias("other_rank"), F.col("prints").alias("other"))
     pairs = placed.join(nearest, "rank", "left").join(other, "other_rank", "left")
-    return marked.unionByName(_compare(pairs).select("page_id", "url", text))
+    frames = stored(_compare(pairs).where(F.exists("frame", lambda line: line)), "page-frames")
+    kept = F.filter("lines", lambda line, i: ~F.coalesce(F.get("frame", i), F.lit(False)))
+    same = (parsed["page"] == frames["page"]) & parsed["page_id"].eqNullSafe(frames["same_id"])
+    return parsed.join(frames, same, "left").select("page_id", "url", F.array_join(kept, " ").alias("text"))

@@ -197,6 +197,17 @@ def test_article_and_page_differences(spark):
     assert [r.text for r in got] == ["A & B xy z end", "one", "two", "", ""]
 
 
+def test_a_marked_article_is_checked_by_page_differences(spark):
+    # Made-up pages: a mark around the same banner on every page, a copied article, and a page that stands twice.
+    banner = "<main><p>Welcome to us</p></main><div><h1>{0}</h1><p>A long story about {0}</p></div>"
+    copied = "<div>{}</div><article><p>The same story on two pages</p></article>"
+    rows = [(1, "http://a.b/n/1", banner.format("one")), (2, "http://a.b/n/2", banner.format("two"))]
+    rows += [(3, "http://c.d/n/1", copied.format("x")), (4, "http://c.d/n/2", copied.format("y"))]
+    rows += [(5, "http://e.f/1", "<p>text"), (5, "http://e.f/1", "<p>text"), (6, "http://e.f/1?a", "<p>text")]
+    got = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in got] == ["one A long story about one", "two A long story about two", *["The same story on two pages"] * 2, *["text"] * 3]
+
+
 # URL filters
 
 
