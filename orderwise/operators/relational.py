@@ -40,6 +40,10 @@ def lacking_rows(df: DataFrame, other: DataFrame, on) -> DataFrame:
     return df.join(other, on, "left_anti")
 
 
+# Ids whose bits are sent to all tasks, some 400 MB; with more of them all rows are shuffled.
+MOST_SIFTED = 50_000_000
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", total: str | None = None) -> DataFrame:
     """Number rows 1..N by ``order`` without moving all rows into one task.
 
@@ -69,6 +73,26 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", tota
     return out.drop("_mid", "_part", "_local", "_off", "_all")
 
 
+def sift(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``key`` may be in the first column of ``ids``, and those whose key surely is not.
+
+    So a join with few of the keys has to shuffle few of the rows, and the rest stays where it is. All tasks
+    get one bit for the hash of each id, in a field of eight times as many bits; at most an eighth of
+    the other rows meets a set bit by chance. ``ids`` is read several times and should be stored.
+    """
+    n = ids.count()
+    if n > MOST_SIFTED:
+        return rows, rows.where(F.lit(False))
+    bit = lambda c: F.pmod(F.xxhash64(F.col(c).cast("bigint")), F.lit(8 * max(n, 8)))
+    place = (F.col("_bit") % 64).cast("int")
+    # Spark's shift takes its distance from a column only in SQL.
+    field = ids.select(bit(ids.columns[0]).alias("_bit")).withColumn("_place", place).groupBy(F.shiftright("_bit", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, _place)")).alias("_bits")
+    )
+    met = (F.shiftright(bit(key), 6) == F.col("_word")) & (F.getbit("_bits", (bit(key) % 64).cast("int")) == 1)
+    return rows.join(F.broadcast(field), met, "left_semi"), rows.join(F.broadcast(field), met, "left_anti")
+
+
 def union_distinct(*frames: DataFrame) -> DataFrame:
     """SQL ``UNION``: stacked by column name, repeats removed."""
     out = frames[0]

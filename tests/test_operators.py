@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from orderwise.functions.columns import format_date
 from orderwise.operators import relational as R
+from orderwise.session import settings
+from orderwise.sources.snapshots import Replaced
 from tests.helpers import day, ts
 
 
@@ -133,3 +135,25 @@ def test_date_styles(spark):
     at = spark.createDataFrame([(ts("2025-03-09 07:05:04.120"),)], "t timestamp_ntz")
     shown = at.select(*[format_date("t", style) for style in (103, 106, 108, 114, 120)]).first()
     assert tuple(shown) == ("09/03/2025", "09 Mar 2025", "07:05:04", "07:05:04:120", "2025-03-09 07:05:04")
+
+
+def test_sifted_rows_hold_every_match_and_few_others(spark):
+    rows = spark.range(-2000, 8000).select(F.when(F.col("id") != 5000, F.col("id")).alias("k"), F.lit("x").alias("v"))
+    ids = spark.range(0, 1000).withColumnRenamed("id", "doc_id")
+    near, others = R.sift(rows, ids, "k")
+    found = [r.k for r in near.collect()]
+    assert set(range(1000)) <= set(found) and len(found) < 1000 + 9000 / 6
+    assert sorted([*found, *(r.k for r in others.collect())], key=str) == sorted([r.k for r in rows.collect()], key=str)
+    none, everything = R.sift(rows, ids.limit(0), "k")
+    assert none.isEmpty() and everything.count() == 10_000
+
+
+def test_unchanged_documents_are_not_shuffled_into_a_snapshot(spark):
+    table = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("old").alias("v"))
+    changed = table.where("doc_id % 100 = 0").withColumn("v", F.lit("new"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    with settings(spark, {threshold: "-1"}):
+        after = Replaced(changed.select("doc_id"), changed).applied(table)
+        plan = after._jdf.queryExecution().executedPlan().toString()
+        rows = {r.doc_id: r.v for r in after.collect()}
+    assert rows == {k: "old" if k % 100 else "new" for k in range(1000)} and "LeftAnti, BuildRight" in plan
