@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderwise.functions.columns import format_date
 from orderwise.operators import relational as R
+from orderwise.plans.repairs import rows_of
 from orderwise.session import settings
 from orderwise.sources.snapshots import Replaced
 from tests.helpers import day, ts
@@ -157,3 +158,12 @@ def test_unchanged_documents_are_not_shuffled_into_a_snapshot(spark):
         plan = after._jdf.queryExecution().executedPlan().toString()
         rows = {r.doc_id: r.v for r in after.collect()}
     assert rows == {k: "old" if k % 100 else "new" for k in range(1000)} and "LeftAnti, BuildRight" in plan
+
+
+def test_rows_of_chosen_documents_are_found_before_the_shuffle(spark):
+    lines = spark.range(1000).select((F.col("id") % 500).alias("doc_id"), F.col("id").alias("seq"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows_of(lines, spark.createDataFrame([(7,), (9,), (5000,)], "doc_id long"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.seq for r in found.collect()) == [7, 9, 507, 509]
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi, BuildRight")
